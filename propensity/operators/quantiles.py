@@ -86,6 +86,69 @@ def select_ranks(df: DataFrame, column: str, ranks: Sequence[int],
         band = band.where(F.col("v").between(F.lit(lo), F.lit(hi)))
 
 
+def _value_counts(df: DataFrame, columns: Sequence[str], cast: str | None) -> dict[str, list]:
+    """Sorted (value, count) pairs of several columns in one distributed job."""
+    if not columns:
+        return {}
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"), (F.col(c).cast(cast) if cast else F.col(c)).alias("v"))
+        for i, c in enumerate(columns)]))
+    rows = (df.select(cells.alias("cell")).select("cell.k", "cell.v")
+              .where(F.col("v").isNotNull())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")).collect())
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in rows:
+        out[columns[r["k"]]].append((r["v"], int(r["c"])))
+    return {c: sorted(v) for c, v in out.items()}
+
+
+def fit_fill_values(df: DataFrame, requests: dict[str, str],
+                    max_band: int = MAX_BAND) -> dict[str, object]:
+    """Fill values for many columns with few passes.
+
+    ``requests`` maps column -> ``median`` or ``lower_median``.  One aggregate
+    counts every column; columns with a small band of values are then
+    resolved together from one grouped count, the rest by distributed
+    selection (:func:`select_ranks`).
+    """
+    cols = list(requests)
+    if not cols:
+        return {}
+    row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+                 *[F.approx_count_distinct(F.col(c), 0.05).alias(f"d{i}")
+                   for i, c in enumerate(cols)]).first()
+    ranks: dict[str, list[int]] = {}
+    small_num, small_text, large = [], [], []
+    for i, c in enumerate(cols):
+        n = int(row[f"n{i}"])
+        if n == 0:
+            continue
+        if requests[c] == "median":
+            ranks[c] = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
+        else:
+            ranks[c] = [math.ceil(n / 2)]
+        if n <= max_band or int(row[f"d{i}"]) <= max_band // 2:
+            numeric = isinstance(df.schema[c].dataType, T.NumericType)
+            (small_num if numeric else small_text).append(c)
+        else:
+            large.append(c)
+    pairs = {**_value_counts(df, small_num, "double"), **_value_counts(df, small_text, None)}
+    values = {c: _walk(pairs[c], ranks[c], 0) for c in small_num + small_text}
+    values.update({c: select_ranks(df, c, ranks[c], max_band) for c in large})
+    out: dict[str, object] = {}
+    for c in cols:
+        if c not in values:
+            out[c] = None
+        elif requests[c] == "median":
+            v = values[c]
+            out[c] = float(v[0]) if len(v) == 1 else (float(v[0]) + float(v[1])) / 2.0
+        else:
+            v = values[c][0]
+            dtype = df.schema[c].dataType
+            out[c] = int(v) if isinstance(dtype, T.IntegralType) else v
+    return out
+
+
 def non_null_count(df: DataFrame, column: str) -> int:
     return int(df.agg(F.count(F.col(column))).first()[0])
 

@@ -80,13 +80,14 @@ def fit(df: DataFrame, specs: Iterable) -> dict:
     """Fitted values for ``specs`` over ``df`` (medians, ranges)."""
     specs = list(specs)
     fitted: dict = {}
+    requests: dict[str, str] = {}
     for spec in specs:
         how = spec.how if isinstance(spec, Fill) else getattr(spec, "fill", None)
         if how in ("median", "lower_median"):
-            key = _fill_key(spec.column, how)
-            if key not in fitted:
-                fitted[key] = (quantiles.exact_median(df, spec.column) if how == "median"
-                               else quantiles.lower_median(df, spec.column))
+            if requests.setdefault(spec.column, how) != how:
+                raise ValueError(f"{spec.column}: conflicting fills {how} and {requests[spec.column]}")
+    for column, value in quantiles.fit_fill_values(df, requests).items():
+        fitted[_fill_key(column, requests[column])] = value
     bins = [s for s in specs if isinstance(s, EqualWidthBins)]
     if bins:
         aggs = []

@@ -122,6 +122,14 @@ def account_rollup(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     return rollup.per_customer(contributions, ACCOUNT_TYPES)
 
 
+def customer_account_columns(customers: DataFrame, accounts: DataFrame,
+                             transactions: DataFrame) -> DataFrame:
+    """``cust_id`` and the 13 account columns of the feature table."""
+    joined = customers.select("cust_id").join(account_rollup(accounts, transactions), "cust_id", "left")
+    account_cols = rollup.customer_columns(ACCOUNT_TYPES)
+    return joined.select("cust_id", *[e.alias(c) for c, e in account_cols.items()])
+
+
 def feature_table(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The 29-column feature table from distinct raw rows."""
     cust = transform_customers(customers)
