@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -24,7 +25,15 @@ def rows_of(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _plain(x):
+    """Timezone-aware datetimes as naive UTC, for comparison with Spark's."""
+    if isinstance(x, datetime.datetime) and x.tzinfo is not None:
+        return x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return x
+
+
 def _close(a, b, rel: float) -> bool:
+    a, b = _plain(a), _plain(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -36,7 +45,8 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _key(row):
-    return tuple((x is None, str(x) if not isinstance(x, float) else round(x, 6)) for x in row)
+    return tuple((x is None, str(_plain(x)) if not isinstance(x, float) else round(x, 6))
+                 for x in row)
 
 
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-9):
