@@ -16,6 +16,14 @@ Sub-packages:
 * ``streaming`` -- incremental versions of selected roll-ups
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from propensity import model_spec
 
+# Python-side steps (model decoding, batch scoring) are shipped to executors
+# by value, so workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["model_spec"]

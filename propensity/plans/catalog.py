@@ -25,7 +25,8 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import modeling, quality
+from propensity.plans import imported, modeling, quality
+from propensity.operators import pmml
 from propensity.sources import raw, store
 
 # ------------------------------------------------------------------ helpers
@@ -448,3 +449,165 @@ def evaluate_scorer_output(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = feat.labelled(feat.features_from_raw(spark, data_dir)).select("cust_id", ms.TARGET)
     joined = latest.join(labels, "cust_id")
     return metrics.classification_metrics(joined, ms.TARGET, "y_pred", by=["model_version"])
+
+
+# ------------------------------------------------ boosted trees, imported models
+
+def _latest_deployed(spark: SparkSession, data_dir: str):
+    row = imported.latest_deployed(raw.model_registry(spark, data_dir)).first()
+    if row is None:
+        raise ValueError("no deployed model in the registry")
+    return row
+
+
+def _imported_version(spark: SparkSession, data_dir: str, version: str | None,
+                      model_id: str | None) -> tuple[str, str]:
+    if version is None:
+        row = _latest_deployed(spark, data_dir)
+        return row["model_version"], model_id or row["model_id"]
+    if model_id is None:
+        found = (raw.model_registry(spark, data_dir)
+                 .where(F.col("model_version") == F.lit(version)).select("model_id").first())
+        model_id = found["model_id"] if found else None
+    return version, model_id
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+    """Fit the scaled boosted trees on the training split; score the test split."""
+    sp = _split(spark, data_dir)
+    fitted = imported.train_boosted(sp.train, session.new_run_dir(spark, "boosted_trees"),
+                                    n_trees=n_trees)
+    return imported.boosted_predictions(fitted, sp.test)
+
+
+def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+    """Test-split metrics of the boosted trees (writes metrics.json)."""
+    preds = train_boosted_trees(spark, data_dir, n_trees)
+    result = metrics.classification_metrics(preds, ms.TARGET, "pred")
+    row = result.first()
+    store.write_json_document(spark, store.metrics_document(metrics.as_dict(row)),
+                              os.path.join(session.new_run_dir(spark, "evaluation"), "metrics.json"))
+    return spark.createDataFrame([tuple(row)], result.schema)
+
+
+def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50,
+                         version: str = "boosted-trees", model_id: str = "boosted-trees") -> DataFrame:
+    """Train, save and export the ensemble; returns the registry row holding
+    its PMML document (the node table is stored beside the saved model)."""
+    sp = _split(spark, data_dir)
+    model_dir = session.new_run_dir(spark, "boosted_trees")
+    imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
+    from propensity.operators import trees
+    store.replace_table(trees.node_table(spark, model_dir), os.path.join(model_dir, "nodes"))
+    return imported.export_document(spark, model_dir, version, model_id)
+
+
+def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+    """Trained against re-imported probabilities on the test split."""
+    from propensity.operators import trees
+    sp = _split(spark, data_dir)
+    model_dir = session.new_run_dir(spark, "boosted_trees")
+    fitted = imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
+    spec = pmml.decode(trees.export_pmml(spark, model_dir, ms.FEATURES, ms.TARGET))
+    trained = imported.boosted_predictions(fitted, sp.test).select(
+        "cust_id", F.col("probability").alias("trained_probability"))
+    again = pmml.score(sp.test, spec, ["cust_id"]).select(
+        "cust_id", F.col("probability_1").alias("imported_probability"))
+    return trained.join(again, "cust_id")
+
+
+def stage_imported_model(spark: SparkSession, data_dir: str, version: str | None = None,
+                         model_id: str | None = None) -> DataFrame:
+    """Stage one registry document for this session only (default: the latest deployed)."""
+    version, model_id = _imported_version(spark, data_dir, version, model_id)
+    return imported.stage(raw.model_registry(spark, data_dir), version, model_id)
+
+
+def latest_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently deployed imported model."""
+    return imported.latest_deployed(raw.model_registry(spark, data_dir))
+
+
+def score_imported_model(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Feature rows scored by an imported PMML ensemble, with a JSON score."""
+    version, _ = _imported_version(spark, data_dir, version, None)
+    spec = pmml.load_spec(raw.model_registry(spark, data_dir), version)
+    return imported.score_document(feat.features_from_raw(spark, data_dir), spec)
+
+
+def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | None = None,
+                            model_id: str | None = None) -> DataFrame:
+    """Test-split metrics of a staged imported model (not deployed)."""
+    version, model_id = _imported_version(spark, data_dir, version, model_id)
+    staged = imported.stage(raw.model_registry(spark, data_dir), version, model_id)
+    spec = pmml.load_spec(staged, version, model_id)
+    sp = _split(spark, data_dir)
+    run = session.new_run_dir(spark, "evaluation")
+    result = imported.evaluate_spec(spark, sp.test, spec, run)
+    scored = pmml.score(sp.test, spec, ["cust_id"]).select(
+        "cust_id", F.col("predicted_cc_acct_ind").alias("pred"))
+    rows = sp.test.join(scored.select("cust_id"), "cust_id", "left_semi")
+    entries = modeling.drift_profile(rows, scored, modeling.training_profile_entries(sp.train))
+    store.write_json_document(spark, profile.profile_document(entries, rows.count()),
+                              os.path.join(run, "evaluation_profile.json"))
+    return result
+
+
+def score_latest_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the latest deployed model, valid classes only."""
+    version, _ = _imported_version(spark, data_dir, None, None)
+    spec = pmml.load_spec(raw.model_registry(spark, data_dir), version)
+    scored = imported.score_document(_split(spark, data_dir).test, spec)
+    kept, _ = imported.kept_predictions(scored)
+    return kept.select("cust_id", F.col(ms.TARGET).alias("y_test"), "y_pred")
+
+
+def compare_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every PMML registry model evaluated on the test split; unreadable ones listed."""
+    rows = imported.readable_specs(raw.model_registry(spark, data_dir))
+    import json
+    specs = {r["model_version"]: json.loads(r["spec"]) for r in rows if r["readable"]}
+    ids = spark.createDataFrame([(r["model_version"], r["model_id"], bool(r["readable"])) for r in rows],
+                                "model_version string, model_id string, readable boolean")
+    test = _split(spark, data_dir).test
+    if specs:
+        scored = imported.score_many(test, specs, ["cust_id", ms.TARGET])
+        y, p = F.col(ms.TARGET), F.col("predicted_cc_acct_ind")
+        counts = scored.groupBy("model_version").agg(
+            F.count_if(p.isNotNull()).alias("n"), *metrics.count_columns(y, p)[1:],
+            F.count_if(p.isNull()).alias("rejected"))
+        per_model = counts.select("model_version",
+                                  *[F.col(c).cast("long") for c in ("n", "tp", "fp", "fn", "tn")],
+                                  *metrics.metric_columns(), F.col("rejected").cast("long"))
+    else:
+        per_model = spark.createDataFrame([], "model_version string, n bigint, tp bigint, fp bigint, "
+                                              "fn bigint, tn bigint, accuracy double, recall double, "
+                                              "precision double, f1 double, rejected bigint")
+    filled = ids.join(per_model, "model_version", "left")
+    zero_if_readable = {c: F.when(F.col("readable"), F.coalesce(F.col(c), F.lit(0)))
+                        for c in ("n", "tp", "fp", "fn", "tn", "rejected")}
+    zero_if_readable.update({c: F.when(F.col("readable"), F.coalesce(F.col(c), F.lit(0.0)))
+                             for c in ("accuracy", "recall", "precision", "f1")})
+    return filled.withColumns(zero_if_readable).select(
+        "model_version", "model_id", "readable", *metrics.METRIC_COLUMNS, "rejected")
+
+
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External scorer classes against our scoring of the same PMML versions."""
+    import json
+    latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
+    wanted = {r["model_version"] for r in latest.select("model_version").distinct().collect()}
+    rows = imported.readable_specs(raw.model_registry(spark, data_dir))
+    specs = {r["model_version"]: json.loads(r["spec"]) for r in rows
+             if r["readable"] and r["model_version"] in wanted}
+    if not specs:
+        return spark.createDataFrame([], "model_version string, compared bigint, agreed bigint, "
+                                         "agreement double")
+    ours = imported.score_many(feat.features_from_raw(spark, data_dir), specs, ["cust_id"])
+    joined = latest.join(ours.where(F.col("predicted_cc_acct_ind").isNotNull()),
+                         ["model_version", "cust_id"])
+    out = joined.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(F.col("y_pred") == F.col("predicted_cc_acct_ind")).alias("agreed"))
+    return out.select("model_version", F.col("compared").cast("long"), F.col("agreed").cast("long"),
+                      (F.col("agreed") / F.col("compared")).alias("agreement"))
