@@ -92,8 +92,10 @@ def node_table(spark: SparkSession, saved_path: str) -> DataFrame:
     (``feature_index`` is -1 on leaves)."""
     ensemble = os.path.join(saved_path, "ensemble")
     nodes = spark.read.parquet(os.path.join(ensemble, "data"))
-    weights = spark.read.parquet(os.path.join(ensemble, "treesMetadata")).select(
-        F.col("treeID").alias("tree_id"), F.col("weights").alias("weight"))
+    # Tree metadata is stored as a tuple table: (tree id, metadata json, weight).
+    meta = spark.read.parquet(os.path.join(ensemble, "treesMetadata"))
+    id_col, weight_col = ("treeID", "weights") if "treeID" in meta.columns else ("_1", "_3")
+    weights = meta.select(F.col(id_col).alias("tree_id"), F.col(weight_col).alias("weight"))
     flat = nodes.select(
         F.col("treeID").alias("tree_id"),
         F.col("nodeData.id").alias("node_id"),

@@ -28,6 +28,7 @@ from propensity.plans import features as feat
 from propensity.plans import imported, modeling, quality
 from propensity.operators import pmml
 from propensity.sources import raw, store
+from propensity.streaming import incremental
 
 # ------------------------------------------------------------------ helpers
 
@@ -611,3 +612,51 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("y_pred") == F.col("predicted_cc_acct_ind")).alias("agreed"))
     return out.select("model_version", F.col("compared").cast("long"), F.col("agreed").cast("long"),
                       (F.col("agreed") / F.col("compared")).alias("agreement"))
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_output(spark: SparkSession, out: str, keys: list[str], values: list[str],
+                   schema: str) -> DataFrame:
+    if not store.store_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return incremental.current(spark, out, keys, values)
+
+
+def stream_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running activity totals per account from the transaction feed."""
+    out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_account_activity"))
+    feed = incremental.read_feed(spark, data_dir, raw.BANK_TRANSACTIONS, "bank_transactions.parquet")
+    incremental.run(incremental.account_activity(feed), out, ckpt)
+    return _stream_output(spark, out, ["acct_nbr"], incremental.ACCOUNT_ACTIVITY_VALUES,
+                          "acct_nbr bigint, transactions bigint, amount_sum double, "
+                          "last_loaded_at timestamp")
+
+
+def owned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(acct_nbr, cust_id)`` of accounts whose owner is a known customer."""
+    customers = raw.customers(spark, data_dir).select("cust_id")
+    return (raw.accounts(spark, data_dir).select("acct_nbr", "cust_id")
+               .where(F.col("cust_id").isNotNull())
+               .join(customers, "cust_id", "left_semi"))
+
+
+def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer quarter counts maintained from the transaction feed."""
+    out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_quarter_counts"))
+    feed = incremental.read_feed(spark, data_dir, raw.BANK_TRANSACTIONS, "bank_transactions.parquet")
+    incremental.run(incremental.quarter_counts(feed, owned_accounts(spark, data_dir)), out, ckpt)
+    return _stream_output(spark, out, ["cust_id"], incremental.QUARTER_VALUES,
+                          "cust_id bigint, q1_trans_cnt bigint, q2_trans_cnt bigint, "
+                          "q3_trans_cnt bigint, q4_trans_cnt bigint")
+
+
+def stream_scorer_output_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-version confusion counts of the latest external predictions."""
+    out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_scorer_output"))
+    feed = incremental.read_feed(spark, data_dir, raw.SCORER_OUTPUT, "scorer_output.parquet")
+    incremental.run(incremental.latest_predictions(feed), out, ckpt)
+    latest = _stream_output(spark, out, ["model_version", "cust_id"], incremental.LATEST_VALUES,
+                            "model_version string, cust_id bigint, scored_at timestamp, y_pred int")
+    labels = feat.features_from_raw(spark, data_dir).select("cust_id", ms.TARGET)
+    return incremental.confusion_by_version(latest, labels)
