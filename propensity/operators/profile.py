@@ -2,9 +2,12 @@
 frequencies, combined into training, evaluation and scoring profiles.
 
 Each profile costs a fixed number of passes over the data, whatever the
-number of columns: one aggregate for all statistics, one for all histogram
-counts (conditional counts against edges fixed on the driver), one grouped
-count for all categories.  Only per-column summaries reach the driver.
+number of columns: columns are unpivoted into ``(column, value)`` cells and
+one grouped aggregate computes every column's statistics, one grouped count
+every column's histogram bins (edges fixed on the driver), one grouped count
+all category frequencies.  Partial aggregation leaves one row per column (or
+bin) per partition before the shuffle, and only per-column summaries reach
+the driver.
 """
 
 from __future__ import annotations
@@ -37,15 +40,29 @@ def _schema(fields) -> str:
     return ", ".join(f"{n} {t}" for n, t in fields)
 
 
+def _cells(df: DataFrame, columns: Sequence[str], value=None) -> DataFrame:
+    """Unpivot ``columns`` into ``(k, x)`` cells: ``k`` is the column's
+    position, ``x`` its value as double (``value`` may build another
+    per-column expression).  Aggregating cells grouped by ``k`` keeps one
+    small aggregate however many columns are profiled; partial aggregation
+    reduces each partition to one row per column before the shuffle."""
+    build = value or (lambda c: F.col(c).cast("double"))
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), build(c).alias("x"))
+                                for i, c in enumerate(columns)]))
+    return df.select(cells.alias("cell")).select("cell.k", "cell.x")
+
+
 def univariate(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """Statistics of every column in one aggregate: ``{column: {stat: value}}``."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += stats.moment_aggregates(F.col(c), f"c{i}")
-    wide = df.agg(*aggs)
-    row = wide.select(*[stats.statistics_struct(f"c{i}").alias(f"c{i}")
-                        for i in range(len(columns))]).first()
-    return {c: row[f"c{i}"].asDict() for i, c in enumerate(columns)}
+    """Statistics of every column in one grouped aggregate: ``{column: {stat: value}}``."""
+    columns = list(columns)
+    if not columns:
+        return {}
+    agg = _cells(df, columns).groupBy("k").agg(*stats.moment_aggregates(F.col("x"), "s"))
+    rows = agg.select("k", stats.statistics_struct("s").alias("st")).collect()
+    out = {c: dict.fromkeys(stats.STAT_COLUMNS) for c in columns}
+    for r in rows:
+        out[columns[r["k"]]] = r["st"].asDict()
+    return out
 
 
 def univariate_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,30 +93,41 @@ def histogram_edges(lo, hi, integral: bool, bins: int = 10) -> list[float] | Non
     return edges
 
 
+def _bin_index(x, edges: list[float]):
+    """Bin of ``x``: 0..k-1 (left-closed, last closed), -1 below, -2 above,
+    null for a null value."""
+    k = len(edges) - 1
+    idx = (F.when(x.isNull(), F.lit(None).cast("int"))
+            .when(x < F.lit(edges[0]), F.lit(-1)).when(x > F.lit(edges[-1]), F.lit(-2)))
+    for b in range(1, k):
+        idx = idx.when(x < F.lit(edges[b]), F.lit(b - 1))
+    return idx.otherwise(F.lit(k - 1))
+
+
 def histogram_counts(df: DataFrame, edges: Mapping[str, list[float]]) -> dict[str, dict]:
     """Counts per bin (left-closed, last bin closed) plus values below the
     first edge (``under``) and above the last (``over``), all columns in one
-    aggregate."""
-    aggs, layout = [], {}
-    for i, (c, e) in enumerate(edges.items()):
-        if e is None:
-            continue
-        x = F.col(c).cast("double")
-        k = len(e) - 1
-        names = []
-        for b in range(k):
-            upper = (x <= F.lit(e[b + 1])) if b == k - 1 else (x < F.lit(e[b + 1]))
-            names.append(f"h{i}_{b}")
-            aggs.append(F.count_if((x >= F.lit(e[b])) & upper).alias(names[-1]))
-        aggs += [F.count_if(x < F.lit(e[0])).alias(f"h{i}_u"),
-                 F.count_if(x > F.lit(e[-1])).alias(f"h{i}_o")]
-        layout[c] = (names, f"h{i}_u", f"h{i}_o")
-    if not aggs:
-        return {c: {"counts": None, "under": None, "over": None} for c in edges}
-    row = df.agg(*aggs).first()
+    grouped count over ``(column, bin)`` cells."""
     out = {c: {"counts": None, "under": None, "over": None} for c in edges}
-    for c, (names, u, o) in layout.items():
-        out[c] = {"counts": [int(row[n]) for n in names], "under": int(row[u]), "over": int(row[o])}
+    binned = [c for c, e in edges.items() if e is not None]
+    if not binned:
+        return out
+
+    def bin_of(c):
+        return _bin_index(F.col(c).cast("double"), edges[c]).cast("double")
+
+    rows = (_cells(df, binned, bin_of).where(F.col("x").isNotNull())
+            .groupBy("k", "x").agg(F.count(F.lit(1)).alias("n")).collect())
+    for c in binned:
+        out[c] = {"counts": [0] * (len(edges[c]) - 1), "under": 0, "over": 0}
+    for r in rows:
+        c, b, n = binned[r["k"]], int(r["x"]), int(r["n"])
+        if b == -1:
+            out[c]["under"] = n
+        elif b == -2:
+            out[c]["over"] = n
+        else:
+            out[c]["counts"][b] = n
     return out
 
 
