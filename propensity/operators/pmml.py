@@ -6,11 +6,12 @@ Supported subset (what scaled tree ensembles use): a ``MiningModel`` whose
 ``False`` or ``SimplePredicate`` node predicates.  Anything else is rejected
 with an error naming the model version.
 
-Decoding runs on the executors (``mapInPandas`` over the registry rows), so
-many documents parse in parallel; each becomes a compact JSON spec.  Scoring
-turns one spec into a single native column expression -- a sum of nested
-``CASE WHEN`` trees followed by the logistic link -- so feature rows are
-scored inside whole-stage code generation without Python.  Ensembles larger
+Bulk decoding runs on the executors (``mapInPandas`` over the registry
+rows), so many documents parse in parallel, each into a compact JSON spec;
+a single selected document is decoded on the driver.  Scoring turns a spec
+into one native column expression -- a sum of ``CASE`` trees (rendered as
+SQL text, one JVM call per tree) followed by the logistic link -- so feature
+rows are scored inside whole-stage code generation without Python.  Ensembles larger
 than ``MAX_EXPRESSION_NODES`` (and several models scored together beyond
 that budget) go through :func:`score_batches`, a vectorised NumPy traversal
 inside ``mapInPandas`` over Arrow batches.
@@ -169,23 +170,25 @@ def decoded(registry: DataFrame) -> DataFrame:
 
 
 def load_spec(registry: DataFrame, version: str, model_id: str | None = None) -> dict:
-    """The decoded spec of one version (model-sized, checked).
+    """The decoded spec of one version.
 
-    Raises :class:`ModelFormatError` naming the version when the document is
-    missing, unreadable or not PMML.
+    The one selected document (model-sized; its length is checked before it
+    is fetched) is decoded on the driver.  Raises :class:`ModelFormatError`
+    naming the version when the document is missing, unreadable or not PMML.
     """
     rows = registry.where(F.col("model_version") == F.lit(version))
     if model_id is not None:
         rows = rows.where(F.col("model_id") == F.lit(model_id))
-    found = decoded(rows).collect()
-    if not found:
+    sizes = rows.select(F.octet_length("model").alias("n")).limit(2).collect()
+    if not sizes:
         raise ModelFormatError(f"model version {version!r}: no such model")
-    row = found[0]
-    if not row["readable"]:
-        raise ModelFormatError(f"model version {version!r}: {row['error']}")
-    if len(row["spec"]) > MAX_SPEC_BYTES:
-        raise ModelFormatError(f"model version {version!r}: decoded model too large")
-    return json.loads(row["spec"])
+    if (sizes[0]["n"] or 0) > MAX_SPEC_BYTES:
+        raise ModelFormatError(f"model version {version!r}: document too large")
+    document = rows.select("model").first()["model"]
+    try:
+        return decode(bytes(document) if document is not None else b"")
+    except ModelFormatError as exc:
+        raise ModelFormatError(f"model version {version!r}: {exc}") from exc
 
 
 # ------------------------------------------------------------------- score
@@ -223,23 +226,47 @@ def derived_expr(name: str, spec: Mapping) -> Column:
     return expr
 
 
-def _holds(pred: Mapping, spec: Mapping) -> Column:
+SQL_OPERATORS = {"lessThan": "<", "lessOrEqual": "<=", "greaterThan": ">",
+                 "greaterOrEqual": ">=", "equal": "=", "notEqual": "!="}
+
+
+def _sql_number(x: float) -> str:
+    """A double literal in Spark SQL that parses back to exactly ``x``."""
+    x = float(x)
+    if x != x:
+        return "double('NaN')"
+    if x in (float("inf"), float("-inf")):
+        return f"double('{'-' if x < 0 else ''}Infinity')"
+    return f"{x!r}D"
+
+
+def _sql_field(name: str, spec: Mapping) -> str:
+    if name in spec["derived"]:
+        return f"`{_column_name(name, spec)}`"
+    return f"CAST(`{name}` AS DOUBLE)"
+
+
+def _sql_holds(pred: Mapping, spec: Mapping) -> str:
     op = pred["op"]
     if op == "true":
-        return F.lit(True)
+        return "TRUE"
     if op == "false":
-        return F.lit(False)
-    return OPERATORS[op](_field(pred["field"], spec), F.lit(pred["value"]))
+        return "FALSE"
+    return f"{_sql_field(pred['field'], spec)} {SQL_OPERATORS[op]} {_sql_number(pred['value'])}"
 
 
-def _tree_expr(node: Mapping, spec: Mapping) -> Column:
+def _sql_tree(node: Mapping, spec: Mapping) -> str:
+    """One tree as a SQL ``CASE``: the first child whose predicate holds."""
     if "children" not in node:
-        return F.lit(node["score"])
-    expr = None
-    for child in node["children"]:
-        cond, value = _holds(child["pred"], spec), _tree_expr(child, spec)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(F.lit(None).cast("double"))
+        return _sql_number(node["score"])
+    branches = " ".join(f"WHEN {_sql_holds(c['pred'], spec)} THEN {_sql_tree(c, spec)}"
+                        for c in node["children"])
+    return f"CASE {branches} ELSE CAST(NULL AS DOUBLE) END"
+
+
+def _tree_expr(node: Mapping, spec: Mapping) -> Column:
+    """A tree as a native expression, parsed from SQL text in one call."""
+    return F.expr(_sql_tree(node, spec))
 
 
 def count_nodes(spec: Mapping) -> int:

@@ -64,7 +64,7 @@ class BoostedTrees:
 
 
 def fit(train: DataFrame, features: Sequence[str], label: str, step_size: float = 0.2,
-        max_depth: int = 5, n_trees: int = 50, seed: int = 42) -> BoostedTrees:
+        max_depth: int = 5, n_trees: int = 20, seed: int = 42) -> BoostedTrees:
     """Scale on the training rows (nulls dropped) and fit the ensemble."""
     features = list(features)
     complete = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in features + [label]))

@@ -41,9 +41,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:
-    result, _ = modeling.publish_split(_features(spark, data_dir),
-                                       session.new_run_dir(spark, "bank_features_split"), seed)
-    return result
+    """The stored feature table with its repeatable split (computed on the fly)."""
+    return modeling.lazy_split(_features(spark, data_dir), seed)
 
 
 def default_logit_version(spark: SparkSession, data_dir: str) -> str:
@@ -189,8 +188,12 @@ def min_max_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ splits
 
 def split_bank_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Store the repeatable 80/20 split and publish the two views."""
-    return _split(spark, data_dir, seed).splits
+    """Store the repeatable 80/20 split, publish the two views and report
+    their row counts."""
+    result, counts = modeling.publish_split(_features(spark, data_dir),
+                                            session.new_run_dir(spark, "bank_features_split"), seed)
+    counts.collect()
+    return result.splits
 
 
 def exact_size_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -246,9 +249,8 @@ def evaluate_logistic_propensity(spark: SparkSession, data_dir: str,
     """Test-split metrics of a stored version (writes metrics and profile)."""
     _, coefs = _coefs(spark, data_dir, version)
     sp = _split(spark, data_dir)
-    entries = modeling.training_profile_entries(sp.train)
-    return modeling.evaluate_logistic(spark, sp.test, coefs,
-                                      session.new_run_dir(spark, "evaluation"), entries)
+    return modeling.evaluate_logistic(spark, sp.test, coefs, session.new_run_dir(spark, "evaluation"),
+                                      modeling.training_edges(sp.train))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
@@ -273,7 +275,7 @@ def score_bank_customers(spark: SparkSession, data_dir: str, version: str | None
     sp = _split(spark, data_dir)
     run = session.new_run_dir(spark, "scoring")
     return modeling.score_customers(spark, sp.features, coefs, os.path.join(run, "predictions"),
-                                    modeling.training_profile_entries(sp.train),
+                                    modeling.training_edges(sp.train),
                                     os.path.join(run, "scoring_profile.json"))
 
 
@@ -345,7 +347,7 @@ def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, rows_of) -> DataFrame:
     _, coefs = _coefs(spark, data_dir, version)
     sp = _split(spark, data_dir)
-    training = modeling.training_profile_entries(sp.train)
+    training = modeling.training_edges(sp.train)
     rows = modeling.model_rows(rows_of(sp), coefs)
     pred = modeling.scores(rows, coefs).select("cust_id", F.col(ms.TARGET).alias("pred"))
     entries = modeling.drift_profile(rows, pred, training)
@@ -473,7 +475,7 @@ def _imported_version(spark: SparkSession, data_dir: str, version: str | None,
     return version, model_id
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Fit the scaled boosted trees on the training split; score the test split."""
     sp = _split(spark, data_dir)
     fitted = imported.train_boosted(sp.train, session.new_run_dir(spark, "boosted_trees"),
@@ -481,7 +483,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50) -
     return imported.boosted_predictions(fitted, sp.test)
 
 
-def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Test-split metrics of the boosted trees (writes metrics.json)."""
     preds = train_boosted_trees(spark, data_dir, n_trees)
     result = metrics.classification_metrics(preds, ms.TARGET, "pred")
@@ -491,7 +493,7 @@ def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50
     return spark.createDataFrame([tuple(row)], result.schema)
 
 
-def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50,
+def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20,
                          version: str = "boosted-trees", model_id: str = "boosted-trees") -> DataFrame:
     """Train, save and export the ensemble; returns the registry row holding
     its PMML document (the node table is stored beside the saved model)."""
@@ -503,7 +505,7 @@ def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 50,
     return imported.export_document(spark, model_dir, version, model_id)
 
 
-def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Trained against re-imported probabilities on the test split."""
     from propensity.operators import trees
     sp = _split(spark, data_dir)
@@ -548,7 +550,7 @@ def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | N
     scored = pmml.score(sp.test, spec, ["cust_id"]).select(
         "cust_id", F.col("predicted_cc_acct_ind").alias("pred"))
     rows = sp.test.join(scored.select("cust_id"), "cust_id", "left_semi")
-    entries = modeling.drift_profile(rows, scored, modeling.training_profile_entries(sp.train))
+    entries = modeling.drift_profile(rows, scored, modeling.training_edges(sp.train))
     store.write_json_document(spark, profile.profile_document(entries, rows.count()),
                               os.path.join(run, "evaluation_profile.json"))
     return result

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity import model_spec as ms
-from propensity.operators import logistic, metrics, profile, split
+from propensity.operators import logistic, metrics, profile, split, transforms
 from propensity.sources import store
 
 TRAIN_VIEW = "bank_features_train_v"
@@ -63,12 +63,29 @@ def publish_split(features: DataFrame, table_dir: str, seed: int = 42,
     return result, split.counts(stored)
 
 
+def lazy_split(features: DataFrame, seed: int = 42) -> Split:
+    """The same repeatable split as :func:`publish_split`, computed on the fly
+    (a projection of the hash) without storing it."""
+    labelled = features.where(F.col(ms.TARGET).isNotNull())
+    return Split(features, split.assign(labelled, "cust_id", seed))
+
+
 def model_rows(rows: DataFrame, coefs: Mapping[str, float]) -> DataFrame:
     return rows.where(logistic.terms_not_null(coefs))
 
 
 # ---------------------------------------------------------------- training
 
+def training_edges(train: DataFrame, features: Sequence[str] = ms.FEATURES) -> list[dict]:
+    """Only the histogram edges of the training profile (one min/max pass),
+    enough to bin scored rows for drift profiles."""
+    continuous = [c for c in features if c not in ms.CATEGORICAL_FEATURES]
+    bounds = transforms.fit_min_max(train, continuous)
+    return [{"column_name": c, "kind": "continuous",
+             "edges": profile.histogram_edges(lo, hi, profile._integral(train, c))}
+            for c, (lo, hi) in bounds.items()]
+
+
 def training_profile_entries(train: DataFrame, features: Sequence[str] = ms.FEATURES) -> list[dict]:
     return profile.profile(train, features, [ms.TARGET],
                            ms.CATEGORICAL_FEATURES + [ms.TARGET])
