@@ -140,9 +140,15 @@ def feature_table(customers: DataFrame, accounts: DataFrame, transactions: DataF
     return joined.select(*cols)
 
 
+CUSTOMER_INPUTS = ["cust_id", "income", "age", "years_with_bank", "nbr_children", "gender",
+                   "marital_status", "state_code"]
+ACCOUNT_INPUTS = ["acct_nbr", "cust_id", "acct_type", "starting_balance", "ending_balance"]
+
+
 def features_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table computed from the raw extracts in ``data_dir``."""
-    return feature_table(raw.customers(spark, data_dir), raw.accounts(spark, data_dir),
+    return feature_table(raw.customers(spark, data_dir, CUSTOMER_INPUTS),
+                         raw.accounts(spark, data_dir, ACCOUNT_INPUTS),
                          raw.transactions(spark, data_dir))
 
 

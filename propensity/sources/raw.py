@@ -120,12 +120,28 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
 
 
-def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, data_dir, "bank_customer"), "bank_customer")
+def distinct_columns(df: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Distinct rows of a projection that keeps table ``name``'s copy key.
+
+    Under the copy-key promise this equals de-duplicating on the key, but
+    every column is a grouping key, so Spark uses a hash aggregate even for
+    text columns (kept as ``first()`` values they would force a sort-based
+    aggregate).  Hash-partitioning on the key satisfies the aggregate's
+    clustering, and later joins on the key reuse that partitioning.
+    """
+    return df.select(*columns).repartition(*COPY_KEYS[name]).distinct()
+
+
+def customers(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    df = read_table(spark, data_dir, "bank_customer")
+    return (distinct_columns(df, "bank_customer", columns) if columns
+            else distinct_rows(df, "bank_customer"))
 
 
-def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, data_dir, "bank_accounts"), "bank_accounts")
+def accounts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    df = read_table(spark, data_dir, "bank_accounts")
+    return (distinct_columns(df, "bank_accounts", columns) if columns
+            else distinct_rows(df, "bank_accounts"))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
