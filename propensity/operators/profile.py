@@ -230,8 +230,11 @@ def profile_document(entries: list[dict], num_rows: int,
     doc: dict = {"num_rows": num_rows, "features": {}, "predictors": {}}
     for e in entries:
         if e["kind"] == "categorical":
+            values = sorted(e["frequency"])
+            given = {str(k): v for k, v in labels.get(e["column_name"], {}).items()}
             body = {"type": "categorical", "group": "default",
-                    "category_labels": {str(k): v for k, v in labels.get(e["column_name"], {}).items()},
+                    "category_dictionary": {v: v for v in values},
+                    "category_labels": {v: given.get(v, v) for v in values},
                     "ordinal": False,
                     "statistics": {"frequency": e["frequency"]}}
         else:

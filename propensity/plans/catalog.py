@@ -647,10 +647,11 @@ def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer quarter counts maintained from the transaction feed."""
     out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_quarter_counts"))
     feed = incremental.read_feed(spark, data_dir, raw.BANK_TRANSACTIONS, "bank_transactions.parquet")
-    incremental.run(incremental.quarter_counts(feed, owned_accounts(spark, data_dir)), out, ckpt)
-    return _stream_output(spark, out, ["cust_id"], incremental.QUARTER_VALUES,
-                          "cust_id bigint, q1_trans_cnt bigint, q2_trans_cnt bigint, "
-                          "q3_trans_cnt bigint, q4_trans_cnt bigint")
+    incremental.run(incremental.quarter_counts_per_account(feed), out, ckpt)
+    per_account = _stream_output(spark, out, ["acct_nbr"], incremental.QUARTER_VALUES,
+                                 "acct_nbr bigint, q1_trans_cnt bigint, q2_trans_cnt bigint, "
+                                 "q3_trans_cnt bigint, q4_trans_cnt bigint")
+    return incremental.quarter_counts(per_account, owned_accounts(spark, data_dir))
 
 
 def stream_scorer_output_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

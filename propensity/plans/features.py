@@ -170,12 +170,23 @@ def joined_rows(customers: DataFrame, accounts: DataFrame, transactions: DataFra
     accounts drop out; a customer without accounts keeps one row with null
     account and transaction, an account without transactions one row with a
     null transaction.
+
+    Built as a union so that transactions are always the left (streamed)
+    side of an inner join: adaptive execution can then split a hot account's
+    partition across tasks, which it cannot do for the right side of a left
+    join.
     """
-    c = customers.select("cust_id")
-    a = accounts.select("acct_nbr", "cust_id").where(F.col("cust_id").isNotNull())
-    t = transactions.select("tran_id", "acct_nbr")
-    return (c.join(a, "cust_id", "left").join(t, "acct_nbr", "left")
-             .select("cust_id", "acct_nbr", "tran_id"))
+    owners = customers.select("cust_id")
+    owned = (accounts.select("acct_nbr", "cust_id").where(F.col("cust_id").isNotNull())
+                     .join(owners, "cust_id", "left_semi"))
+    postings = transactions.select("tran_id", "acct_nbr")
+    with_postings = postings.join(owned, "acct_nbr").select("cust_id", "acct_nbr", "tran_id")
+    idle = (owned.join(postings.select("acct_nbr"), "acct_nbr", "left_anti")
+                 .select("cust_id", "acct_nbr", F.lit(None).cast("long").alias("tran_id")))
+    no_account = (owners.join(owned.select("cust_id"), "cust_id", "left_anti")
+                        .select("cust_id", F.lit(None).cast("long").alias("acct_nbr"),
+                                F.lit(None).cast("long").alias("tran_id")))
+    return with_postings.unionByName(idle).unionByName(no_account)
 
 
 def customers_without_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:

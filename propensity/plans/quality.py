@@ -30,7 +30,8 @@ def customer_value_failures(customers: DataFrame) -> DataFrame:
     checks = [
         ("gender", g.isNotNull() & ~g.isin("F", "M"), g),
         ("marital_status", m.isNotNull() & ~m.isin(1, 2, 3, 4), m.cast("string")),
-        ("state_code", s.isNotNull() & ~s.rlike("^[A-Z]{2}$"), s),
+        # Java's "$" also matches before a final newline, hence the length test.
+        ("state_code", s.isNotNull() & ~((F.length(s) == 2) & s.rlike("^[A-Z]{2}$")), s),
     ]
     cells = F.explode(F.array(*[
         F.when(cond, F.struct(F.lit(name).alias("column_name"), value.alias("value")))

@@ -90,18 +90,27 @@ def account_activity(feed: DataFrame) -> DataFrame:
 ACCOUNT_ACTIVITY_VALUES = ["transactions", "amount_sum", "last_loaded_at"]
 
 
-def quarter_counts(feed: DataFrame, owned_accounts: DataFrame) -> DataFrame:
-    """Running quarter counts per customer from a transaction feed joined to
-    static ``(acct_nbr, cust_id)`` ownership; transactions of unknown
-    accounts drop out, re-sent ones count once."""
+def quarter_counts_per_account(feed: DataFrame) -> DataFrame:
+    """Running quarter counts per account from a transaction feed; re-sent
+    rows count once.  State is kept per account (streaming aggregation
+    combines rows map-side first, so a hot account never lands in one task
+    as raw rows); customers are resolved when the result is read."""
     distinct = (feed.select("tran_id", "acct_nbr", "tran_date")
                     .dropDuplicates(["tran_id"]))
-    joined = distinct.join(owned_accounts, "acct_nbr")
-    flags = joined.select("cust_id", *rollup.quarter_flags(F.col("tran_date")))
-    return flags.groupBy("cust_id").agg(
+    flags = distinct.select("acct_nbr", *rollup.quarter_flags(F.col("tran_date")))
+    return flags.groupBy("acct_nbr").agg(
         *[F.sum(f"q{i}_trans").cast("long").alias(f"q{i}_trans_cnt") for i in rollup.QUARTERS])
 
 
+def quarter_counts(per_account: DataFrame, owned_accounts: DataFrame) -> DataFrame:
+    """Customer quarter counts from the current per-account counts and static
+    ``(acct_nbr, cust_id)`` ownership; transactions of unknown accounts drop
+    out."""
+    joined = per_account.join(owned_accounts, "acct_nbr")
+    return joined.groupBy("cust_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in [f"q{i}_trans_cnt" for i in rollup.QUARTERS]])
+
+
 QUARTER_VALUES = [f"q{i}_trans_cnt" for i in rollup.QUARTERS]
 
 

@@ -85,3 +85,15 @@ def test_frequencies_with_labels(spark):
     rows = profile.frequency_table(df, ["cc_acct_ind"], {"cc_acct_ind": {0: "false", 1: "true"}}).collect()
     assert sorted(tuple(r) for r in rows) == [("cc_acct_ind", "0", 1, "false"),
                                              ("cc_acct_ind", "1", 2, "true")]
+
+
+def test_profile_document_shape(spark):
+    df = spark.createDataFrame([(1.0, 0), (2.0, 1), (None, 1)], "x double, cc_acct_ind int")
+    entries = profile.profile(df, ["x"], ["cc_acct_ind"], ["cc_acct_ind"])
+    doc = profile.profile_document(entries, 3, {"cc_acct_ind": {0: "false", 1: "true"}})
+    assert doc["num_rows"] == 3
+    x = doc["features"]["x"]["statistics"]
+    assert x["nulls"] == 1 and x["cnt"] == 2 and x["histogram"]["values"] == [1, 1]
+    target = doc["predictors"]["cc_acct_ind"]
+    assert target["category_labels"] == {"0": "false", "1": "true"}
+    assert target["statistics"]["frequency"] == {"0": 1, "1": 2}

@@ -57,8 +57,9 @@ def test_quarter_counts_match_batch_rollup(spark, tmp_path):
                               _txn(4, 77, dt.date(2021, 5, 1), 5.0, t0)])
     owned = spark.createDataFrame([(10, 1), (11, 1), (12, 2)], "acct_nbr long, cust_id long")
     stream = incremental.read_feed(spark, os.path.join(feed, "*"), SCHEMA)
-    incremental.run(incremental.quarter_counts(stream, owned), out, ckpt)
-    got = [tuple(r) for r in incremental.current(spark, out, ["cust_id"], incremental.QUARTER_VALUES).collect()]
+    incremental.run(incremental.quarter_counts_per_account(stream), out, ckpt)
+    per_account = incremental.current(spark, out, ["acct_nbr"], incremental.QUARTER_VALUES)
+    got = [tuple(r) for r in incremental.quarter_counts(per_account, owned).collect()]
     assert got == [(1, 1, 1, 0, 0)]
 
 
