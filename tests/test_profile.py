@@ -93,7 +93,8 @@ def test_profile_document_shape(spark):
     doc = profile.profile_document(entries, 3, {"cc_acct_ind": {0: "false", 1: "true"}})
     assert doc["num_rows"] == 3
     x = doc["features"]["x"]["statistics"]
-    assert x["nulls"] == 1 and x["cnt"] == 2 and x["histogram"]["values"] == [1, 1]
+    assert x["nulls"] == 1 and x["cnt"] == 2
+    assert x["histogram"]["values"] == [1] + [0] * 8 + [1]  # a double column: 10 equal-width bins
     target = doc["predictors"]["cc_acct_ind"]
     assert target["category_labels"] == {"0": "false", "1": "true"}
     assert target["statistics"]["frequency"] == {"0": 1, "1": 2}
