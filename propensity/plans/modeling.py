@@ -31,6 +31,18 @@ from propensity.sources import store
 
 TRAIN_VIEW = "bank_features_train_v"
 TEST_VIEW = "bank_features_test_v"
+STAGED_PREDICTIONS = "bank_predictions_tmp"
+
+# Feature rows that received a prediction, read through the staged session view.
+SCORED_FEATURE_ROWS_SQL = (
+    "SELECT F.* FROM {features} F LEFT SEMI JOIN " + STAGED_PREDICTIONS + " P "
+    "ON F.cust_id = P.cust_id")
+
+
+def scored_feature_rows(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """Rows of ``features`` whose key has a staged prediction (a semi join,
+    so each feature row appears once however often its key was scored)."""
+    return spark.sql(SCORED_FEATURE_ROWS_SQL, features=features)
 
 
 @dataclass
@@ -152,9 +164,9 @@ def evaluate_logistic(spark: SparkSession, test: DataFrame, coefs: Mapping[str,
                               os.path.join(out_dir, "metrics.json"))
     store.replace_table(metrics.confusion_matrix(scored, ms.TARGET, "pred_cc_acct_ind"),
                         os.path.join(out_dir, "confusion_matrix"))
-    scored.createOrReplaceTempView("bank_predictions_tmp")
+    scored.createOrReplaceTempView(STAGED_PREDICTIONS)
     if training_entries is not None:
-        rows = test.join(scored.select("cust_id"), "cust_id", "left_semi")
+        rows = scored_feature_rows(spark, test)
         entries = drift_profile(rows, scored.select("cust_id", F.col("pred_cc_acct_ind").alias("pred")),
                                 training_entries)
         store.write_json_document(spark, profile.profile_document(entries, rows.count()),

@@ -87,3 +87,13 @@ def test_exported_ensemble_reproduces_trained_probabilities(spark, tmp_path):
     for k in trained:
         assert imported[k] == pytest.approx(trained[k], rel=1e-9)
         assert (imported[k] > 0.5) == (trained[k] > 0.5)
+
+
+def test_model_file_loads_into_registry_shape(spark, tmp_path):
+    from propensity.sources import registry
+    path = str(tmp_path / "model.pmml")
+    registry.write_model_file(spark, DOC, path)
+    rows = registry.load_model_files(spark, path, "v9", "m9")
+    assert rows.columns[:4] == ["model_version", "model_id", "model_type", "model"]
+    spec = pmml.load_spec(rows, "v9", "m9")
+    assert spec == pmml.decode(DOC)
