@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -131,14 +132,24 @@ def fit(df: DataFrame, features: Sequence[str], label: str, positive=1,
                      F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in features)))
               .select(*[F.col(c).cast("double").alias(c) for c in features],
                       (F.col(label) == F.lit(positive)).cast("double").alias("_y")))
-    assembled = VectorAssembler(inputCols=features, outputCol="_x").transform(rows)
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_x",
-                                      labelCol="_y", maxIter=max_iter, tol=tol, regParam=0.0,
-                                      fitIntercept=True)
-    model = glr.fit(assembled)
+    # IRLS passes over the rows once per iteration: keep the assembled rows
+    # cached for the fit (lost blocks are recomputed from lineage).
+    assembled = (VectorAssembler(inputCols=features, outputCol="_x").transform(rows)
+                 .select("_x", "_y").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_x",
+                                          labelCol="_y", maxIter=max_iter, tol=tol, regParam=0.0,
+                                          fitIntercept=True)
+        model = glr.fit(assembled)
+        return _fitted(model, assembled, features, max_iter)
+    finally:
+        assembled.unpersist()
+
+
+def _fitted(model, assembled: DataFrame, features: Sequence[str], max_iter: int) -> "LogisticFit":
     summary = model.summary
     coefs = [float(c) for c in model.coefficients] + [float(model.intercept)]
-    names = features + [INTERCEPT]
+    names = list(features) + [INTERCEPT]
     try:
         std_errors = [float(s) for s in summary.coefficientStandardErrors]
     except Exception:  # singular information matrix: no standard errors exist

@@ -22,6 +22,7 @@ import os
 from collections.abc import Mapping, Sequence
 from xml.sax.saxutils import quoteattr
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -75,7 +76,12 @@ def fit(train: DataFrame, features: Sequence[str], label: str, step_size: float
                  .withColumn("_y", F.col(label).cast("double")))
     gbt = GBTClassifier(featuresCol="_x", labelCol="_y", stepSize=step_size, maxDepth=max_depth,
                         maxIter=n_trees, seed=seed)
-    return BoostedTrees(features, bounds, gbt.fit(assembled))
+    # Boosting passes over the rows for every tree: cache them for the fit.
+    assembled = assembled.select("_x", "_y").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return BoostedTrees(features, bounds, gbt.fit(assembled))
+    finally:
+        assembled.unpersist()
 
 
 def load(path: str, features: Sequence[str]) -> BoostedTrees:

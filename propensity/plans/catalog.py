@@ -36,8 +36,7 @@ from propensity.streaming import incremental
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, written once to a fresh folder so later steps read
     it instead of recomputing the roll-up."""
-    return store.materialize(feat.features_from_raw(spark, data_dir),
-                             session.new_run_dir(spark, "bank_features"))
+    return feat.build_and_store(spark, data_dir, session.new_run_dir(spark, "bank_features"))
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:

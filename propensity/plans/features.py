@@ -20,6 +20,7 @@ columns).  Semantics worth knowing:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -155,10 +156,20 @@ def features_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_and_store(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """Replace the stored feature table at ``table_dir`` and return it.
 
-    The write replaces the whole table, so a rerun after a stop rewrites it
-    completely.
+    The distinct customers and accounts (small next to the transactions) are
+    kept cached while the transforms are fitted and the table is written, so
+    the fitting passes and the final join read them without another shuffle;
+    lost cached blocks are recomputed from lineage.  The write replaces the
+    whole table, so a rerun after a stop rewrites it completely.
     """
-    return store.replace_table(features_from_raw(spark, data_dir), table_dir)
+    customers = raw.customers(spark, data_dir, CUSTOMER_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+    accounts = raw.accounts(spark, data_dir, ACCOUNT_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = feature_table(customers, accounts, raw.transactions(spark, data_dir))
+        return store.replace_table(table, table_dir)
+    finally:
+        customers.unpersist()
+        accounts.unpersist()
 
 
 # -------------------------------------------------- joined-row views
