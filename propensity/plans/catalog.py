@@ -25,7 +25,7 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import imported, modeling, quality
+from propensity.plans import imported, modeling, monitoring, quality
 from propensity.operators import pmml
 from propensity.sources import raw, store
 from propensity.streaming import incremental
@@ -662,3 +662,20 @@ def stream_scorer_output_confusion(spark: SparkSession, data_dir: str) -> DataFr
                             "model_version string, cust_id bigint, scored_at timestamp, y_pred int")
     labels = feat.features_from_raw(spark, data_dir).select("cust_id", ms.TARGET)
     return incremental.confusion_by_version(latest, labels)
+
+
+# --------------------------------------------------------------- monitoring
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each continuous model feature: training split
+    against the full scoring batch (feature rows with no null model input)."""
+    sp = _split(spark, data_dir)
+    complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in ms.FEATURES))
+    return monitoring.feature_drift(sp.train, sp.features.where(complete))
+
+
+def score_decile_lift(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Probability deciles of a stored version on the test split, with
+    observed uptake and lift."""
+    _, coefs = _coefs(spark, data_dir, version)
+    return monitoring.decile_lift(modeling.predictions(_split(spark, data_dir).test, coefs))
