@@ -35,6 +35,9 @@ PROFILE_FIELDS = [
 ]
 DRIFT_FIELDS = [("under", "bigint"), ("over", "bigint")]
 
+# Upper bound on (column, value) pairs of categorical columns brought to the driver.
+MAX_CATEGORIES = 100_000
+
 
 def _schema(fields) -> str:
     return ", ".join(f"{n} {t}" for n, t in fields)
@@ -155,7 +158,10 @@ def frequencies(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, in
         F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in columns]))
     rows = (df.select(cells.alias("cell")).select("cell.k", "cell.v")
               .where(F.col("v").isNotNull())
-              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).collect())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+              .limit(MAX_CATEGORIES + 1).collect())
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} category values: not categorical columns")
     out: dict[str, dict[str, int]] = {c: {} for c in columns}
     for r in rows:
         out[r["k"]][r["v"]] = int(r["n"])

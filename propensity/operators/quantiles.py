@@ -52,24 +52,24 @@ def select_ranks(df: DataFrame, column: str, ranks: Sequence[int],
     ``percentile_approx``; a text column must have at most ``max_band``
     distinct values (categorical data), else ``ValueError`` is raised.
     """
+    ranks = list(ranks)
+    if len(ranks) > 1 and max(ranks) - min(ranks) > 1:
+        # Distant ranks narrow to different bands: select each on its own.
+        return [v for r in ranks for v in select_ranks(df, column, [r], max_band, accuracy)]
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     numeric = isinstance(values.schema["v"].dataType, T.NumericType)
     band = values
     below = 0
+    margin = 2.0 / accuracy
     while True:
         stats = band.agg(F.count(F.lit(1)).alias("n"),
                          F.approx_count_distinct("v", 0.05).alias("d")).first()
         n, distinct = int(stats["n"]), int(stats["d"])
         if n <= max_band or distinct <= max_band // 2:
-            pairs = sorted((r["v"], int(r["c"])) for r in
-                           band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
-            if len(pairs) > max_band:
-                raise ValueError(f"{column}: {len(pairs)} distinct values exceed the band limit")
-            return _walk(pairs, ranks, below)
+            return _walk(_band_counts(band, column, max_band), ranks, below)
         if not numeric:
             raise ValueError(f"{column}: too many distinct text values for an exact rank")
         rel = [(r - below) / n for r in ranks]
-        margin = 2.0 / accuracy
         p_lo, p_hi = max(0.0, min(rel) - margin), min(1.0, max(rel) + margin)
         lo, hi = band.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy)).first()[0]
         counts = band.agg(
@@ -77,13 +77,26 @@ def select_ranks(df: DataFrame, column: str, ranks: Sequence[int],
             F.count_if(F.col("v").between(F.lit(lo), F.lit(hi))).alias("inside"),
         ).first()
         new_below, inside = below + int(counts["below"]), int(counts["inside"])
-        if not all(new_below < r <= new_below + inside for r in ranks) or inside >= n:
-            # The sketch missed (or cannot narrow further): keep the band, collect it.
-            pairs = sorted((r["v"], int(r["c"])) for r in
-                           band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
-            return _walk(pairs, ranks, below)
+        if not all(new_below < r <= new_below + inside for r in ranks):
+            # The sketch missed the ranks: retry this band with a wider margin.
+            margin *= 4
+            if margin > 1.0:
+                raise ValueError(f"{column}: could not bracket ranks {list(ranks)}")
+            continue
+        if inside >= n:
+            # No narrowing possible (the band is one run of ties or fully spanned).
+            return _walk(_band_counts(band, column, max_band), ranks, below)
         below = new_below
         band = band.where(F.col("v").between(F.lit(lo), F.lit(hi)))
+        margin = 2.0 / accuracy
+
+
+def _band_counts(band: DataFrame, column: str, max_band: int) -> list[tuple]:
+    """Sorted (value, count) pairs of a band, refusing more than ``max_band``."""
+    rows = band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(max_band + 1).collect()
+    if len(rows) > max_band:
+        raise ValueError(f"{column}: more than {max_band} distinct values in the final band")
+    return sorted((r["v"], int(r["c"])) for r in rows)
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str], cast: str | None) -> dict[str, list]:

@@ -598,7 +598,10 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """External scorer classes against our scoring of the same PMML versions."""
     import json
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
-    wanted = {r["model_version"] for r in latest.select("model_version").distinct().collect()}
+    versions = latest.select("model_version").distinct().limit(imported.MAX_MODELS + 1).collect()
+    if len(versions) > imported.MAX_MODELS:
+        raise ValueError(f"more than {imported.MAX_MODELS} scored model versions")
+    wanted = {r["model_version"] for r in versions}
     rows = imported.readable_specs(raw.model_registry(spark, data_dir))
     specs = {r["model_version"]: json.loads(r["spec"]) for r in rows
              if r["readable"] and r["model_version"] in wanted}

@@ -86,3 +86,21 @@ def test_exact_split_sizes(spark):
 def test_split_counts_zero_filled(spark):
     splits = spark.createDataFrame([(1, 1), (2, 1)], "cust_id long, split_id int")
     assert sorted(tuple(r) for r in split.counts(splits).collect()) == [(1, 2), (2, 0)]
+
+
+def test_exact_median_with_a_hot_value(spark):
+    from pyspark.sql import functions as F
+    import numpy as np
+    # a third of all rows share one value, the rest are spread out
+    df = (spark.range(0, 200_000, numPartitions=8)
+               .select(F.when(F.col("id") % 3 == 0, F.lit(0.25))
+                        .otherwise(F.sin(F.col("id").cast("double"))).alias("x"))).cache()
+    values = np.array([r[0] for r in df.collect()])
+    n = len(values)
+    s = np.sort(values)
+    expected = (s[n // 2 - 1] + s[n // 2]) / 2
+    got = quantiles.select_ranks(df, "x", [n // 2, n // 2 + 1], max_band=1000, accuracy=1000)
+    assert (got[0] + got[1]) / 2 == expected
+    low = quantiles.select_ranks(df, "x", [7], max_band=1000, accuracy=1000)
+    assert low == [s[6]]
+    df.unpersist()
