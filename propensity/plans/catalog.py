@@ -14,6 +14,7 @@ the imported model to the latest deployed one.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
 from propensity.plans import imported, modeling, monitoring, quality
-from propensity.operators import pmml
+from propensity.operators import pmml, trees
 from propensity.sources import raw, store
 from propensity.streaming import incremental
 
@@ -499,14 +500,12 @@ def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20,
     sp = _split(spark, data_dir)
     model_dir = session.new_run_dir(spark, "boosted_trees")
     imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
-    from propensity.operators import trees
     store.replace_table(trees.node_table(spark, model_dir), os.path.join(model_dir, "nodes"))
     return imported.export_document(spark, model_dir, version, model_id)
 
 
 def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Trained against re-imported probabilities on the test split."""
-    from propensity.operators import trees
     sp = _split(spark, data_dir)
     model_dir = session.new_run_dir(spark, "boosted_trees")
     fitted = imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
@@ -567,7 +566,6 @@ def score_latest_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every PMML registry model evaluated on the test split; unreadable ones listed."""
     rows = imported.readable_specs(raw.model_registry(spark, data_dir))
-    import json
     specs = {r["model_version"]: json.loads(r["spec"]) for r in rows if r["readable"]}
     ids = spark.createDataFrame([(r["model_version"], r["model_id"], bool(r["readable"])) for r in rows],
                                 "model_version string, model_id string, readable boolean")
@@ -596,7 +594,6 @@ def compare_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """External scorer classes against our scoring of the same PMML versions."""
-    import json
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
     versions = latest.select("model_version").distinct().limit(imported.MAX_MODELS + 1).collect()
     if len(versions) > imported.MAX_MODELS:
