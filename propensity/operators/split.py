@@ -11,29 +11,32 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.exprs import TWO_POW_32, split_hash
 from propensity.operators import quantiles
 
 
-def assign(df: DataFrame, key: str, seed: int | str = 42,
-           fractions: Sequence[float] = (0.8, 0.2)) -> DataFrame:
-    """``(key, split_id)``: split ids 1, 2, ... by cumulative ``fractions``.
-
-    ``u = hash / 2**32`` falls in split ``i`` when it is below the i-th
-    cumulative fraction.  Sizes are approximately proportional.
-    """
-    u = split_hash(seed, F.col(key)).cast("double") / F.lit(TWO_POW_32)
+def split_id_expr(key: Column, seed: int | str = 42,
+                  fractions: Sequence[float] = (0.8, 0.2)) -> Column:
+    """Split id 1, 2, ... of a key: ``u = hash / 2**32`` falls in split ``i``
+    when it is below the i-th cumulative fraction."""
+    u = split_hash(seed, key).cast("double") / F.lit(TWO_POW_32)
     cum, expr = 0.0, None
     for i, frac in enumerate(fractions[:-1], start=1):
         cum += frac
         cond = u < F.lit(cum)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     last = F.lit(len(fractions))
-    split_id = last if expr is None else expr.otherwise(last)
-    return df.select(F.col(key), split_id.cast("int").alias("split_id"))
+    return (last if expr is None else expr.otherwise(last)).cast("int")
+
+
+def assign(df: DataFrame, key: str, seed: int | str = 42,
+           fractions: Sequence[float] = (0.8, 0.2)) -> DataFrame:
+    """``(key, split_id)``: split ids 1, 2, ... by cumulative ``fractions``.
+    Sizes are approximately proportional."""
+    return df.select(F.col(key), split_id_expr(F.col(key), seed, fractions).alias("split_id"))
 
 
 def assign_exact(df: DataFrame, key: str, seed: int | str = 42,

@@ -34,10 +34,33 @@ from propensity.streaming import incremental
 # ------------------------------------------------------------------ helpers
 
 
+RAW_TABLES = ["bank_customer", "bank_accounts", "bank_transactions"]
+
+
+def _feature_key(spark: SparkSession, data_dir: str) -> str:
+    return store.input_signature(spark, [raw.table_path(data_dir, t) for t in RAW_TABLES])
+
+
+def _manifest_dir(spark: SparkSession) -> str:
+    return os.path.join(session.warehouse_dir(spark), "bank_features_manifest")
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, written once to a fresh folder so later steps read
-    it instead of recomputing the roll-up."""
-    return feat.build_and_store(spark, data_dir, session.new_run_dir(spark, "bank_features"))
+    """The stored feature table of these raw extracts.
+
+    Downstream jobs read the feature table the way the stored table is meant
+    to be used: when one was already built from the same raw files (same
+    names, sizes and modification times), it is read back; otherwise it is
+    built, stored in a fresh folder and recorded for later jobs.
+    """
+    key = _feature_key(spark, data_dir)
+    found = store.manifest_lookup(spark, _manifest_dir(spark), key)
+    if found:
+        return spark.read.parquet(found)
+    path = session.new_run_dir(spark, "bank_features")
+    table = feat.build_and_store(spark, data_dir, path)
+    store.manifest_record(spark, _manifest_dir(spark), key, path)
+    return table
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:
@@ -156,14 +179,17 @@ def quarter_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_bank_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the 29-column feature table (replacing it)."""
-    return feat.build_and_store(spark, data_dir, os.path.join(session.warehouse_dir(spark),
-                                                              "bank_features"))
+    """Build and store the 29-column feature table, replacing the stored one;
+    later jobs over the same raw files read it instead of rebuilding it."""
+    path = session.new_run_dir(spark, "bank_features")
+    table = feat.build_and_store(spark, data_dir, path)
+    store.manifest_record(spark, _manifest_dir(spark), _feature_key(spark, data_dir), path)
+    return table
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows that carry a label."""
-    return feat.labelled(feat.features_from_raw(spark, data_dir))
+    return feat.labelled(_features(spark, data_dir))
 
 
 def customers_without_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +200,7 @@ def customers_without_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows per label value (0, 1, null) with their share."""
-    return feat.label_balance(feat.features_from_raw(spark, data_dir))
+    return feat.label_balance(_features(spark, data_dir))
 
 
 def min_max_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +267,7 @@ def logit_predict(spark: SparkSession, data_dir: str, version: str | None = None
                   threshold: float = 0.5) -> DataFrame:
     """Every scorable feature row scored by a stored version, with its label."""
     _, coefs = _coefs(spark, data_dir, version)
-    return modeling.predictions(feat.features_from_raw(spark, data_dir), coefs, threshold)
+    return modeling.predictions(_features(spark, data_dir), coefs, threshold)
 
 
 def evaluate_logistic_propensity(spark: SparkSession, data_dir: str,
@@ -290,7 +316,7 @@ def features_with_predictions(spark: SparkSession, data_dir: str, version: str |
 def score_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row scored by every stored version."""
     versions = logistic.versions_of(raw.logit_models(spark, data_dir))
-    return modeling.score_all_versions(feat.features_from_raw(spark, data_dir), versions)
+    return modeling.score_all_versions(_features(spark, data_dir), versions)
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +475,7 @@ def rejected_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_scorer_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer version's latest predictions against actual card ownership."""
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
-    labels = feat.labelled(feat.features_from_raw(spark, data_dir)).select("cust_id", ms.TARGET)
+    labels = feat.labelled(_features(spark, data_dir)).select("cust_id", ms.TARGET)
     joined = latest.join(labels, "cust_id")
     return metrics.classification_metrics(joined, ms.TARGET, "y_pred", by=["model_version"])
 
@@ -533,7 +559,7 @@ def score_imported_model(spark: SparkSession, data_dir: str, version: str | None
     """Feature rows scored by an imported PMML ensemble, with a JSON score."""
     version, _ = _imported_version(spark, data_dir, version, None)
     spec = pmml.load_spec(raw.model_registry(spark, data_dir), version)
-    return imported.score_document(feat.features_from_raw(spark, data_dir), spec)
+    return imported.score_document(_features(spark, data_dir), spec)
 
 
 def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | None = None,
@@ -605,7 +631,7 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     if not specs:
         return spark.createDataFrame([], "model_version string, compared bigint, agreed bigint, "
                                          "agreement double")
-    ours = imported.score_many(feat.features_from_raw(spark, data_dir), specs, ["cust_id"])
+    ours = imported.score_many(_features(spark, data_dir), specs, ["cust_id"])
     joined = latest.join(ours.where(F.col("predicted_cc_acct_ind").isNotNull()),
                          ["model_version", "cust_id"])
     out = joined.groupBy("model_version").agg(
@@ -660,7 +686,7 @@ def stream_scorer_output_confusion(spark: SparkSession, data_dir: str) -> DataFr
     incremental.run(incremental.latest_predictions(feed), out, ckpt)
     latest = _stream_output(spark, out, ["model_version", "cust_id"], incremental.LATEST_VALUES,
                             "model_version string, cust_id bigint, scored_at timestamp, y_pred int")
-    labels = feat.features_from_raw(spark, data_dir).select("cust_id", ms.TARGET)
+    labels = _features(spark, data_dir).select("cust_id", ms.TARGET)
     return incremental.confusion_by_version(latest, labels)
 
 

@@ -22,6 +22,7 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +48,24 @@ def scored_feature_rows(spark: SparkSession, features: DataFrame) -> DataFrame:
 
 @dataclass
 class Split:
+    """Feature rows with their split: a stored ``splits`` table, or, when it
+    is not stored, the hash rule itself (then a view is a plain filter)."""
     features: DataFrame
-    splits: DataFrame
+    splits: DataFrame | None = None
+    seed: int = 42
 
     def view(self, split_id: int) -> DataFrame:
-        return split.view(self.features, self.splits, split_id)
+        if self.splits is not None:
+            return split.view(self.features, self.splits, split_id)
+        labelled = self.features.where(F.col(ms.TARGET).isNotNull())
+        return labelled.where(split.split_id_expr(F.col("cust_id"), self.seed) == F.lit(split_id))
+
+    @property
+    def assignment(self) -> DataFrame:
+        if self.splits is not None:
+            return self.splits
+        labelled = self.features.where(F.col(ms.TARGET).isNotNull())
+        return split.assign(labelled, "cust_id", self.seed)
 
     @property
     def train(self) -> DataFrame:
@@ -76,10 +90,9 @@ def publish_split(features: DataFrame, table_dir: str, seed: int = 42,
 
 
 def lazy_split(features: DataFrame, seed: int = 42) -> Split:
-    """The same repeatable split as :func:`publish_split`, computed on the fly
-    (a projection of the hash) without storing it."""
-    labelled = features.where(F.col(ms.TARGET).isNotNull())
-    return Split(features, split.assign(labelled, "cust_id", seed))
+    """The same repeatable split as :func:`publish_split`, evaluated on the
+    fly from the hash rule: no stored table and no join."""
+    return Split(features, None, seed)
 
 
 def model_rows(rows: DataFrame, coefs: Mapping[str, float]) -> DataFrame:
@@ -147,9 +160,14 @@ def drift_profile(rows: DataFrame, predicted: DataFrame, training_entries: list[
     by the training profile's edges (out-of-range values in under/over)."""
     edges = {e["column_name"]: e.get("edges") for e in training_entries if e["kind"] == "continuous"}
     with_pred = (rows.drop(ms.TARGET)
-                     .join(predicted.select("cust_id", F.col("pred").alias(ms.TARGET)), "cust_id"))
-    return profile.profile(with_pred, features, [ms.TARGET],
-                           ms.CATEGORICAL_FEATURES + [ms.TARGET], training_edges=edges)
+                     .join(predicted.select("cust_id", F.col("pred").alias(ms.TARGET)), "cust_id")
+                     .select(*features, ms.TARGET)
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return profile.profile(with_pred, features, [ms.TARGET],
+                               ms.CATEGORICAL_FEATURES + [ms.TARGET], training_edges=edges)
+    finally:
+        with_pred.unpersist()
 
 
 def evaluate_logistic(spark: SparkSession, test: DataFrame, coefs: Mapping[str, float],

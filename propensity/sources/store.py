@@ -8,6 +8,7 @@ partitions of the versions being written.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Mapping
@@ -109,3 +110,41 @@ def read_json_document(spark: SparkSession, path: str) -> dict:
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def _fs(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification
+    times): equal signatures mean the same input data."""
+    parts = []
+    for path in paths:
+        hpath, fs = _fs(spark, path)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def manifest_lookup(spark: SparkSession, manifest_dir: str, key: str) -> str | None:
+    """The table path recorded for ``key``, if its write completed."""
+    entry = f"{manifest_dir}/{key}.json"
+    hpath, fs = _fs(spark, entry)
+    if not fs.exists(hpath):
+        return None
+    table = read_json_document(spark, entry).get("path")
+    done, fs2 = _fs(spark, f"{table}/_SUCCESS")
+    return table if table and fs2.exists(done) else None
+
+
+def manifest_record(spark: SparkSession, manifest_dir: str, key: str, table: str) -> None:
+    """Record ``table`` under ``key`` (after its write has completed)."""
+    write_json_document(spark, {"path": table}, f"{manifest_dir}/{key}.json")
