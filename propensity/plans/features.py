@@ -20,6 +20,8 @@ columns).  Semantics worth knowing:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -61,9 +63,11 @@ ACCOUNT_SPECS = [
 
 # ------------------------------------------------------------ customers
 
-def transform_customers(customers: DataFrame) -> DataFrame:
-    """Demographic features, one row per (already distinct) customer."""
-    out = transforms.fit_apply(customers, CUSTOMER_SPECS, keep=["cust_id"])
+def transform_customers(customers: DataFrame, fitted: dict | None = None) -> DataFrame:
+    """Demographic features, one row per (already distinct) customer;
+    ``fitted`` reuses values from :func:`fit_both`."""
+    fitted = fitted if fitted is not None else transforms.fit(customers, CUSTOMER_SPECS)
+    out = transforms.apply(customers, CUSTOMER_SPECS, fitted, keep=["cust_id"])
     return out.select(*TRANSFORMED_CUSTOMER_COLUMNS)
 
 
@@ -79,9 +83,11 @@ def categorical_fills(customers: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- accounts
 
-def transform_accounts(accounts: DataFrame) -> DataFrame:
-    """Type flags and median-filled balances, one row per (distinct) account."""
-    out = transforms.fit_apply(accounts, ACCOUNT_SPECS, keep=["acct_nbr", "cust_id"])
+def transform_accounts(accounts: DataFrame, fitted: dict | None = None) -> DataFrame:
+    """Type flags and median-filled balances, one row per (distinct) account;
+    ``fitted`` reuses values from :func:`fit_both`."""
+    fitted = fitted if fitted is not None else transforms.fit(accounts, ACCOUNT_SPECS)
+    out = transforms.apply(accounts, ACCOUNT_SPECS, fitted, keep=["acct_nbr", "cust_id"])
     return out.select("acct_nbr", "cust_id", "ck_acct_ind", "sv_acct_ind", "cc_acct_ind",
                       "starting_balance", "ending_balance")
 
@@ -109,13 +115,15 @@ def transaction_flags(transactions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rollup
 
-def account_rollup(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def account_rollup(accounts: DataFrame, transactions: DataFrame,
+                   fitted: dict | None = None) -> DataFrame:
     """Per-customer account columns from distinct accounts and transactions.
 
     Output: ``cust_id``, the three ``*_acct_ind`` maxima and the partial sums
     that :func:`feature_table` turns into means.
     """
-    accounts_t = with_type_balances(transform_accounts(accounts)).where(F.col("cust_id").isNotNull())
+    accounts_t = (with_type_balances(transform_accounts(accounts, fitted))
+                  .where(F.col("cust_id").isNotNull()))
     per_account = rollup.transactions_per_account(
         transaction_flags(transactions).select("acct_nbr", "amount", "q1_trans", "q2_trans",
                                                "q3_trans", "q4_trans"))
@@ -131,10 +139,21 @@ def customer_account_columns(customers: DataFrame, accounts: DataFrame,
     return joined.select("cust_id", *[e.alias(c) for c, e in account_cols.items()])
 
 
+def fit_both(customers: DataFrame, accounts: DataFrame) -> tuple[dict, dict]:
+    """Fit the customer and account transforms.  The two fits are
+    independent, so their Spark jobs are submitted from two driver threads
+    and run side by side."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cust = pool.submit(transforms.fit, customers, CUSTOMER_SPECS)
+        acct = pool.submit(transforms.fit, accounts, ACCOUNT_SPECS)
+        return cust.result(), acct.result()
+
+
 def feature_table(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The 29-column feature table from distinct raw rows."""
-    cust = transform_customers(customers)
-    joined = cust.join(account_rollup(accounts, transactions), "cust_id", "left")
+    cust_fit, acct_fit = fit_both(customers, accounts)
+    cust = transform_customers(customers, cust_fit)
+    joined = cust.join(account_rollup(accounts, transactions, acct_fit), "cust_id", "left")
     account_cols = rollup.customer_columns(ACCOUNT_TYPES)
     cols = [account_cols[c].alias(c) if c in account_cols else F.col(c)
             for c in ms.FEATURE_TABLE_COLUMNS]
