@@ -13,6 +13,7 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import DataFrame
@@ -193,19 +194,31 @@ def profile(df: DataFrame, features: Sequence[str], predictors: Sequence[str],
     columns = list(features) + list(predictors)
     continuous = [c for c in columns if c not in categorical]
     cats = [c for c in columns if c in categorical]
-    summary = univariate(df, continuous) if continuous else {}
-    if training_edges is None:
-        edges = {c: histogram_edges(summary[c]["min"], summary[c]["max"], _integral(df, c))
-                 for c in continuous}
-    else:
-        edges = {c: training_edges.get(c) for c in continuous}
-    counts = histogram_counts(df, edges) if continuous else {}
-    freq = frequencies(df, cats)
-    cat_counts = {}
-    if cats:
+
+    def category_counts() -> dict:
+        if not cats:
+            return {}
         row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cats)],
                      *[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(cats)]).first()
-        cat_counts = {c: (int(row[f"n{i}"]), int(row[f"c{i}"])) for i, c in enumerate(cats)}
+        return {c: (int(row[f"n{i}"]), int(row[f"c{i}"])) for i, c in enumerate(cats)}
+
+    # The passes are independent (histograms need the statistics' range only
+    # without training edges), so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        summary_f = pool.submit(univariate, df, continuous)
+        freq_f = pool.submit(frequencies, df, cats)
+        cat_counts_f = pool.submit(category_counts)
+        if training_edges is None:
+            summary = summary_f.result()
+            edges = {c: histogram_edges(summary[c]["min"], summary[c]["max"], _integral(df, c))
+                     for c in continuous}
+            counts = histogram_counts(df, edges) if continuous else {}
+        else:
+            edges = {c: training_edges.get(c) for c in continuous}
+            counts_f = pool.submit(histogram_counts, df, edges)
+            summary = summary_f.result()
+            counts = counts_f.result() if continuous else {}
+        freq, cat_counts = freq_f.result(), cat_counts_f.result()
     entries = []
     for c in columns:
         group = "features" if c in features else "predictors"
