@@ -8,6 +8,8 @@ job reads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,17 +73,25 @@ def orphan_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFra
                         .select("tran_id", "acct_nbr", "tran_date"))
 
 
+def _row_counts(df: DataFrame) -> tuple[int, int]:
+    """(rows, distinct rows) in one pass: group on every column (nulls
+    group together), then sum the group sizes and count the groups."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    row = groups.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct")).first()
+    return int(row["rows"] or 0), int(row["distinct"])
+
+
 def duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count, distinct_rows, repeated)`` per raw table;
-    rows equal in every column (nulls equal) count once."""
-    rows = []
-    for name, df in tables.items():
-        counts = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        distinct = df.distinct().count()
-        rows.append((name, int(counts), int(distinct), int(counts) - int(distinct)))
+    rows equal in every column (nulls equal) count once.  The tables are
+    counted side by side."""
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        counts = {name: pool.submit(_row_counts, df) for name, df in tables.items()}
+        rows = [(name, *f.result()) for name, f in counts.items()]
     spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, distinct_rows bigint, "
-                                       "repeated bigint")
+    return spark.createDataFrame([(n, r, d, r - d) for n, r, d in rows],
+                                 "table_name string, row_count bigint, distinct_rows bigint, "
+                                 "repeated bigint")
 
 
 def raw_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
