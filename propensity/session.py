@@ -21,7 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and checkpoints.
 
     ``propensity.work.dir`` wins when set; otherwise the session's checkpoint
-    folder is used.  Raises when neither is configured.
+    folder; otherwise a ``propensity`` folder in the session's SQL warehouse
+    (the catalog's own table location).
     """
     explicit = spark.conf.get(WORK_DIR_CONF, None)
     if explicit:
@@ -29,12 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
         checkpoint = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or propensity.work.dir) "
-            "to a location all executors can reach."
-        )
-    return checkpoint
+    if checkpoint:
+        return checkpoint
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "propensity")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
