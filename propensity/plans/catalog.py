@@ -308,9 +308,9 @@ def score_bank_customers(spark: SparkSession, data_dir: str, version: str | None
 def features_with_predictions(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """Feature rows that received a prediction from a stored version."""
     _, coefs = _coefs(spark, data_dir, version)
-    f = _features(spark, data_dir)
-    preds = modeling.scores(f, coefs)
-    return f.join(preds.select("cust_id"), "cust_id", "left_semi")
+    # A row receives a prediction exactly when none of the version's terms is
+    # null, so a filter replaces the join back to the predictions.
+    return modeling.model_rows(_features(spark, data_dir), coefs)
 
 
 def score_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,8 +323,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions ranked by test-split f1, then accuracy, then version."""
     versions = logistic.versions_of(raw.logit_models(spark, data_dir))
     sp = _split(spark, data_dir)
-    scored = (modeling.score_all_versions(sp.test, versions)
-                      .join(sp.test.select("cust_id", ms.TARGET), "cust_id"))
+    scored = modeling.score_all_versions(sp.test, versions, keep=[ms.TARGET])
     by_version = metrics.classification_metrics(scored, ms.TARGET, "pred", by=["model_version"])
     names = spark.createDataFrame([(v,) for v in versions], "model_version string")
     full = names.join(by_version, "model_version", "left").fillna(

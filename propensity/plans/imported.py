@@ -67,13 +67,18 @@ def stage(registry: DataFrame, version: str, model_id: str) -> DataFrame:
     return staged
 
 
+# The most recently deployed model; ties on deployed_at go to the smallest version.
+LATEST_DEPLOYED_SQL = (
+    "SELECT model_id, model_version, deployed_at FROM {registry} "
+    "WHERE deployed_at IS NOT NULL "
+    "ORDER BY deployed_at DESC, model_version ASC LIMIT 1")
+
+
 def latest_deployed(registry: DataFrame) -> DataFrame:
-    """The row with the greatest ``deployed_at`` (ties: smallest version);
-    a distributed top-1, never a full sort."""
-    return (registry.where(F.col("deployed_at").isNotNull())
-                    .orderBy(F.desc("deployed_at"), F.asc("model_version"))
-                    .limit(1)
-                    .select("model_id", "model_version", "deployed_at"))
+    """The row with the greatest ``deployed_at`` (ties: smallest version),
+    as a SQL query over the registry; Spark plans ORDER BY ... LIMIT 1 as a
+    distributed top-1 (TakeOrderedAndProject), never a full sort."""
+    return registry.sparkSession.sql(LATEST_DEPLOYED_SQL, registry=registry)
 
 
 def readable_specs(registry: DataFrame, model_type: str = "PMML") -> list:

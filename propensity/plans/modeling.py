@@ -34,17 +34,6 @@ TRAIN_VIEW = "bank_features_train_v"
 TEST_VIEW = "bank_features_test_v"
 STAGED_PREDICTIONS = "bank_predictions_tmp"
 
-# Feature rows that received a prediction, read through the staged session view.
-SCORED_FEATURE_ROWS_SQL = (
-    "SELECT F.* FROM {features} F LEFT SEMI JOIN " + STAGED_PREDICTIONS + " P "
-    "ON F.cust_id = P.cust_id")
-
-
-def scored_feature_rows(spark: SparkSession, features: DataFrame) -> DataFrame:
-    """Rows of ``features`` whose key has a staged prediction (a semi join,
-    so each feature row appears once however often its key was scored)."""
-    return spark.sql(SCORED_FEATURE_ROWS_SQL, features=features)
-
 
 @dataclass
 class Split:
@@ -184,7 +173,7 @@ def evaluate_logistic(spark: SparkSession, test: DataFrame, coefs: Mapping[str,
                         os.path.join(out_dir, "confusion_matrix"))
     scored.createOrReplaceTempView(STAGED_PREDICTIONS)
     if training_entries is not None:
-        rows = scored_feature_rows(spark, test)
+        rows = model_rows(test, coefs)  # exactly the rows that received a prediction
         entries = drift_profile(rows, scored.select("cust_id", F.col("pred_cc_acct_ind").alias("pred")),
                                 training_entries)
         store.write_json_document(spark, profile.profile_document(entries, rows.count()),
@@ -216,15 +205,16 @@ def score_customers(spark: SparkSession, features: DataFrame, coefs: Mapping[str
 
 
 def score_all_versions(rows: DataFrame, versions: Mapping[str, Mapping[str, float]],
-                       threshold: float = 0.5) -> DataFrame:
+                       threshold: float = 0.5, keep: Sequence[str] = ()) -> DataFrame:
     """Every row scored by every version: ``model_version, cust_id,
-    Probability, pred``.  One pass; each row fans out to one struct per
-    version (no join), and versions whose terms are null are skipped."""
+    Probability, pred`` (plus ``keep`` columns).  One pass; each row fans out
+    to one struct per version (no join), and versions whose terms are null
+    are skipped."""
     structs = []
     for version, coefs in sorted(versions.items()):
         p = logistic.probability(coefs)
         structs.append(F.struct(F.lit(version).alias("model_version"), p.alias("Probability")))
-    out = (rows.select("cust_id", F.explode(F.array(*structs)).alias("s"))
+    out = (rows.select("cust_id", *keep, F.explode(F.array(*structs)).alias("s"))
                .where(F.col("s.Probability").isNotNull())
-               .select("s.model_version", "cust_id", "s.Probability"))
+               .select("s.model_version", "cust_id", "s.Probability", *keep))
     return out.withColumn("pred", (F.col("Probability") > F.lit(threshold)).cast("int"))
