@@ -25,7 +25,7 @@ from propensity.functions.exprs import sigmoid
 from propensity.operators import metrics, pmml, scorer, trees
 from propensity.sources import store
 
-STAGED_VIEW = "ivsm_models_tmp"
+STAGED_VIEW = "staged_models_tmp"
 MAX_MODELS = 1000
 
 
