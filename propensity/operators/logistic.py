@@ -139,7 +139,7 @@ def fit(df: DataFrame, features: Sequence[str], label: str, positive=1,
     try:
         glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_x",
                                           labelCol="_y", maxIter=max_iter, tol=tol, regParam=0.0,
-                                          fitIntercept=True)
+                                          fitIntercept=True, linkPredictionCol="_eta")
         model = glr.fit(assembled)
         return _fitted(model, assembled, features, max_iter)
     finally:
@@ -160,7 +160,7 @@ def _fitted(model, assembled: DataFrame, features: Sequence[str], max_iter: int)
         table.append((name, b, se, z, _normal_two_sided(z), _safe_exp(b)))
     table = [table[-1]] + table[:-1]  # intercept first
     iterations = int(summary.numIterations)
-    report = fit_report(model.transform(assembled), "_y", "prediction", len(features),
+    report = fit_report(model.transform(assembled), "_y", "_eta", len(features),
                         iterations, iterations < max_iter)
     return LogisticFit(table, report)
 
@@ -172,16 +172,19 @@ def _safe_exp(x: float) -> float | None:
         return float("inf")
 
 
-def fit_report(scored: DataFrame, label: str, prob: str, n_features: int,
+def fit_report(scored: DataFrame, label: str, eta: str, n_features: int,
                iterations: int, converged: bool) -> dict:
-    """Goodness of fit from one aggregate over the scored training rows."""
-    eps = 1e-300
-    y, p = F.col(label), F.col(prob)
+    """Goodness of fit from one aggregate over the scored training rows.
+
+    The log-likelihood uses the linear predictor ``eta`` in the stable form
+    ``y * eta - log(1 + exp(eta))``, exact even where the fitted probability
+    rounds to 0 or 1."""
+    y, z = F.col(label), F.col(eta)
+    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
     row = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(y).alias("n1"),
-        F.sum(y * F.log(F.greatest(p, F.lit(eps)))
-              + (F.lit(1.0) - y) * F.log(F.greatest(F.lit(1.0) - p, F.lit(eps)))).alias("ll"),
+        F.sum(y * z - softplus).alias("ll"),
     ).first()
     n, n1, ll = int(row["n"]), float(row["n1"] or 0.0), float(row["ll"] or 0.0)
     n0 = n - n1

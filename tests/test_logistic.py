@@ -108,3 +108,33 @@ def test_near_dependency_matches_svd(spark):
         by_term.setdefault(r["term"], 0.0)
         by_term[r["term"]] += r["variance_proportion"]
     assert all(v == pytest.approx(1.0) for v in by_term.values())
+
+
+def test_training_split_fit_matches_numpy_newton(spark, sf001):
+    from propensity import model_spec as ms
+    from propensity.plans import features as feat
+    from propensity.plans import modeling
+    features = feat.features_from_raw(spark, sf001)
+    train = modeling.lazy_split(features).train
+    fit = logistic.fit(train, ms.FEATURES, ms.TARGET)
+    rows = train.where(" AND ".join(f"{c} IS NOT NULL" for c in ms.FEATURES)).collect()
+    x = np.array([[1.0] + [float(r[c]) for c in ms.FEATURES] for r in rows])
+    y = np.array([float(r[ms.TARGET]) for r in rows])
+    b = np.zeros(x.shape[1])
+    for _ in range(100):
+        mu = 1 / (1 + np.exp(-x @ b))
+        info = x.T @ (x * (mu * (1 - mu))[:, None])
+        step = np.linalg.solve(info, x.T @ (y - mu))
+        b = b + step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    mu = 1 / (1 + np.exp(-x @ b))
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * (mu * (1 - mu))[:, None]))))
+    table = {r[0]: r for r in fit.coefficient_rows}
+    for j, name in enumerate([INTERCEPT] + ms.FEATURES):
+        assert table[name][1] == pytest.approx(b[j], rel=1e-5, abs=1e-9), name
+        assert table[name][2] == pytest.approx(se[j], rel=1e-4), name
+    z = x @ b
+    ll = float(np.sum(y * z - np.logaddexp(0.0, z)))  # stable form of the log-likelihood
+    assert fit.report["log_likelihood"] == pytest.approx(ll, rel=1e-8)
+    assert fit.report["converged"]
