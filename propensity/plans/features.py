@@ -74,9 +74,9 @@ def transform_customers(customers: DataFrame, fitted: dict | None = None) -> Dat
 def categorical_fills(customers: DataFrame) -> DataFrame:
     """Lower medians used to fill gender, marital status and state code."""
     spark = customers.sparkSession
-    row = (quantiles.lower_median(customers, "gender"),
-           quantiles.lower_median(customers, "marital_status"),
-           quantiles.lower_median(customers, "state_code"))
+    fills = quantiles.fit_fill_values(
+        customers, {c: "lower_median" for c in ("gender", "marital_status", "state_code")})
+    row = (fills["gender"], fills["marital_status"], fills["state_code"])
     return spark.createDataFrame(
         [row], "gender_fill string, marital_status_fill int, state_code_fill string")
 
