@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 
 from propensity.plans import features as feat
 from propensity.plans import jobs

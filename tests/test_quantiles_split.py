@@ -6,7 +6,6 @@ import hashlib
 import math
 import random
 
-import pytest
 
 from propensity.operators import quantiles, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot, Recode
