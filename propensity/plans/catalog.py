@@ -26,7 +26,7 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import imported, modeling, monitoring, quality
+from propensity.plans import imported, jobs, modeling, monitoring, quality
 from propensity.operators import pmml, trees
 from propensity.sources import raw, store
 from propensity.streaming import incremental
@@ -45,22 +45,27 @@ def _manifest_dir(spark: SparkSession) -> str:
     return os.path.join(session.warehouse_dir(spark), "bank_features_manifest")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of these raw extracts.
+def _features_path(spark: SparkSession, data_dir: str) -> str:
+    """Location of the stored feature table of these raw extracts.
 
     Downstream jobs read the feature table the way the stored table is meant
     to be used: when one was already built from the same raw files (same
-    names, sizes and modification times), it is read back; otherwise it is
+    names, sizes and modification times), it is reused; otherwise it is
     built, stored in a fresh folder and recorded for later jobs.
     """
     key = _feature_key(spark, data_dir)
     found = store.manifest_lookup(spark, _manifest_dir(spark), key)
     if found:
-        return spark.read.parquet(found)
+        return found
     path = session.new_run_dir(spark, "bank_features")
-    table = feat.build_and_store(spark, data_dir, path)
+    feat.build_and_store(spark, data_dir, path)
     store.manifest_record(spark, _manifest_dir(spark), key, path)
-    return table
+    return path
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table of these raw extracts (see :func:`_features_path`)."""
+    return spark.read.parquet(_features_path(spark, data_dir))
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:
@@ -242,12 +247,16 @@ def split_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ logistic regression
 
-def train_logistic_propensity(spark: SparkSession, data_dir: str, version: str = "trained") -> DataFrame:
-    """Fit on the training split and store the model under ``version``."""
-    sp = _split(spark, data_dir)
-    store_dir = session.new_run_dir(spark, "model_store")
-    fitted = modeling.train_logistic(spark, sp.train, store_dir, version)
-    return fitted.coefficient_table(spark)
+def train_logistic_propensity(spark: SparkSession, data_dir: str, version: str = "trained",
+                              cond_ind_threshold: float = ms.COND_INDEX_THRESHOLD,
+                              variance_prop_threshold: float = ms.VARIANCE_PROP_THRESHOLD) -> DataFrame:
+    """Fit on the training split of the stored feature table and store the
+    model, its report, diagnostics and training profile under ``version``."""
+    data_conf = {"features": _features_path(spark, data_dir)}
+    model_conf = {"hyperParameters": {"cond_ind_threshold": cond_ind_threshold,
+                                      "variance_prop_threshold": variance_prop_threshold}}
+    return jobs.train(spark, data_conf, model_conf, version,
+                      session.new_run_dir(spark, "model_store"))
 
 
 def logistic_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
