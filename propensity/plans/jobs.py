@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,27 +57,43 @@ def _training_edges(spark: SparkSession, store_dir: str, version: str) -> list[d
 
 def train(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model_version: str,
           store_dir: str) -> DataFrame:
-    """Fit and store one model version; returns its coefficient table."""
+    """Fit and store one model version; returns its coefficient table.
+
+    After the fit, the training profile, the near-dependency report and the
+    success table are independent passes, submitted side by side."""
     hp = dict(model_conf.get("hyperParameters", {}))
     sp = _split(spark, data_conf)
-    fitted = modeling.train_logistic(spark, sp.train, store_dir, model_version, hyperparameters=hp)
-    rows = sp.train.where(F.col(ms.TARGET).isNotNull())
+    fitted = modeling.train_logistic(spark, sp.train, store_dir, model_version,
+                                     hyperparameters=hp, with_profile=False)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        done = [pool.submit(modeling.write_training_profile, spark, sp.train, store_dir, model_version),
+                pool.submit(_near_dependency, spark, sp.train, hp, model_version, store_dir),
+                pool.submit(_success_table, sp.train, fitted.coefficients, model_version, store_dir)]
+        for future in done:
+            future.result()
+    return fitted.coefficient_table(spark)
+
+
+def _near_dependency(spark: SparkSession, train: DataFrame, hp: Mapping, version: str,
+                     store_dir: str) -> None:
+    rows = train.where(" AND ".join(f"{c} IS NOT NULL" for c in [ms.TARGET, *ms.FEATURES]))
     near = diagnostics.near_dependencies(
-        diagnostics.cross_products(rows.where(" AND ".join(f"{c} IS NOT NULL" for c in ms.FEATURES)),
-                                   ms.FEATURES),
-        [ms.INTERCEPT] + ms.FEATURES,
+        diagnostics.cross_products(rows, ms.FEATURES), [ms.INTERCEPT] + ms.FEATURES,
         float(hp.get("cond_ind_threshold", ms.COND_INDEX_THRESHOLD)),
         float(hp.get("variance_prop_threshold", ms.VARIANCE_PROP_THRESHOLD)))
-    near_table = spark.createDataFrame(
+    table = spark.createDataFrame(
         near, "component int, eigenvalue double, condition_index double, term string, "
               "variance_proportion double, flagged boolean")
-    store.write_versions(near_table.withColumn("model_version", F.lit(model_version)),
+    store.write_versions(table.withColumn("model_version", F.lit(version)),
                          os.path.join(store_dir, "near_dependency"))
-    success = diagnostics.threshold_table(
-        modeling.predictions(sp.train, fitted.coefficients), ms.TARGET, "Probability")
-    store.write_versions(success.withColumn("model_version", F.lit(model_version)),
+
+
+def _success_table(train: DataFrame, coefs: Mapping[str, float], version: str,
+                   store_dir: str) -> None:
+    success = diagnostics.threshold_table(modeling.predictions(train, coefs), ms.TARGET,
+                                          "Probability")
+    store.write_versions(success.withColumn("model_version", F.lit(version)),
                          os.path.join(store_dir, "success_table"))
-    return fitted.coefficient_table(spark)
 
 
 def evaluate(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model_version: str,

@@ -107,9 +107,10 @@ def training_profile_entries(train: DataFrame, features: Sequence[str] = ms.FEAT
 
 def train_logistic(spark: SparkSession, train: DataFrame, store_dir: str, version: str,
                    features: Sequence[str] = ms.FEATURES,
-                   hyperparameters: Mapping | None = None) -> logistic.LogisticFit:
+                   hyperparameters: Mapping | None = None,
+                   with_profile: bool = True) -> logistic.LogisticFit:
     """Fit, store the model and its ``_rpt`` report under ``version``, and
-    write the training profile next to them."""
+    (unless ``with_profile`` is false) write the training profile next to them."""
     hp = dict(hyperparameters or {})
     fitted = logistic.fit(train, features, ms.TARGET, positive=1,
                           max_iter=int(hp.get("max_iter", 25)))
@@ -117,12 +118,19 @@ def train_logistic(spark: SparkSession, train: DataFrame, store_dir: str, versio
     store.write_versions(table, os.path.join(store_dir, "models"))
     report = fitted.report_table(spark).withColumn("model_version", F.lit(version))
     store.write_versions(report, os.path.join(store_dir, "models_rpt"))
+    if with_profile:
+        write_training_profile(spark, train, store_dir, version, features)
+    return fitted
+
+
+def write_training_profile(spark: SparkSession, train: DataFrame, store_dir: str, version: str,
+                           features: Sequence[str] = ms.FEATURES) -> None:
+    """The training profile document of ``version`` (features and target)."""
     entries = training_profile_entries(train, features)
     num_rows = train.count()
     store.write_json_document(
         spark, profile.profile_document(entries, num_rows, {ms.TARGET: ms.TARGET_LABELS}),
         os.path.join(store_dir, "profiles", version, "training.json"))
-    return fitted
 
 
 def load_model(spark: SparkSession, store_dir: str, version: str) -> dict[str, float]:
