@@ -62,6 +62,17 @@ def classification(src: str, actual: str, pred: str) -> str:
             .replace("{actual}", actual).replace("{pred}", pred))
 
 
+def min_max_scaled() -> str:
+    """Features scaled by bounds over complete training rows (constant -> 0)."""
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in ms.FEATURES)
+    bounds = ", ".join(f"min({c})::DOUBLE AS lo_{c}, max({c})::DOUBLE AS hi_{c}" for c in ms.FEATURES)
+    scaled = ", ".join(
+        f"CASE WHEN hi_{c} = lo_{c} THEN 0.0 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}"
+        for c in ms.FEATURES)
+    return with_splits(f"SELECT cust_id, {scaled} FROM features, "
+                       f"(SELECT {bounds} FROM train WHERE {complete}) b WHERE {complete}")
+
+
 def statements() -> dict[str, str]:
     customers = text("transformed_customers")
     scored = text("logit_scores")
@@ -132,6 +143,7 @@ def statements() -> dict[str, str]:
                 "cc_acct_ind", "y_pred") + ") m WHERE m.n > 0"
         ).replace("WITH features AS", "WITH latest AS (" + text("latest_scorer_output") + "),\nfeatures AS", 1),
         "latest_deployed_model": text("latest_deployed_model"),
+        "min_max_scale_features": min_max_scaled(),
     }
     for name in ("customers_without_accounts", "orphan_transactions", "transaction_quarter_flags",
                  "account_balances_by_type", "validate_raw_customers", "validate_raw_accounts",
