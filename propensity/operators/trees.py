@@ -57,11 +57,12 @@ class BoostedTrees:
                    .withColumn("pred", (F.col("probability") > F.lit(0.5)).cast("int")))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(os.path.join(path, "ensemble"))
+        """Save into a new folder ``path`` (an existing one is never replaced)."""
+        self.model.write().save(os.path.join(path, "ensemble"))
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(c, float(lo), float(hi)) for c, (lo, hi) in self.bounds.items()],
                               "feature string, lo double, hi double") \
-             .write.mode("overwrite").parquet(os.path.join(path, "scaler"))
+             .write.parquet(os.path.join(path, "scaler"))
 
 
 def fit(train: DataFrame, features: Sequence[str], label: str, step_size: float = 0.2,

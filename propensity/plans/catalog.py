@@ -65,7 +65,7 @@ def _features_path(spark: SparkSession, data_dir: str) -> str:
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table of these raw extracts (see :func:`_features_path`)."""
-    return spark.read.parquet(_features_path(spark, data_dir))
+    return store.read_table(spark, _features_path(spark, data_dir))
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:

@@ -33,8 +33,9 @@ from propensity.sources import store
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A Parquet path (contains a path separator) or a catalog table."""
-    return spark.read.parquet(name) if "/" in name else spark.table(name)
+    """A stored table folder or Parquet path (contains a path separator), or
+    a catalog table."""
+    return store.read_table(spark, name) if "/" in name else spark.table(name)
 
 
 def _split(spark: SparkSession, data_conf: Mapping, seed: int = 42) -> modeling.Split:

@@ -1,9 +1,11 @@
 """Stored tables and sinks: replaceable tables, version-keyed model stores,
 quarantine tables and metrics documents.
 
-All writes are idempotent, so a job stopped half-way can simply be rerun:
-a table is replaced as a whole, and a model store replaces only the
-partitions of the versions being written.
+Storage is append-only: a table is replaced by publishing a newer snapshot
+folder, a model store appends each write with a stamp and readers keep each
+version's newest write, and documents are new time-stamped files.  Nothing is
+ever deleted, so a job stopped half-way leaves the previous content intact
+and can simply be rerun.
 """
 
 from __future__ import annotations
@@ -11,20 +13,66 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _fs(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+SNAPSHOT_PREFIX = "snapshot-"
+WRITE_COL = "_write"
+
+
+def stamp() -> str:
+    """A write stamp that sorts by time: nanoseconds, then a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the whole table at ``path`` (replacing it); read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Publish ``df`` as the current content of the table folder ``path``.
+
+    The rows go to a new snapshot folder inside ``path``; readers
+    (:func:`read_table`) take the newest complete snapshot.  Nothing is
+    deleted, so a stopped write never damages the previous content and a
+    rerun simply publishes a newer snapshot.
+    """
+    snapshot = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{stamp()}"
+    df.write.parquet(snapshot)
+    return df.sparkSession.read.parquet(snapshot)
+
+
+def current_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The newest complete snapshot folder of a table folder, if any."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(hpath)
+                    if st.isDirectory() and st.getPath().getName().startswith(SNAPSHOT_PREFIX)),
+                   reverse=True)
+    for name in names:
+        done, fs2 = _fs(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")
+        if fs2.exists(done):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table folder written by :func:`replace_table` (its newest snapshot),
+    or a plain Parquet table."""
+    snapshot = current_snapshot(spark, path)
+    return spark.read.parquet(snapshot or path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Cut a long lineage by writing ``df`` to ``path`` and reading it back.
+    """Cut a long lineage by writing ``df`` below ``path`` and reading it back.
 
     Used where one intermediate feeds several actions; the copy lives in the
     shared folder, so it survives the loss of any executor.
@@ -33,30 +81,34 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_versions(df: DataFrame, path: str, version_col: str = "model_version") -> None:
-    """Write rows into a store partitioned by ``version_col``, replacing only
-    the versions present in ``df`` (dynamic partition overwrite).
+    """Add rows to a store partitioned by ``version_col``.
 
-    Writing the same version twice leaves the store unchanged.
+    Each write appends its rows with a write stamp; readers keep, per
+    version, only the newest write, so writing a version replaces only that
+    version and writing the same rows again leaves the store's content
+    unchanged.  No file is ever removed.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+    (df.withColumn(WRITE_COL, F.lit(stamp()))
+       .write.mode("append")
        .partitionBy(version_col)
        .parquet(path))
 
 
 def read_versions(spark: SparkSession, path: str, version_col: str = "model_version",
                   version: str | None = None) -> DataFrame:
-    """Read a version-keyed store; with ``version``, only that partition is scanned."""
+    """The current rows of a version-keyed store; with ``version``, only that
+    partition is scanned."""
     df = spark.read.parquet(path)
     if version is not None:
         df = df.where(F.col(version_col) == F.lit(version))
-    return df
+    newest = F.max(WRITE_COL).over(Window.partitionBy(version_col))
+    return (df.withColumn("_newest", newest)
+              .where(F.col(WRITE_COL) == F.col("_newest"))
+              .drop(WRITE_COL, "_newest"))
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -78,12 +130,12 @@ def metrics_document(metrics: Mapping[str, float]) -> dict:
 
 def write_json_document(spark: SparkSession, document: Mapping, path: str) -> None:
     """Write a small JSON document (metrics, profiles) through the Hadoop
-    file system, so it lands in the same shared storage as the tables."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    file system, so it lands in the same shared storage as the tables.
+
+    ``path`` names a document folder; each write adds a new time-stamped
+    file and readers take the newest, so nothing is overwritten."""
+    hpath, fs = _fs(spark, f"{path.rstrip('/')}/{stamp()}.json")
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(json.dumps(document, indent=2, default=str).encode("utf-8")))
     finally:
@@ -91,13 +143,17 @@ def write_json_document(spark: SparkSession, document: Mapping, path: str) -> No
 
 
 def read_json_document(spark: SparkSession, path: str) -> dict:
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    """The newest version of a document written by :func:`write_json_document`."""
+    folder, fs = _fs(spark, path)
+    names = sorted((st.getPath().getName() for st in fs.listStatus(folder)
+                    if st.getPath().getName().endswith(".json")), reverse=True)
+    if not names:
+        raise FileNotFoundError(path)
+    hpath, fs = _fs(spark, f"{path.rstrip('/')}/{names[0]}")
     stream = fs.open(hpath)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
         line = reader.readLine()
         while line is not None:
@@ -112,12 +168,6 @@ def join_path(*parts: str) -> str:
     return os.path.join(*parts)
 
 
-def _fs(spark: SparkSession, path: str):
-    sc = spark.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-
-
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification
     times): equal signatures mean the same input data."""
@@ -136,15 +186,14 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
 
 def manifest_lookup(spark: SparkSession, manifest_dir: str, key: str) -> str | None:
     """The table path recorded for ``key``, if its write completed."""
-    entry = f"{manifest_dir}/{key}.json"
+    entry = f"{manifest_dir}/{key}"
     hpath, fs = _fs(spark, entry)
     if not fs.exists(hpath):
         return None
     table = read_json_document(spark, entry).get("path")
-    done, fs2 = _fs(spark, f"{table}/_SUCCESS")
-    return table if table and fs2.exists(done) else None
+    return table if table and current_snapshot(spark, table) else None
 
 
 def manifest_record(spark: SparkSession, manifest_dir: str, key: str, table: str) -> None:
     """Record ``table`` under ``key`` (after its write has completed)."""
-    write_json_document(spark, {"path": table}, f"{manifest_dir}/{key}.json")
+    write_json_document(spark, {"path": table}, f"{manifest_dir}/{key}")

@@ -6,14 +6,14 @@ Each job is one Structured Streaming query:
 * re-sent rows are removed with streaming ``dropDuplicates`` on the feed's
   key, and running aggregates live in the state store keyed by the group --
   no watermark, because late rows must count however late they arrive;
-* results go out in *update* mode to an idempotent sink: every micro-batch
-  writes the new values of the keys it changed into its own ``batch_id``
-  partition (a replayed batch overwrites that partition), and the current
-  table is the latest value of each key across partitions.
+* results go out in *update* mode to an append-only sink: every micro-batch
+  appends the new values of the keys it changed under its ``batch_id`` with
+  a write stamp (a replayed batch appends the same values again), and the
+  current table is each key's value from its newest batch and write.
 
 Restarting from the checkpoint therefore neither loses nor double-counts
 rows: the state store and the source offsets are recovered from the
-checkpoint, and a batch that ran again only rewrites its own output.
+checkpoint, and a batch that ran again only repeats its own output.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensity.operators import rollup, scorer
+from propensity.sources import store
+from propensity.sources.store import WRITE_COL
 
 BATCH_COL = "batch_id"
 
@@ -43,11 +45,13 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def changelog_writer(path: str):
-    """``foreachBatch`` sink writing each batch into its own partition."""
+    """``foreachBatch`` sink appending each batch's updates under its batch id,
+    with a write stamp: a replayed batch appends the same updates again and
+    readers keep the newest, so nothing is double counted or deleted."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-              .write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
+              .withColumn(WRITE_COL, F.lit(store.stamp()))
+              .write.mode("append")
               .partitionBy(BATCH_COL)
               .parquet(path))
     return write
@@ -71,7 +75,8 @@ def current(spark: SparkSession, output_path: str, keys: Sequence[str],
     """The latest value of every key across the changelog's batches
     (a partial-aggregated max by batch id, no sort)."""
     log = spark.read.parquet(output_path)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("v")
+    order = F.struct(F.col(BATCH_COL), F.col(WRITE_COL))
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), order).alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 

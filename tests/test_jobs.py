@@ -21,10 +21,10 @@ def test_train_evaluate_score_in_sequence(spark, sf001, tmp_path):
     assert len(coefs) == 24 and coefs[0]["term"] == "(Intercept)"
     jobs.train(spark, data_conf, model_conf, "v2", store_dir)
     jobs.train(spark, data_conf, model_conf, "v1", store_dir)  # a rerun replaces v1 only
-    stored = spark.read.parquet(f"{store_dir}/models")
+    stored = store.read_versions(spark, f"{store_dir}/models")
     assert stored.where("model_version = 'v1'").count() == 24
     assert stored.where("model_version = 'v2'").count() == 24
-    report = spark.read.parquet(f"{store_dir}/models_rpt").where("model_version = 'v1'").first()
+    report = store.read_versions(spark, f"{store_dir}/models_rpt", version="v1").first()
     assert report["df"] == 23 and report["n_rows"] > 0
 
     metrics = jobs.evaluate(spark, data_conf, model_conf, "v1", store_dir).first()
@@ -35,7 +35,7 @@ def test_train_evaluate_score_in_sequence(spark, sf001, tmp_path):
 
     first = jobs.score(spark, data_conf, model_conf, "v1", store_dir).count()
     again = jobs.score(spark, data_conf, model_conf, "v1", store_dir).count()
-    assert first == again == spark.read.parquet(data_conf["predictions"]).count()
+    assert first == again == store.read_table(spark, data_conf["predictions"]).count()
     profile_doc = store.read_json_document(spark, f"{store_dir}/profiles/v1/scoring.json")
     assert profile_doc["num_rows"] == first
     cnt = profile_doc["features"]["income_bins"]["statistics"]

@@ -71,4 +71,5 @@ def test_changelog_keeps_latest_value(spark, tmp_path):
     write(spark.createDataFrame([(1, 6)], "k long, v long"), 1)  # replayed batch
     got = sorted(tuple(r) for r in incremental.current(spark, out, ["k"], ["v"]).collect())
     assert got == [(1, 6), (2, 1)]
-    assert spark.read.parquet(out).where(F.col("k") == 1).count() == 2
+    # the replayed batch was appended again, not written over
+    assert spark.read.parquet(out).where(F.col("k") == 1).count() == 3
