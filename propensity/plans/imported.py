@@ -13,7 +13,6 @@ and several models are scored in the same pass.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Mapping, Sequence
 
@@ -92,10 +91,6 @@ def readable_specs(registry: DataFrame, model_type: str = "PMML") -> list:
 
 # ----------------------------------------------------------------- scoring
 
-def score_rows(rows: DataFrame, spec: Mapping, keep: Sequence[str]) -> DataFrame:
-    return pmml.score(rows, spec, keep)
-
-
 def score_document(rows: DataFrame, spec: Mapping) -> DataFrame:
     """``cust_id, cc_acct_ind, score_result`` (JSON with class and probability)."""
     return pmml.score_json(pmml.score(rows, spec, ["cust_id", ms.TARGET]), ["cust_id", ms.TARGET])
@@ -146,7 +141,3 @@ def evaluate_spec(spark: SparkSession, test: DataFrame, spec: Mapping,
                .createOrReplaceTempView("bank_predictions_tmp"))
         return spark.createDataFrame([tuple(row)], result.schema)
     return result
-
-
-def spec_json(spec: Mapping) -> str:
-    return json.dumps(spec)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import time
 import uuid
 from collections.abc import Mapping
@@ -164,10 +163,6 @@ def read_json_document(spark: SparkSession, path: str) -> dict:
     return json.loads("\n".join(lines))
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification
     times): equal signatures mean the same input data."""
