@@ -579,10 +579,10 @@ def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | N
     sp = _split(spark, data_dir)
     run = session.new_run_dir(spark, "evaluation")
     result = imported.evaluate_spec(spark, sp.test, spec, run)
-    scored = pmml.score(sp.test, spec, ["cust_id"]).select(
-        "cust_id", F.col("predicted_cc_acct_ind").alias("pred"))
-    rows = sp.test.join(scored.select("cust_id"), "cust_id", "left_semi")
-    entries = modeling.drift_profile(rows, scored, modeling.training_edges(sp.train))
+    # Profile the scored feature rows with the staged (stored) kept predictions.
+    kept = spark.table(imported.STAGED_PREDICTIONS).select("cust_id", F.col(ms.TARGET).alias("pred"))
+    rows = sp.test.where(pmml.inputs_not_null(spec))
+    entries = modeling.drift_profile(rows, kept, modeling.training_edges(sp.train))
     store.write_json_document(spark, profile.profile_document(entries, rows.count()),
                               os.path.join(run, "evaluation_profile.json"))
     return result

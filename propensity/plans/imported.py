@@ -25,6 +25,7 @@ from propensity.operators import metrics, pmml, scorer, trees
 from propensity.sources import store
 
 STAGED_VIEW = "staged_models_tmp"
+STAGED_PREDICTIONS = "bank_predictions_tmp"
 MAX_MODELS = 1000
 
 
@@ -137,7 +138,8 @@ def evaluate_spec(spark: SparkSession, test: DataFrame, spec: Mapping,
         row = result.first()
         store.write_json_document(spark, store.metrics_document(metrics.as_dict(row)),
                                   os.path.join(out_dir, "metrics.json"))
-        (scored.where(p.isNotNull()).select("cust_id", p.alias(ms.TARGET))
-               .createOrReplaceTempView("bank_predictions_tmp"))
+        kept = store.materialize(scored.where(p.isNotNull()).select("cust_id", p.alias(ms.TARGET)),
+                                 os.path.join(out_dir, "predictions"))
+        kept.createOrReplaceTempView(STAGED_PREDICTIONS)
         return spark.createDataFrame([tuple(row)], result.schema)
     return result
