@@ -509,12 +509,26 @@ def _imported_version(spark: SparkSession, data_dir: str, version: str | None,
     return version, model_id
 
 
+def _trained_trees(spark: SparkSession, data_dir: str, n_trees: int) -> tuple[str, trees.BoostedTrees]:
+    """The ensemble trained on this feature table's training split: the one
+    saved by an earlier training run over the same raw files and settings,
+    else a newly trained, saved and recorded one."""
+    key = f"{_feature_key(spark, data_dir)}-trees-{n_trees}"
+    manifest = os.path.join(session.warehouse_dir(spark), "boosted_trees_manifest")
+    found = store.manifest_lookup(spark, manifest, key, marker="scaler/_SUCCESS")
+    if found:
+        return found, trees.load(found, ms.FEATURES)
+    model_dir = session.new_run_dir(spark, "boosted_trees")
+    fitted = imported.train_boosted(_split(spark, data_dir).train, model_dir, n_trees=n_trees)
+    store.manifest_record(spark, manifest, key, model_dir)
+    return model_dir, fitted
+
+
 def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
-    """Fit the scaled boosted trees on the training split; score the test split."""
-    sp = _split(spark, data_dir)
-    fitted = imported.train_boosted(sp.train, session.new_run_dir(spark, "boosted_trees"),
-                                    n_trees=n_trees)
-    return imported.boosted_predictions(fitted, sp.test)
+    """Fit the scaled boosted trees on the training split (saving scaler and
+    trees for export) and score the test split."""
+    _, fitted = _trained_trees(spark, data_dir, n_trees)
+    return imported.boosted_predictions(fitted, _split(spark, data_dir).test)
 
 
 def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
@@ -529,24 +543,21 @@ def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20
 
 def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20,
                          version: str = "boosted-trees", model_id: str = "boosted-trees") -> DataFrame:
-    """Train, save and export the ensemble; returns the registry row holding
-    its PMML document (the node table is stored beside the saved model)."""
-    sp = _split(spark, data_dir)
-    model_dir = session.new_run_dir(spark, "boosted_trees")
-    imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
+    """Export the trained ensemble: its node table is stored beside the
+    saved model, and the registry row holding its PMML document is returned."""
+    model_dir, _ = _trained_trees(spark, data_dir, n_trees)
     store.replace_table(trees.node_table(spark, model_dir), os.path.join(model_dir, "nodes"))
     return imported.export_document(spark, model_dir, version, model_id)
 
 
 def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Trained against re-imported probabilities on the test split."""
-    sp = _split(spark, data_dir)
-    model_dir = session.new_run_dir(spark, "boosted_trees")
-    fitted = imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
+    model_dir, fitted = _trained_trees(spark, data_dir, n_trees)
+    test = _split(spark, data_dir).test
     spec = pmml.decode(trees.export_pmml(spark, model_dir, ms.FEATURES, ms.TARGET))
-    trained = imported.boosted_predictions(fitted, sp.test).select(
+    trained = imported.boosted_predictions(fitted, test).select(
         "cust_id", F.col("probability").alias("trained_probability"))
-    again = pmml.score(sp.test, spec, ["cust_id"]).select(
+    again = pmml.score(test, spec, ["cust_id"]).select(
         "cust_id", F.col("probability_1").alias("imported_probability"))
     return trained.join(again, "cust_id")
 

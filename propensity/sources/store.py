@@ -179,14 +179,22 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
-def manifest_lookup(spark: SparkSession, manifest_dir: str, key: str) -> str | None:
-    """The table path recorded for ``key``, if its write completed."""
+def manifest_lookup(spark: SparkSession, manifest_dir: str, key: str,
+                    marker: str | None = None) -> str | None:
+    """The path recorded for ``key``, if its write completed: a table folder
+    with a complete snapshot, or (with ``marker``) a folder containing that
+    completion file."""
     entry = f"{manifest_dir}/{key}"
     hpath, fs = _fs(spark, entry)
     if not fs.exists(hpath):
         return None
-    table = read_json_document(spark, entry).get("path")
-    return table if table and current_snapshot(spark, table) else None
+    path = read_json_document(spark, entry).get("path")
+    if not path:
+        return None
+    if marker is not None:
+        done, fs2 = _fs(spark, f"{path.rstrip('/')}/{marker}")
+        return path if fs2.exists(done) else None
+    return path if current_snapshot(spark, path) else None
 
 
 def manifest_record(spark: SparkSession, manifest_dir: str, key: str, table: str) -> None:
