@@ -32,3 +32,12 @@ def test_documents_keep_history_and_read_newest(spark, tmp_path):
     store.write_json_document(spark, {"Accuracy": "0.75"}, path)
     assert store.read_json_document(spark, path) == {"Accuracy": "0.75"}
     assert len(os.listdir(path)) >= 2
+
+
+def test_feature_table_is_built_once_per_input(spark, sf0001, odd):
+    from propensity.plans import catalog
+    first = catalog._features_path(spark, sf0001)
+    assert catalog._features_path(spark, sf0001) == first
+    assert catalog._features_path(spark, odd) != first
+    assert store.read_table(spark, first).count() == store.read_table(
+        spark, catalog._features_path(spark, sf0001)).count()
