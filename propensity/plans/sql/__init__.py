@@ -144,6 +144,15 @@ def statements() -> dict[str, str]:
         ).replace("WITH features AS", "WITH latest AS (" + text("latest_scorer_output") + "),\nfeatures AS", 1),
         "latest_deployed_model": text("latest_deployed_model"),
         "min_max_scale_features": min_max_scaled(),
+        "stream_account_activity": text("account_activity"),
+        "stream_quarter_counts": with_features(
+            "SELECT cust_id, q1_trans_cnt, q2_trans_cnt, q3_trans_cnt, q4_trans_cnt FROM features "
+            "WHERE q1_trans_cnt IS NOT NULL"),
+        "stream_scorer_output_confusion": _attach(
+            _ctes(("features", text("bank_features")), ("latest", text("latest_scorer_output"))),
+            "SELECT l.model_version, f.cc_acct_ind::INT AS actual, l.y_pred::INT AS predicted, "
+            "count(*)::BIGINT AS row_count FROM latest l JOIN features f ON f.cust_id = l.cust_id "
+            "WHERE f.cc_acct_ind IS NOT NULL GROUP BY ALL"),
     }
     for name in ("customers_without_accounts", "orphan_transactions", "transaction_quarter_flags",
                  "account_balances_by_type", "validate_raw_customers", "validate_raw_accounts",
