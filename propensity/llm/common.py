@@ -85,17 +85,22 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, all words at once."""
-    out = np.zeros(len(starts), dtype=np.uint64)
-    live, at = np.arange(len(starts)), starts.copy()
-    while len(live):
-        out[live] = (out[live] ^ (data[at] + np.uint64(1))) * _BASE
-        out[live] ^= out[live] >> np.uint64(29)
-        at = at + 1
-        more = at < ends[live]
-        live, at = live[more], at[more]
-    return mix64(out)
+_BYTE_VALUES = mix64(np.arange(1, 257, dtype=np.uint64))
+
+
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which :func:`range_sum` hashes any range of bytes."""
+    powers = np.full(len(data) + 1, _BASE | np.uint64(1))
+    powers[0] = 1
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * np.cumprod(powers, dtype=np.uint64)[:-1], out=sums[1:])
+    powers[1:] = pow(int(_BASE) | 1, -1, 1 << 64)
+    return sums, np.cumprod(powers, dtype=np.uint64)
+
+
+def range_sum(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range's bytes that depends on them alone."""
+    return mix64((sums[0][ends] - sums[0][starts]) * sums[1][starts] + np.uint64(1))
 
 
 def with_rank(df: DataFrame, group: str, order: Column, name: str, rows_per_part: int = 200_000) -> DataFrame:

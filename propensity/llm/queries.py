@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import exact_dedup, language, mixing, packing, sharding, simhash
+from propensity.llm import exact_dedup, language, mixing, packing, repeats, scoring, sharding, simhash, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,21 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = mixing.fit_domains(docs, labelled_domains(_table(spark, folder, "labels")), list(DOMAIN_SHARES))
     return mixing.mix(docs, model, DOMAIN_SHARES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents less the passages of 200 bytes that occur more than once."""
+    return (repeats.remove_repeats(_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    apart = language.held_out(F.col("doc_id"), 7, 2)
+    scores = scoring.score_texts(_table(spark, folder, "documents"), ~apart)
+    return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
