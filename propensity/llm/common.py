@@ -103,6 +103,17 @@ def range_sum(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.
     return mix64((sums[0][ends] - sums[0][starts]) * sums[1][starts] + np.uint64(1))
 
 
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 100_000) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, for ascending words."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    for low in range(0, len(starts), at_once):
+        some = slice(low, low + at_once)
+        base = starts[low]
+        sums = prefix_sums(data[base:ends[some][-1]])
+        out[some] = range_sum(sums, starts[some] - base, ends[some] - base)
+    return out
+
+
 def with_rank(df: DataFrame, group: str, order: Column, name: str, rows_per_part: int = 200_000) -> DataFrame:
     """Number the rows of each ``group`` from 0 without a gap, in an order
     drawn by ``order`` (a uniform 64-bit hash), without one task per group.

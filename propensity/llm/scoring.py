@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.llm.common import flat_texts, mix64, prefix_sums, range_sum, stored, words_of
+from propensity.llm.common import mix64, prefix_sums, range_sum, stored, text_blocks, word_keys, words_of
 
 #: The end of a text, coded as a word that no text can hold.
 END = b"\n"
@@ -33,6 +33,8 @@ SHARED_BITS = (16, 20, 21, 20)
 #: Contexts of so many first bytes and more stay in the task that has all words with those bytes.
 HEAD_BYTES = 3
 MAX_CLASSES = 8
+#: Text bytes whose different words are exchanged together.
+PART_BYTES = 12 << 20
 WORDS_PER_TASK = 30_000
 BLOCK_WORDS = 4_000
 GATES, CORRECTIONS = 16, 33
@@ -42,16 +44,16 @@ FIRST_WEIGHTS = np.array([0.05, 0.1, 0.2, 0.25, 0.5])
 
 
 def _parts(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's texts as numbers of its different words, and those words
+    """Each part's texts as numbers of its different words, and those words
     with their counts in the texts to learn from."""
     names = ["part", "doc_id", "learn", "kind", "n_bytes", "ids", "times", "number", "word", "counts"]
     part = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        data, offsets = flat_texts(batch.column(1))
+    for batch, data, offsets in ((batch.slice(first, last - first), data, offsets) for batch in batches
+                                 for first, last, data, offsets in text_blocks(batch.column(1), PART_BYTES)):
         n = batch.num_rows
         learn, kind = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy(zero_copy_only=False)
         data, starts, ends, owner = words_of(data, offsets)
-        different, first, number = np.unique(range_sum(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        different, first, number = np.unique(word_keys(data, starts, ends), return_index=True, return_inverse=True)
         size = ends[first] - starts[first]
         borders = np.concatenate([[0], np.cumsum(size)])
         letters = data[np.repeat(starts[first] - borders[:-1], size) + np.arange(borders[-1])]
