@@ -24,9 +24,9 @@ from propensity.llm.common import mix64, stored, text_blocks
 
 #: Bits of a sort value that hold a position; a block has fewer bytes.
 POSITION_BITS = 30
-#: Different phrases with one cut above which their passages are compared
-#: across all tasks instead of in one.
-CROWDED_CUT = 1_000
+#: Different phrases with one cut that a task can sort (about 6 MB of text);
+#: the passages of larger groups are compared across all tasks.
+CROWDED_CUT = 20_000
 PHRASES_PER_TASK = 4_000
 
 

@@ -34,10 +34,12 @@ SHARED_BITS = (16, 20, 21, 20)
 HEAD_BYTES = 3
 MAX_CLASSES = 8
 #: Text bytes whose different words are exchanged together.
-PART_BYTES = 12 << 20
+PART_BYTES = 32 << 20
 WORDS_PER_TASK = 30_000
 BLOCK_WORDS = 4_000
-GATES, CORRECTIONS = 16, 33
+GATES, CORRECTIONS = 24, 33
+#: Steps to one unit of a word's log-probability when it is sent; the lowest is exp(-256).
+PRECISION = 256
 #: Added to both counts of a bit: the three byte contexts, the word so far, and the same in one class.
 PRIORS = np.array([0.4, 0.3, 0.2, 0.05, 0.05], dtype=np.float32)
 FIRST_WEIGHTS = np.array([0.05, 0.1, 0.2, 0.25, 0.5])
@@ -46,7 +48,7 @@ FIRST_WEIGHTS = np.array([0.05, 0.1, 0.2, 0.25, 0.5])
 def _parts(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
     """Each part's texts as numbers of its different words, and those words
     with their counts in the texts to learn from."""
-    names = ["part", "doc_id", "learn", "kind", "n_bytes", "ids", "times", "number", "word", "counts"]
+    names = ["part", "doc_id", "learn", "kind", "n_bytes", "low", "high", "times", "number", "word", "counts"]
     part = TaskContext.get().partitionId() << 32
     for batch, data, offsets in ((batch.slice(first, last - first), data, offsets) for batch in batches
                                  for first, last, data, offsets in text_blocks(batch.column(1), PART_BYTES)):
@@ -67,7 +69,7 @@ def _parts(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.Recor
         line = cells // (len(different) + 1)
         number = (cells % (len(different) + 1)).astype(np.int32)
         cut = np.searchsorted(line, np.arange(n + 1))
-        # sorted numbers are stored as gaps, which compress well
+        # sorted numbers are stored as gaps, in two halves, of which one is nearly always 0
         gaps = np.diff(number, prepend=np.int32(0))
         some = cut[:-1] < cut[1:]
         gaps[cut[:-1][some]] = number[cut[:-1][some]]
@@ -78,10 +80,10 @@ def _parts(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.Recor
         counts = pa.ListArray.from_arrays(pa.array(np.arange(w + 1, dtype=np.int32) * classes), pa.array(counts))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(n, part)), batch.column(0), batch.column(2), batch.column(3), pa.array(np.diff(offsets)),
-             binary(gaps, 4), binary(times.astype(np.int32), 4), none(n, pa.int32()), none(n, pa.binary()), none(n, counts.type)], names)
+             binary(gaps.astype("<u2"), 2), binary((gaps >> 16).astype("<u2"), 2), binary(times.astype("<i4"), 4), none(n, pa.int32()), none(n, pa.binary()), none(n, counts.type)], names)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(w, part)), none(w, batch.column(0).type), none(w, pa.bool_()), none(w, pa.int32()), none(w, pa.int64()),
-             none(w, pa.binary()), none(w, pa.binary()), pa.array(np.arange(w, dtype=np.int32)), words, counts], names)
+             none(w, pa.binary()), none(w, pa.binary()), none(w, pa.binary()), pa.array(np.arange(w, dtype=np.int32)), words, counts], names)
         part += 1
 
 
@@ -229,12 +231,13 @@ def train(mixer: BitMixer) -> tuple[np.ndarray, np.ndarray]:
                 miss = 1 - _chance(total)
                 hits += np.bincount(_cell(total, gate), weights=times, minlength=len(hits))
                 order = np.argsort(gate.astype(np.int8), kind="stable")
-                x, pull, bend = x[:, order], (times * miss)[order], (times * miss * (1 - miss))[order]
+                x, pull = x[:, order], (times * miss)[order]
                 cut = np.searchsorted(gate[order], np.arange(GATES + 1))
                 for g in np.flatnonzero(np.diff(cut)):
                     part = slice(cut[g], cut[g + 1])
-                    curvature[g] += (x[:, part] * bend[part]) @ x[:, part].T
-                    weights[g] += np.linalg.solve(curvature[g], x[:, part] @ pull[part])
+                    # no less than the loss's own curvature, so that one frequent word can't overshoot
+                    curvature[g] += (x[:, part] * pull[part]) @ x[:, part].T
+                    weights[g] += np.clip(np.linalg.solve(curvature[g], x[:, part] @ pull[part]), -0.1, 0.1)
     return np.concatenate([weights, np.trace(curvature, axis1=1, axis2=2)[:, None]], axis=1), hits
 
 
@@ -283,7 +286,7 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
     number = F.when(place > 0, place - 1).otherwise(classes - 1)
     parts = stored(texts.withColumn("kind", number.cast("int")).mapInArrow(
         lambda batches: _parts(batches, classes),
-        f"part long, doc_id {id_type}, learn boolean, kind int, n_bytes long, ids binary, times binary, number int, word binary, counts array<long>"), "parts")
+        f"part long, doc_id {id_type}, learn boolean, kind int, n_bytes long, low binary, high binary, times binary, number int, word binary, counts array<long>"), "parts")
 
     sums = [F.sum(F.col("counts")[z]).alias(f"c{z}") for z in range(classes)]
     words = stored(parts.where("word is not null").groupBy("word").agg(*sums)
@@ -295,41 +298,72 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())  # bounded by the tables' sizes
     shared = docs.sparkSession.sparkContext.broadcast(shared_tables(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(), classes))
     tasks = max(1, -(-(all_words or 0) // WORDS_PER_TASK))
-    dealt = words.withColumn("task", F.pmod(F.xxhash64(F.substring("word", 1, HEAD_BYTES)), F.lit(tasks)))
-
-    def learn_weights(rows: pd.DataFrame) -> pd.DataFrame:
-        weights, hits = train(BitMixer(rows["word"], np.stack(rows["counts"]), shared.value))
-        # each gate's weights count by the evidence behind them
-        weights[:, :-1] *= weights[:, -1:]
-        every = np.concatenate([weights.ravel(), hits])
-        return pd.DataFrame({"cell": np.arange(len(every)), "x": every})
-
-    learned = dealt.where(seen > 0).groupBy("task").applyInPandas(learn_weights, "cell int, x double").groupBy("cell").agg(F.sum("x").alias("x")).toPandas()
+    # one row holds all words of a task, so that both passes over them need no shuffle
+    dealt = stored(words.groupBy(F.pmod(F.xxhash64(F.substring("word", 1, HEAD_BYTES)), F.lit(tasks)).alias("task"))
+                   .agg(F.collect_list(F.struct("word", "counts")).alias("words")).select("words"), "word-groups")
+
+    def mixers(batches: Iterator[pa.RecordBatch], seen: bool) -> Iterator[tuple[pd.Series, np.ndarray, BitMixer]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                group = batch.column(0).slice(i, 1).flatten()
+                counts = group.field("counts").flatten().to_numpy().reshape(-1, classes)
+                names = pd.Series(group.field("word").to_pylist(), dtype=object)
+                known = counts.any(axis=1) | (not seen)
+                if known.any():
+                    names, counts = names[known].reset_index(drop=True), counts[known]
+                    yield names, counts, BitMixer(names, counts, shared.value)
+
+    def learn_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, mixer in mixers(batches, True):
+            weights, hits = train(mixer)
+            # each gate's weights count by the evidence behind them
+            weights[:, :-1] *= weights[:, -1:]
+            every = np.concatenate([weights.ravel(), hits])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(every), dtype=np.int32)), pa.array(every)], ["cell", "x"])
+
+    learned = dealt.mapInArrow(learn_weights, "cell int, x double").groupBy("cell").agg(F.sum("x").alias("x")).toPandas()
     width = len(FIRST_WEIGHTS) + 1
     every = np.zeros(GATES * width + GATES * CORRECTIONS)
     every[learned["cell"]] = learned["x"]
     weights, hits = every[:GATES * width].reshape(GATES, width), every[GATES * width:]
     weights = weights[:, :-1] / np.maximum(weights[:, -1:], 1e-9)
 
-    def score_words(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.stack(rows["counts"])
-        chances = log_probabilities(BitMixer(rows["word"], counts, shared.value), weights, hits)
-        return pd.DataFrame({"word": rows["word"], "c": counts.sum(axis=1), "chances": list(chances.astype(np.float32))})
+    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, counts, mixer in mixers(batches, False):
+            chances = log_probabilities(mixer, weights, hits).astype(np.float32)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1, dtype=np.int32) * classes), pa.array(chances.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(counts.sum(axis=1)), lists], ["_word", "c", "chances"])
+
+    scored = dealt.mapInArrow(score_words, "_word binary, c long, chances array<float>")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All answers to one part as one row."""
+        for batch in batches:
+            part, number, c = (batch.column(i).to_numpy() for i in range(3))
+            chances = batch.column(3).flatten().to_numpy().reshape(-1, classes)
+            order = np.lexsort((number, part))
+            names, first = np.unique(part[order], return_index=True)
+            pieces = [np.split(x[order], first[1:]) for x in (number, c, np.minimum(np.rint(chances * -PRECISION), 65_535).astype("<u2"))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), *(pa.array([np.ascontiguousarray(x).tobytes() for x in piece], pa.binary()) for piece in pieces)],
+                ["_part", "number", "c", "chances"])
 
-    scored = dealt.groupBy("task").applyInPandas(score_words, "word binary, c long, chances array<float>").withColumnRenamed("word", "_word")
     answers = (parts.where("word is not null").select("part", "number", "word")
-               .join(scored, F.col("word") == F.col("_word")).select(F.col("part").alias("_part"), "number", "c", "chances"))
+               .join(scored, F.col("word") == F.col("_word")).select("part", "number", "c", "chances")
+               .mapInArrow(pack, "_part long, number binary, c binary, chances binary"))
     kinds = {r["kind"]: r["count"] for r in parts.where("learn").groupBy("kind").count().collect()}
     prior = np.log([(kinds.get(z, 0) + 0.5) / (sum(kinds.values()) + 0.5 * classes) for z in range(classes)])
 
     def add_up(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """Each text's sums over its words."""
-        answers = answers.sort_values("number")
-        c, chances = answers["c"].to_numpy(), np.stack(answers["chances"]).astype(np.float64)
+        number, c, chances = (np.frombuffer(b"".join(answers[name]), kind) for name, kind in (("number", "<i4"), ("c", "<i8"), ("chances", "<u2")))
+        order = np.argsort(number)
+        c, chances = c[order], chances.reshape(-1, classes)[order] / -PRECISION
         base = np.log10((c + 1) / (train_tokens + vocabulary + 1))
         out = []
-        for gaps, times in zip(rows["ids"], rows["times"]):
-            at, n = np.cumsum(np.frombuffer(gaps, np.int32)), np.frombuffer(times, np.int32)
+        for low, high, times in zip(rows["low"], rows["high"], rows["times"]):
+            at = np.cumsum(np.frombuffer(low, "<u2") + (np.frombuffer(high, "<u2").astype(np.int64) << 16))
+            n = np.frombuffer(times, "<i4")
             each = prior + n @ chances[at] + chances[-1]
             best = each.max()
             out.append((n.sum() + 1, n[c[at] > 0].sum() + (c[-1] > 0), n @ base[at] + base[-1],
@@ -338,5 +372,5 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
         return pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": tokens, "n_known": known, "train_tokens": train_tokens, "base_score": base,
                              "score": score, "bits_per_byte": -np.array(score) * np.log2(10) / (rows["n_bytes"].to_numpy() + 1)})
 
-    return (parts.where("word is null").select("part", "doc_id", "n_bytes", "ids", "times").groupBy("part").cogroup(answers.groupBy("_part"))
+    return (parts.where("word is null").select("part", "doc_id", "n_bytes", "low", "high", "times").groupBy("part").cogroup(answers.groupBy("_part"))
             .applyInPandas(add_up, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"))
