@@ -39,5 +39,5 @@ def class_from_text(value: Column) -> Column:
     Numbers and strings holding numbers are accepted (``1``, ``"0"``,
     ``1.0``); anything else (``0.7``, ``2``, ``true``, text) is null.
     """
-    number = value.try_cast("double")
+    number = F.when(value.rlike(r"^\s*[+-]?\d+(\.\d*)?([eE][+-]?\d+)?\s*$"), value.try_cast("double"))
     return F.when(number.isin(0.0, 1.0), number.cast("int"))

@@ -47,15 +47,10 @@ def coefficients_of(models: DataFrame, version: str) -> dict[str, float]:
     return {r["term"]: float(r["coefficient"]) for r in rows}
 
 
-def versions_of(models: DataFrame, limit: int = 1000) -> dict[str, dict[str, float]]:
+def versions_of(models: DataFrame) -> dict[str, dict[str, float]]:
     """All versions' coefficients, for scoring every version side by side."""
-    rows = models.select("model_version", "term", "coefficient").limit(limit * MAX_TERMS + 1).collect()
-    out: dict[str, dict[str, float]] = {}
-    for r in rows:
-        out.setdefault(r["model_version"], {})[r["term"]] = float(r["coefficient"])
-    if len(out) > limit:
-        raise ValueError(f"more than {limit} model versions")
-    return out
+    terms = F.map_from_entries(F.collect_set(F.struct("term", "coefficient"))).alias("terms")
+    return {r["model_version"]: r["terms"] for r in models.groupBy("model_version").agg(terms).collect()}
 
 
 def linear_predictor(coefs: Mapping[str, float]) -> Column:

@@ -155,7 +155,7 @@ def decode_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             try:
                 spec = json.dumps(decode(bytes(doc) if doc is not None else b""))
                 out.append((version, model_id, True, None, spec))
-            except ModelFormatError as exc:
+            except (ModelFormatError, ValueError, TypeError) as exc:  # also numbers that do not parse
                 out.append((version, model_id, False, str(exc), None))
         yield pd.DataFrame(out, columns=["model_version", "model_id", "readable", "error", "spec"])
 

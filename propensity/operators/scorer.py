@@ -28,8 +28,12 @@ REASONS = ["null", "malformed", "missing_key", "not_0_or_1", "kept"]
 
 
 def parsed(score_result: Column) -> Column:
-    """Top-level members as ``map<string,string>``; null unless a JSON object."""
-    return F.from_json(score_result, "map<string,string>", {"mode": "PERMISSIVE"})
+    """Top-level members as ``map<string,string>``; null unless the whole text
+    is one JSON object (read as the only element of an array, so that nothing
+    may follow it)."""
+    found = F.from_json(F.concat(F.lit("["), score_result, F.lit("]")), "array<map<string,string>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def predicted_class(score_result: Column, key: str = CLASS_KEY) -> Column:

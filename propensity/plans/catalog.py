@@ -15,6 +15,7 @@ the imported model to the latest deployed one.
 from __future__ import annotations
 
 import json
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,38 +35,14 @@ from propensity.streaming import incremental
 # ------------------------------------------------------------------ helpers
 
 
-RAW_TABLES = ["bank_customer", "bank_accounts", "bank_transactions"]
-
-
-def _feature_key(spark: SparkSession, data_dir: str) -> str:
-    return store.input_signature(spark, [raw.table_path(data_dir, t) for t in RAW_TABLES])
-
-
-def _manifest_dir(spark: SparkSession) -> str:
-    return os.path.join(session.warehouse_dir(spark), "bank_features_manifest")
-
-
-def _features_path(spark: SparkSession, data_dir: str) -> str:
-    """Location of the stored feature table of these raw extracts.
-
-    Downstream jobs read the feature table the way the stored table is meant
-    to be used: when one was already built from the same raw files (same
-    names, sizes and modification times), it is reused; otherwise it is
-    built, stored in a fresh folder and recorded for later jobs.
-    """
-    key = _feature_key(spark, data_dir)
-    found = store.manifest_lookup(spark, _manifest_dir(spark), key)
-    if found:
-        return found
-    path = session.new_run_dir(spark, "bank_features")
-    feat.build_and_store(spark, data_dir, path)
-    store.manifest_record(spark, _manifest_dir(spark), key, path)
-    return path
+def _stored(spark: SparkSession, name: str) -> str:
+    """Where the stored table, model store or document ``name`` lives."""
+    return os.path.join(session.warehouse_dir(spark), name)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of these raw extracts (see :func:`_features_path`)."""
-    return store.read_table(spark, _features_path(spark, data_dir))
+    """The feature table, built from the raw extracts and stored anew."""
+    return feat.build_and_store(spark, data_dir, _stored(spark, "bank_features"))
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:
@@ -184,12 +161,8 @@ def quarter_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_bank_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the 29-column feature table, replacing the stored one;
-    later jobs over the same raw files read it instead of rebuilding it."""
-    path = session.new_run_dir(spark, "bank_features")
-    table = feat.build_and_store(spark, data_dir, path)
-    store.manifest_record(spark, _manifest_dir(spark), _feature_key(spark, data_dir), path)
-    return table
+    """Build the 29-column feature table and replace the stored one."""
+    return _features(spark, data_dir)
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +195,7 @@ def split_bank_features(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     """Store the repeatable 80/20 split, publish the two views and report
     their row counts."""
     result, counts = modeling.publish_split(_features(spark, data_dir),
-                                            session.new_run_dir(spark, "bank_features_split"), seed)
+                                            _stored(spark, "bank_features_split"), seed)
     counts.collect()
     return result.splits
 
@@ -241,7 +214,7 @@ def split_views(spark: SparkSession, data_dir: str, split_id: int = 1) -> DataFr
 def split_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the training and test views."""
     _, counts = modeling.publish_split(_features(spark, data_dir),
-                                       session.new_run_dir(spark, "bank_features_split"))
+                                       _stored(spark, "bank_features_split"))
     return counts
 
 
@@ -252,17 +225,19 @@ def train_logistic_propensity(spark: SparkSession, data_dir: str, version: str =
                               variance_prop_threshold: float = ms.VARIANCE_PROP_THRESHOLD) -> DataFrame:
     """Fit on the training split of the stored feature table and store the
     model, its report, diagnostics and training profile under ``version``."""
-    data_conf = {"features": _features_path(spark, data_dir)}
+    _features(spark, data_dir)
+    data_conf = {"features": _stored(spark, "bank_features")}
     model_conf = {"hyperParameters": {"cond_ind_threshold": cond_ind_threshold,
                                       "variance_prop_threshold": variance_prop_threshold}}
     return jobs.train(spark, data_conf, model_conf, version,
-                      session.new_run_dir(spark, "model_store"))
+                      _stored(spark, "model_store"))
 
 
 def logistic_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goodness of fit of the training-split logistic regression."""
     sp = _split(spark, data_dir)
-    return logistic.fit(sp.train, ms.FEATURES, ms.TARGET).report_table(spark)
+    report = logistic.fit(sp.train, ms.FEATURES, ms.TARGET).report_table(spark)
+    return store.replace_table(report, _stored(spark, "logistic_rpt"))
 
 
 def near_dependency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,10 +283,9 @@ def score_bank_customers(spark: SparkSession, data_dir: str, version: str | None
     """Score every feature row and replace the predictions table."""
     _, coefs = _coefs(spark, data_dir, version)
     sp = _split(spark, data_dir)
-    run = session.new_run_dir(spark, "scoring")
-    return modeling.score_customers(spark, sp.features, coefs, os.path.join(run, "predictions"),
+    return modeling.score_customers(spark, sp.features, coefs, _stored(spark, "bank_predictions"),
                                     modeling.training_edges(sp.train),
-                                    os.path.join(run, "scoring_profile.json"))
+                                    _stored(spark, "scoring_profile.json"))
 
 
 def features_with_predictions(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
@@ -374,28 +348,30 @@ def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = modeling.training_profile_entries(sp.train)
     store.write_json_document(
         spark, profile.profile_document(entries, sp.train.count(), {ms.TARGET: ms.TARGET_LABELS}),
-        os.path.join(session.new_run_dir(spark, "profile"), "training.json"))
+        _stored(spark, "training_profile.json"))
     return profile.profile_table(spark, entries)
 
 
-def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, rows_of) -> DataFrame:
+def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, rows_of, name: str) -> DataFrame:
     _, coefs = _coefs(spark, data_dir, version)
     sp = _split(spark, data_dir)
     training = modeling.training_edges(sp.train)
     rows = modeling.model_rows(rows_of(sp), coefs)
     pred = modeling.scores(rows, coefs).select("cust_id", F.col(ms.TARGET).alias("pred"))
     entries = modeling.drift_profile(rows, pred, training)
+    store.write_json_document(spark, profile.profile_document(entries, rows.count(), {ms.TARGET: ms.TARGET_LABELS}),
+                              _stored(spark, f"{name}.json"))
     return profile.profile_table(spark, entries, drift=True)
 
 
 def evaluation_profile(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """Profile of scored test rows and predictions on the training bins."""
-    return _scored_profile(spark, data_dir, version, lambda sp: sp.test)
+    return _scored_profile(spark, data_dir, version, lambda sp: sp.test, "evaluation_profile")
 
 
 def scoring_profile(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
     """Profile of a scoring batch (all feature rows) on the training bins."""
-    return _scored_profile(spark, data_dir, version, lambda sp: sp.features)
+    return _scored_profile(spark, data_dir, version, lambda sp: sp.features, "scoring_profile")
 
 
 def univariate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,7 +428,8 @@ def validate_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions of accounts that do not exist (written to quarantine)."""
-    out = quality.orphan_transactions(raw.transactions(spark, data_dir), raw.accounts(spark, data_dir))
+    out = quality.orphan_transactions(raw.transactions(spark, data_dir),
+                                      raw.read_table(spark, data_dir, "bank_accounts"))
     return store.replace_table(out, os.path.join(session.new_run_dir(spark, "quarantine"),
                                                  "orphan_transactions"))
 
@@ -509,26 +486,18 @@ def _imported_version(spark: SparkSession, data_dir: str, version: str | None,
     return version, model_id
 
 
-def _trained_trees(spark: SparkSession, data_dir: str, n_trees: int) -> tuple[str, trees.BoostedTrees]:
-    """The ensemble trained on this feature table's training split: the one
-    saved by an earlier training run over the same raw files and settings,
-    else a newly trained, saved and recorded one."""
-    key = f"{_feature_key(spark, data_dir)}-trees-{n_trees}"
-    manifest = os.path.join(session.warehouse_dir(spark), "boosted_trees_manifest")
-    found = store.manifest_lookup(spark, manifest, key, marker="scaler/_SUCCESS")
-    if found:
-        return found, trees.load(found, ms.FEATURES)
+def _trained_trees(spark: SparkSession, sp: modeling.Split, n_trees: int) -> tuple[str, trees.BoostedTrees]:
+    """An ensemble trained on the training split, and the folder it is saved in."""
     model_dir = session.new_run_dir(spark, "boosted_trees")
-    fitted = imported.train_boosted(_split(spark, data_dir).train, model_dir, n_trees=n_trees)
-    store.manifest_record(spark, manifest, key, model_dir)
-    return model_dir, fitted
+    return model_dir, imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Fit the scaled boosted trees on the training split (saving scaler and
     trees for export) and score the test split."""
-    _, fitted = _trained_trees(spark, data_dir, n_trees)
-    return imported.boosted_predictions(fitted, _split(spark, data_dir).test)
+    sp = _split(spark, data_dir)
+    _, fitted = _trained_trees(spark, sp, n_trees)
+    return imported.boosted_predictions(fitted, sp.test)
 
 
 def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
@@ -545,15 +514,16 @@ def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20,
                          version: str = "boosted-trees", model_id: str = "boosted-trees") -> DataFrame:
     """Export the trained ensemble: its node table is stored beside the
     saved model, and the registry row holding its PMML document is returned."""
-    model_dir, _ = _trained_trees(spark, data_dir, n_trees)
+    model_dir, _ = _trained_trees(spark, _split(spark, data_dir), n_trees)
     store.replace_table(trees.node_table(spark, model_dir), os.path.join(model_dir, "nodes"))
     return imported.export_document(spark, model_dir, version, model_id)
 
 
 def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
     """Trained against re-imported probabilities on the test split."""
-    model_dir, fitted = _trained_trees(spark, data_dir, n_trees)
-    test = _split(spark, data_dir).test
+    sp = _split(spark, data_dir)
+    model_dir, fitted = _trained_trees(spark, sp, n_trees)
+    test = sp.test
     spec = pmml.decode(trees.export_pmml(spark, model_dir, ms.FEATURES, ms.TARGET))
     trained = imported.boosted_predictions(fitted, test).select(
         "cust_id", F.col("probability").alias("trained_probability"))
@@ -662,6 +632,11 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
+def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The feed's own folder, so that a stopped stream resumes from its checkpoint."""
+    return _stored(spark, f"{name}-{hashlib.md5(data_dir.encode()).hexdigest()[:12]}")
+
+
 def _stream_output(spark: SparkSession, out: str, keys: list[str], values: list[str],
                    schema: str) -> DataFrame:
     if not store.store_exists(spark, out):
@@ -671,8 +646,8 @@ def _stream_output(spark: SparkSession, out: str, keys: list[str], values: list[
 
 def stream_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running activity totals per account from the transaction feed."""
-    out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_account_activity"))
-    feed = incremental.read_feed(spark, data_dir, raw.BANK_TRANSACTIONS, "bank_transactions.parquet")
+    out, ckpt = incremental.paths(_stream_dir(spark, "stream_account_activity", data_dir))
+    feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'bank_transactions')}*", raw.BANK_TRANSACTIONS)
     incremental.run(incremental.account_activity(feed), out, ckpt)
     return _stream_output(spark, out, ["acct_nbr"], incremental.ACCOUNT_ACTIVITY_VALUES,
                           "acct_nbr bigint, transactions bigint, amount_sum double, "
@@ -689,8 +664,8 @@ def owned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer quarter counts maintained from the transaction feed."""
-    out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_quarter_counts"))
-    feed = incremental.read_feed(spark, data_dir, raw.BANK_TRANSACTIONS, "bank_transactions.parquet")
+    out, ckpt = incremental.paths(_stream_dir(spark, "stream_quarter_counts", data_dir))
+    feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'bank_transactions')}*", raw.BANK_TRANSACTIONS)
     incremental.run(incremental.quarter_counts_per_account(feed), out, ckpt)
     per_account = _stream_output(spark, out, ["acct_nbr"], incremental.QUARTER_VALUES,
                                  "acct_nbr bigint, q1_trans_cnt bigint, q2_trans_cnt bigint, "
@@ -700,8 +675,8 @@ def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scorer_output_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-version confusion counts of the latest external predictions."""
-    out, ckpt = incremental.paths(session.new_run_dir(spark, "stream_scorer_output"))
-    feed = incremental.read_feed(spark, data_dir, raw.SCORER_OUTPUT, "scorer_output.parquet")
+    out, ckpt = incremental.paths(_stream_dir(spark, "stream_scorer_output", data_dir))
+    feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'scorer_output')}*", raw.SCORER_OUTPUT)
     incremental.run(incremental.latest_predictions(feed), out, ckpt)
     latest = _stream_output(spark, out, ["model_version", "cust_id"], incremental.LATEST_VALUES,
                             "model_version string, cust_id bigint, scored_at timestamp, y_pred int")

@@ -211,7 +211,7 @@ def joined_rows(customers: DataFrame, accounts: DataFrame, transactions: DataFra
                      .join(owners, "cust_id", "left_semi"))
     postings = transactions.select("tran_id", "acct_nbr")
     with_postings = postings.join(owned, "acct_nbr").select("cust_id", "acct_nbr", "tran_id")
-    idle = (owned.join(postings.select("acct_nbr"), "acct_nbr", "left_anti")
+    idle = (owned.join(postings.select("acct_nbr").distinct(), "acct_nbr", "left_anti")
                  .select("cust_id", "acct_nbr", F.lit(None).cast("long").alias("tran_id")))
     no_account = (owners.join(owned.select("cust_id"), "cust_id", "left_anti")
                         .select("cust_id", F.lit(None).cast("long").alias("acct_nbr"),

@@ -10,7 +10,6 @@ and can simply be rerun.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import time
 import uuid
@@ -18,6 +17,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,7 +97,10 @@ def read_versions(spark: SparkSession, path: str, version_col: str = "model_vers
                   version: str | None = None) -> DataFrame:
     """The current rows of a version-keyed store; with ``version``, only that
     partition is scanned."""
-    df = spark.read.parquet(path)
+    # versions are text: "001" and "1" are two of them
+    found = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == version_col else f for f in found])
+    df = spark.read.schema(schema).parquet(path)
     if version is not None:
         df = df.where(F.col(version_col) == F.lit(version))
     newest = F.max(WRITE_COL).over(Window.partitionBy(version_col))
@@ -161,42 +164,3 @@ def read_json_document(spark: SparkSession, path: str) -> dict:
     finally:
         stream.close()
     return json.loads("\n".join(lines))
-
-
-def input_signature(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification
-    times): equal signatures mean the same input data."""
-    parts = []
-    for path in paths:
-        hpath, fs = _fs(spark, path)
-        if not fs.exists(hpath):
-            parts.append(f"{path}:missing")
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
-
-
-def manifest_lookup(spark: SparkSession, manifest_dir: str, key: str,
-                    marker: str | None = None) -> str | None:
-    """The path recorded for ``key``, if its write completed: a table folder
-    with a complete snapshot, or (with ``marker``) a folder containing that
-    completion file."""
-    entry = f"{manifest_dir}/{key}"
-    hpath, fs = _fs(spark, entry)
-    if not fs.exists(hpath):
-        return None
-    path = read_json_document(spark, entry).get("path")
-    if not path:
-        return None
-    if marker is not None:
-        done, fs2 = _fs(spark, f"{path.rstrip('/')}/{marker}")
-        return path if fs2.exists(done) else None
-    return path if current_snapshot(spark, path) else None
-
-
-def manifest_record(spark: SparkSession, manifest_dir: str, key: str, table: str) -> None:
-    """Record ``table`` under ``key`` (after its write has completed)."""
-    write_json_document(spark, {"path": table}, f"{manifest_dir}/{key}")

@@ -33,12 +33,10 @@ BATCH_COL = "batch_id"
 
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
-              file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder``
-    (optionally only names matching ``file_pattern``)."""
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files of ``folder``, which may
+    be a pattern that matches single files and folders of part files alike."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

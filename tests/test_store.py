@@ -34,10 +34,8 @@ def test_documents_keep_history_and_read_newest(spark, tmp_path):
     assert len(os.listdir(path)) >= 2
 
 
-def test_feature_table_is_built_once_per_input(spark, sf0001, odd):
+def test_stored_feature_table_is_replaced(spark, sf0001, odd):
     from propensity.plans import catalog
-    first = catalog._features_path(spark, sf0001)
-    assert catalog._features_path(spark, sf0001) == first
-    assert catalog._features_path(spark, odd) != first
-    assert store.read_table(spark, first).count() == store.read_table(
-        spark, catalog._features_path(spark, sf0001)).count()
+    for folder in (sf0001, odd):
+        built = catalog.build_bank_features(spark, folder)
+        assert store.read_table(spark, catalog._stored(spark, "bank_features")).count() == built.count()
