@@ -13,10 +13,12 @@ row path.  A row with a null among the model's terms is not scored.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,6 @@ from pyspark.sql import functions as F
 from propensity.functions.exprs import sigmoid
 from propensity.model_spec import INTERCEPT
 
-MAX_TERMS = 10_000
-
 COEFFICIENT_SCHEMA = ("term string, coefficient double, std_error double, z double, "
                       "p_value double, odds_ratio double")
 REPORT_SCHEMA = ("n_rows bigint, null_log_likelihood double, log_likelihood double, "
@@ -37,13 +37,11 @@ REPORT_SCHEMA = ("n_rows bigint, null_log_likelihood double, log_likelihood doub
 # ---------------------------------------------------------------- scoring
 
 def coefficients_of(models: DataFrame, version: str) -> dict[str, float]:
-    """``term -> coefficient`` of one stored version (model-sized, size-checked)."""
+    """``term -> coefficient`` of one stored version (model-sized)."""
     rows = (models.where(F.col("model_version") == F.lit(version))
-                  .select("term", "coefficient").limit(MAX_TERMS + 1).collect())
+                  .select("term", "coefficient").collect())
     if not rows:
         raise ValueError(f"model version {version!r} not found")
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"model version {version!r} has more than {MAX_TERMS} terms")
     return {r["term"]: float(r["coefficient"]) for r in rows}
 
 
@@ -93,6 +91,7 @@ class LogisticFit:
     def __init__(self, coefficients: list[tuple], report: dict):
         self.coefficient_rows = coefficients
         self.report = report
+        self.left_out: list[str] = []
 
     @property
     def coefficients(self) -> dict[str, float]:
@@ -119,7 +118,9 @@ def fit(df: DataFrame, features: Sequence[str], label: str, positive=1,
     """Unpenalised maximum-likelihood logistic regression with an intercept.
 
     Rows with a null feature or label are dropped.  ``positive`` is the label
-    value modelled as 1.
+    value modelled as 1.  A feature that is constant over the fitted rows says
+    nothing beside the intercept and would leave no term a standard error: it
+    is left out of the model, logged, and named in the fit's ``left_out``.
     """
     features = list(features)
     rows = (df.where(F.col(label).isNotNull())
@@ -127,6 +128,14 @@ def fit(df: DataFrame, features: Sequence[str], label: str, positive=1,
                      F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in features)))
               .select(*[F.col(c).cast("double").alias(c) for c in features],
                       (F.col(label) == F.lit(positive)).cast("double").alias("_y")))
+    if features:
+        ranges = rows.agg(*[(F.min(c) == F.max(c)).alias(c) for c in features]).first()
+        left_out = [c for c in features if ranges[c]]
+        if left_out:
+            logging.getLogger(__name__).warning("constant features left out of the model: %s", ", ".join(left_out))
+            features = [c for c in features if c not in left_out]
+    else:
+        left_out = []
     # IRLS passes over the rows once per iteration: keep the assembled rows
     # cached for the fit (lost blocks are recomputed from lineage).
     assembled = (VectorAssembler(inputCols=features, outputCol="_x").transform(rows)
@@ -136,7 +145,9 @@ def fit(df: DataFrame, features: Sequence[str], label: str, positive=1,
                                           labelCol="_y", maxIter=max_iter, tol=tol, regParam=0.0,
                                           fitIntercept=True, linkPredictionCol="_eta")
         model = glr.fit(assembled)
-        return _fitted(model, assembled, features, max_iter)
+        result = _fitted(model, assembled, features, max_iter)
+        result.left_out = left_out
+        return result
     finally:
         assembled.unpersist()
 
@@ -147,7 +158,7 @@ def _fitted(model, assembled: DataFrame, features: Sequence[str], max_iter: int)
     names = list(features) + [INTERCEPT]
     try:
         std_errors = [float(s) for s in summary.coefficientStandardErrors]
-    except Exception:  # singular information matrix: no standard errors exist
+    except UnsupportedOperationException:  # singular information matrix: no standard errors exist
         std_errors = [None] * len(names)
     table = []
     for name, b, se in zip(names, coefs, std_errors):

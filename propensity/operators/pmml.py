@@ -295,9 +295,10 @@ def with_derived(rows: DataFrame, specs: Sequence[Mapping]) -> DataFrame:
 
 
 def inputs_not_null(spec: Mapping) -> Column:
+    """Whether a row has a value, neither null nor NaN, for every input."""
     cond = F.lit(True)
     for name in spec["inputs"]:
-        cond = cond & F.col(name).isNotNull()
+        cond = cond & F.col(name).isNotNull() & ~F.isnan(F.col(name).cast("double"))
     return cond
 
 

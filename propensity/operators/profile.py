@@ -97,7 +97,7 @@ def histogram_edges(lo, hi, integral: bool, bins: int = 10) -> list[float] | Non
     return edges
 
 
-def _bin_index(x, edges: list[float]):
+def bin_index(x, edges: list[float]):
     """Bin of ``x``: 0..k-1 (left-closed, last closed), -1 below, -2 above,
     null for a null value."""
     k = len(edges) - 1
@@ -118,7 +118,7 @@ def histogram_counts(df: DataFrame, edges: Mapping[str, list[float]]) -> dict[st
         return out
 
     def bin_of(c):
-        return _bin_index(F.col(c).cast("double"), edges[c]).cast("double")
+        return bin_index(F.col(c).cast("double"), edges[c]).cast("double")
 
     rows = (_cells(df, binned, bin_of).where(F.col("x").isNotNull())
             .groupBy("k", "x").agg(F.count(F.lit(1)).alias("n")).collect())

@@ -27,7 +27,7 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import imported, jobs, modeling, monitoring, quality
+from propensity.plans import campaigns, imported, jobs, modeling, monitoring, quality
 from propensity.operators import pmml, trees
 from propensity.sources import raw, store
 from propensity.streaming import incremental
@@ -340,6 +340,27 @@ def train_and_evaluate_logistic(spark: SparkSession, data_dir: str, version: str
                                       session.new_run_dir(spark, "evaluation"))
 
 
+def run_model_cycle(spark: SparkSession, data_dir: str, version: str = "cycle", seed: int = 42,
+                    features: str | None = None, split_table: str | None = None,
+                    predictions: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Features, split, training, evaluation and scoring in turn, each stage
+    reading what the one before it stored; returns the stored predictions.
+
+    Tables are folders or catalog names and default to those of the single
+    jobs; a rerun replaces them."""
+    data_conf = {"features": features or _stored(spark, "bank_features"),
+                 "split": split_table or _stored(spark, "bank_features_split"),
+                 "predictions": predictions or _stored(spark, "bank_predictions")}
+    store_dir = store_dir or _stored(spark, "model_store")
+    feat.build_and_store(spark, data_dir, data_conf["features"])
+    modeling.publish_split(store.read_table(spark, data_conf["features"]), data_conf["split"], seed)
+    modeling.create_lasting_views(spark, data_conf["features"], data_conf["split"])
+    jobs.train(spark, data_conf, {}, version, store_dir)
+    jobs.evaluate(spark, data_conf, {}, version, store_dir)
+    jobs.score(spark, data_conf, {}, version, store_dir)
+    return store.read_table(spark, data_conf["predictions"])
+
+
 # ----------------------------------------------------------------- profiles
 
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,9 +377,8 @@ def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, row
     _, coefs = _coefs(spark, data_dir, version)
     sp = _split(spark, data_dir)
     training = modeling.training_edges(sp.train)
-    rows = modeling.model_rows(rows_of(sp), coefs)
-    pred = modeling.scores(rows, coefs).select("cust_id", F.col(ms.TARGET).alias("pred"))
-    entries = modeling.drift_profile(rows, pred, training)
+    rows = modeling.with_predicted_class(rows_of(sp), coefs)
+    entries = modeling.drift_profile(rows, training)
     store.write_json_document(spark, profile.profile_document(entries, rows.count(), {ms.TARGET: ms.TARGET_LABELS}),
                               _stored(spark, f"{name}.json"))
     return profile.profile_table(spark, entries, drift=True)
@@ -560,10 +580,10 @@ def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | N
     sp = _split(spark, data_dir)
     run = session.new_run_dir(spark, "evaluation")
     result = imported.evaluate_spec(spark, sp.test, spec, run)
-    # Profile the scored feature rows with the staged (stored) kept predictions.
-    kept = spark.table(imported.STAGED_PREDICTIONS).select("cust_id", F.col(ms.TARGET).alias("pred"))
-    rows = sp.test.where(pmml.inputs_not_null(spec))
-    entries = modeling.drift_profile(rows, kept, modeling.training_edges(sp.train))
+    predicted = F.col("predicted_cc_acct_ind")
+    rows = (pmml.score(sp.test, spec, ms.FEATURES).where(predicted.isNotNull())
+            .withColumn(ms.TARGET, predicted))
+    entries = modeling.drift_profile(rows, modeling.training_edges(sp.train))
     store.write_json_document(spark, profile.profile_document(entries, rows.count()),
                               os.path.join(run, "evaluation_profile.json"))
     return result
@@ -699,3 +719,32 @@ def score_decile_lift(spark: SparkSession, data_dir: str, version: str | None =
     observed uptake and lift."""
     _, coefs = _coefs(spark, data_dir, version)
     return monitoring.decile_lift(modeling.predictions(_split(spark, data_dir).test, coefs))
+
+
+def scoring_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each scoring batch that drifted from the stored training profile."""
+    training_profile(spark, data_dir)
+    document = store.read_json_document(spark, _stored(spark, "training_profile.json"))
+    return monitoring.batch_drift(raw.scoring_batches(spark, data_dir), document)
+
+
+# ---------------------------------------------------------------- campaigns
+
+def card_campaign_list(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Customers without a card, ranked by their probability of opening one."""
+    _, coefs = _coefs(spark, data_dir, version)
+    return campaigns.contact_list(modeling.scores(_features(spark, data_dir), coefs), raw.customers(spark, data_dir),
+                                  raw.accounts(spark, data_dir), _stored(spark, "card_campaign"))
+
+
+def explain_customer_scores(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Each feature's part in every customer's score, against the average training customer."""
+    _, coefs = _coefs(spark, data_dir, version)
+    sp = _split(spark, data_dir)
+    return campaigns.explanations(sp.features, sp.train, coefs)
+
+
+def card_opening_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers without a card at each month-end, and whether they opened one within a year."""
+    return campaigns.card_openings(raw.customers(spark, data_dir), raw.accounts(spark, data_dir),
+                                   raw.transactions(spark, data_dir))

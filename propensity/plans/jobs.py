@@ -33,9 +33,8 @@ from propensity.sources import store
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A stored table folder or Parquet path (contains a path separator), or
-    a catalog table."""
-    return store.read_table(spark, name) if "/" in name else spark.table(name)
+    """A stored table folder, a Parquet path or a catalog table."""
+    return store.read_table(spark, name)
 
 
 def _split(spark: SparkSession, data_conf: Mapping, seed: int = 42) -> modeling.Split:
@@ -109,8 +108,9 @@ def evaluate(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model
 
 def score(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model_version: str,
           store_dir: str) -> DataFrame:
-    """Replace the predictions table with a stored version's predictions."""
-    features = read_table(spark, data_conf["features"])
+    """Replace the predictions table with a stored version's predictions for
+    the rows that have every feature, also those the fit left out."""
+    features = read_table(spark, data_conf["features"]).dropna(subset=ms.FEATURES)
     coefs = modeling.load_model(spark, store_dir, model_version)
     return modeling.score_customers(spark, features, coefs, data_conf["predictions"],
                                     _training_edges(spark, store_dir, model_version),

@@ -78,6 +78,14 @@ def publish_split(features: DataFrame, table_dir: str, seed: int = 42,
     return result, split.counts(stored)
 
 
+def create_lasting_views(spark: SparkSession, features: str, splits: str) -> None:
+    """Put the training and test views of two stored tables into the catalog,
+    where later sessions find them."""
+    for number, name in ((1, TRAIN_VIEW), (2, TEST_VIEW)):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {store.relation(spark, features)} "
+                  f"WHERE cust_id IN (SELECT cust_id FROM {store.relation(spark, splits)} WHERE split_id = {number})")
+
+
 def lazy_split(features: DataFrame, seed: int = 42) -> Split:
     """The same repeatable split as :func:`publish_split`, evaluated on the
     fly from the hash rule: no stored table and no join."""
@@ -151,15 +159,20 @@ def evaluation_metrics(scored: DataFrame) -> DataFrame:
     return metrics.classification_metrics(scored, ms.TARGET, "pred_cc_acct_ind")
 
 
-def drift_profile(rows: DataFrame, predicted: DataFrame, training_entries: list[dict],
+def with_predicted_class(rows: DataFrame, coefs: Mapping[str, float], threshold: float = 0.5,
+                         features: Sequence[str] = ms.FEATURES) -> DataFrame:
+    """The features of every scorable row, with the predicted class in the
+    label's place, as :func:`drift_profile` takes them."""
+    return logistic.score(rows, coefs, features, "_p", ms.TARGET, threshold).drop("_p")
+
+
+def drift_profile(scored: DataFrame, training_entries: list[dict],
                   features: Sequence[str] = ms.FEATURES) -> list[dict]:
-    """Profile of scored rows with the predicted class as the target, binned
-    by the training profile's edges (out-of-range values in under/over)."""
+    """Profile of scored rows (features and the predicted class as the
+    target), binned by the training profile's edges (out-of-range values in
+    under/over)."""
     edges = {e["column_name"]: e.get("edges") for e in training_entries if e["kind"] == "continuous"}
-    with_pred = (rows.drop(ms.TARGET)
-                     .join(predicted.select("cust_id", F.col("pred").alias(ms.TARGET)), "cust_id")
-                     .select(*features, ms.TARGET)
-                     .persist(StorageLevel.MEMORY_AND_DISK))
+    with_pred = scored.select(*features, ms.TARGET).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return profile.profile(with_pred, features, [ms.TARGET],
                                ms.CATEGORICAL_FEATURES + [ms.TARGET], training_edges=edges)
@@ -181,10 +194,8 @@ def evaluate_logistic(spark: SparkSession, test: DataFrame, coefs: Mapping[str,
                         os.path.join(out_dir, "confusion_matrix"))
     scored.createOrReplaceTempView(STAGED_PREDICTIONS)
     if training_entries is not None:
-        rows = model_rows(test, coefs)  # exactly the rows that received a prediction
-        entries = drift_profile(rows, scored.select("cust_id", F.col("pred_cc_acct_ind").alias("pred")),
-                                training_entries)
-        store.write_json_document(spark, profile.profile_document(entries, rows.count()),
+        entries = drift_profile(with_predicted_class(test, coefs), training_entries)
+        store.write_json_document(spark, profile.profile_document(entries, scored.count()),
                                   os.path.join(out_dir, "evaluation_profile.json"))
     return spark.createDataFrame([tuple(row)], result.schema)
 
@@ -204,9 +215,7 @@ def score_customers(spark: SparkSession, features: DataFrame, coefs: Mapping[str
     never appends) and record the scoring profile."""
     stored = store.replace_table(scores(features, coefs), predictions_dir)
     if training_entries is not None and profile_path:
-        rows = features.join(stored.select("cust_id"), "cust_id", "left_semi")
-        entries = drift_profile(rows, stored.select("cust_id", F.col(ms.TARGET).alias("pred")),
-                                training_entries)
+        entries = drift_profile(with_predicted_class(features, coefs), training_entries)
         store.write_json_document(spark, profile.profile_document(entries, stored.count()),
                                   profile_path)
     return stored

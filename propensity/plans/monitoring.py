@@ -8,6 +8,8 @@
   the batch share of each bin.  A share of 0 is replaced by ``EPSILON`` so the
   index stays finite.  Conventional reading: below 0.1 stable, 0.1 to 0.25
   moderate shift, above 0.25 major shift.
+* :func:`batch_drift` compares all model features of each scoring batch with a
+  stored training profile document and lists those that drifted.
 * :func:`decile_lift` ranks scored customers into ten probability deciles
   (cut points from ``percentile_approx``, so no global sort) and reports
   each decile's size, mean probability, observed uptake rate and lift over
@@ -20,9 +22,9 @@ driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity import model_spec as ms
@@ -72,6 +74,57 @@ def feature_drift(train: DataFrame, batch: DataFrame,
               "psi double, shift string")
 
 
+def _bin(column: str, body: Mapping) -> Column:
+    """The profile's bin of a value, as text; null for a missing value."""
+    value = F.col(column)
+    if body["type"] == "categorical":
+        return value.cast("string")
+    edges = body["statistics"]["histogram"]["edges"]
+    number = F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+    return profile.bin_index(number, edges).cast("string")
+
+
+def _profile_counts(body: Mapping) -> dict[str, int]:
+    if body["type"] == "categorical":
+        return body["statistics"]["frequency"]
+    return {str(i): n for i, n in enumerate(body["statistics"]["histogram"]["values"] or [])}
+
+
+def batch_drift(batches: DataFrame, document: Mapping, threshold: float = MAJOR_SHIFT,
+                by: str = "batch_date") -> DataFrame:
+    """``(batch_date, column_name, psi)`` of each batch's features whose index
+    against the training profile ``document`` is above ``threshold``.
+
+    Values outside the training range have bins of their own, and so has each
+    value of a categorical feature.  A feature without any value in a batch,
+    or missing from the table, is listed with a null index; one without any
+    value in the profile is left out.  The batches are read once and reduced
+    to counts per batch, feature and bin.
+    """
+    spark = batches.sparkSession
+    known = {c: body for c, body in document["features"].items() if sum(_profile_counts(body).values())}
+    if not known:
+        return spark.createDataFrame([], f"{by} {batches.schema[by].dataType.simpleString()}, column_name string, psi double")
+    cells = [F.struct(F.lit(c).alias("column_name"),
+                      (_bin(c, body) if c in batches.columns else F.lit(None).cast("string")).alias("bin"))
+             for c, body in known.items()]
+    counts = (batches.select(by, F.explode(F.array(*cells)).alias("cell")).select(by, "cell.column_name", "cell.bin")
+                     .groupBy(by, "column_name", "bin").agg(F.count(F.lit(1)).alias("n")))
+    baseline = spark.createDataFrame(
+        [(c, b, n / sum(_profile_counts(body).values())) for c, body in known.items() for b, n in _profile_counts(body).items()],
+        "column_name string, bin string, q double")
+    # A profile bin that the batch lacks needs a row too.
+    groups = counts.groupBy(by, "column_name").agg(F.sum(F.when(F.col("bin").isNotNull(), F.col("n"))).alias("total"))
+    bins = (groups.join(baseline, "column_name").select(by, "column_name", "bin", "q", F.lit(0).cast("long").alias("n"))
+                  .unionByName(counts.where(F.col("bin").isNotNull()).withColumn("q", F.lit(0.0)))
+                  .groupBy(by, "column_name", "bin").agg(F.sum("q").alias("q"), F.sum("n").alias("n")))
+    share = lambda x: F.when(x == 0, F.lit(EPSILON)).otherwise(x)
+    p, q = share(F.col("n") / F.col("total")), share(F.col("q"))
+    return (bins.join(groups, [by, "column_name"])
+                .groupBy(by, "column_name").agg(F.sum((p - q) * F.ln(p / q)).alias("psi"))
+                .where(F.col("psi").isNull() | (F.col("psi") > threshold)))
+
+
 def decile_lift(scored: DataFrame, prob: str = "Probability", actual: str = ms.TARGET,
                 accuracy: int = 10_000) -> DataFrame:
     """``(decile, customers, mean_probability, uptake_rate, lift)``; decile 1

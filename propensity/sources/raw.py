@@ -152,6 +152,12 @@ def scorer_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scorer_output").dropDuplicates()
 
 
+def scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring batches as delivered: a delivery may lack a feature column, so
+    the files' own schema holds.  Rows of one customer are copies."""
+    return spark.read.parquet(table_path(data_dir, "scoring_batches")).dropDuplicates(["cust_id"])
+
+
 def logit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "logit_models")
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from propensity import session
+
 
 def _fs(spark: SparkSession, path: str):
     sc = spark.sparkContext
@@ -35,6 +37,11 @@ def stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def is_catalog_name(path: str) -> bool:
+    """Whether ``path`` names a catalog table, not a folder."""
+    return "/" not in path
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Publish ``df`` as the current content of the table folder ``path``.
 
@@ -42,7 +49,17 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     (:func:`read_table`) take the newest complete snapshot.  Nothing is
     deleted, so a stopped write never damages the previous content and a
     rerun simply publishes a newer snapshot.
+
+    A ``path`` without a separator is a name in the session's catalog: the
+    snapshot goes to a folder of that name below the shared folder, and the
+    name becomes a lasting view of it, which later sessions can read.
     """
+    if is_catalog_name(path):
+        folder = f"{session.warehouse_dir(df.sparkSession)}/{path}"
+        replace_table(df, folder)
+        snapshot = current_snapshot(df.sparkSession, folder)
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {path} AS SELECT * FROM parquet.`{snapshot}`")
+        return df.sparkSession.table(path)
     snapshot = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{stamp()}"
     df.write.parquet(snapshot)
     return df.sparkSession.read.parquet(snapshot)
@@ -65,11 +82,18 @@ def current_snapshot(spark: SparkSession, path: str) -> str | None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A table folder written by :func:`replace_table` (its newest snapshot),
-    or a plain Parquet table."""
+    a plain Parquet table, or a catalog table or view."""
+    if is_catalog_name(path):
+        return spark.table(path)
     snapshot = current_snapshot(spark, path)
     return spark.read.parquet(snapshot or path)
 
 
+def relation(spark: SparkSession, path: str) -> str:
+    """SQL text that names the current content of a stored table."""
+    return path if is_catalog_name(path) else f"parquet.`{current_snapshot(spark, path) or path}`"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Cut a long lineage by writing ``df`` below ``path`` and reading it back.
 
