@@ -162,7 +162,8 @@ class BitMixer:
         size = sum(len(letters.data) for _, letters in self.blocks)
         self.bits = int(np.clip(np.ceil(np.log2(4 * size + 1)), 10, 24))
         # the first bytes' counts come from all tasks, the rest from the words here
-        self.words = np.concatenate([heads, np.zeros((2 << self.bits, self.classes), dtype=np.float32)])
+        self.words = np.zeros((len(heads) + (2 << self.bits), self.classes), dtype=np.float32)
+        self.words[:len(heads)] = heads
         for low, letters in self.blocks:
             late = np.flatnonzero(~letters.early)
             times = self.counts[low + letters.owner[late]]
@@ -316,6 +317,7 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
     def learn_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, mixer in mixers(batches, True):
             weights, hits = train(mixer)
+            del mixer  # its table must go before the next one is made
             # each gate's weights count by the evidence behind them
             weights[:, :-1] *= weights[:, -1:]
             every = np.concatenate([weights.ravel(), hits])
@@ -331,6 +333,7 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, counts, mixer in mixers(batches, False):
             chances = log_probabilities(mixer, weights, hits).astype(np.float32)
+            del mixer
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1, dtype=np.int32) * classes), pa.array(chances.ravel()))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(counts.sum(axis=1)), lists], ["_word", "c", "chances"])
 
