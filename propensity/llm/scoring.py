@@ -136,9 +136,12 @@ def _shared_counts(groups: Iterator[pa.RecordBatch], classes: int) -> Iterator[p
                 slot = 2 * letters.slot(3, node, SHARED_BITS[3])[early] + bit[early]
                 for z in range(classes):
                     np.add.at(tables[3], slot * classes + z, count[letters.owner[early], z])
-    every = np.concatenate(tables)
-    used = np.flatnonzero(every)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(every[used].astype(np.int64))], ["cell", "n"])
+    start = 0
+    while tables:  # one at a time, as they are large
+        table = tables.pop(0)
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(start + used, pa.int64()), pa.array(table[used])], ["cell", "n"])
+        start += len(table)
 
 
 def shared_tables(cells: np.ndarray, n: np.ndarray, classes: int) -> np.ndarray:
