@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -35,7 +36,6 @@ from propensity.functions.exprs import sigmoid
 # ones, or several models at once, keep generated methods under the JVM's
 # 64 KB limit by using the vectorised path instead.
 MAX_EXPRESSION_NODES = 800
-MAX_SPEC_BYTES = 64 * 1024 * 1024
 
 OPERATORS = {
     "lessThan": lambda x, v: x < v,
@@ -66,6 +66,17 @@ def _child(el, name: str):
     return found[0] if found else None
 
 
+def _number(text: str | None) -> float:
+    """A finite number of the document."""
+    try:
+        value = float(text)
+    except (TypeError, ValueError):
+        value = math.nan
+    if not math.isfinite(value):
+        raise ModelFormatError(f"{text!r} is no number")
+    return value
+
+
 def _predicate(node) -> dict:
     for c in node:
         tag = _local(c.tag)
@@ -77,7 +88,7 @@ def _predicate(node) -> dict:
             op = c.get("operator")
             if op not in OPERATORS:
                 raise ModelFormatError(f"unsupported predicate operator {op!r}")
-            return {"op": op, "field": c.get("field"), "value": float(c.get("value"))}
+            return {"op": op, "field": c.get("field"), "value": _number(c.get("value"))}
         if tag in ("CompoundPredicate", "SimpleSetPredicate"):
             raise ModelFormatError(f"unsupported predicate {tag}")
     raise ModelFormatError("node without predicate")
@@ -89,11 +100,11 @@ def _node(node) -> dict:
     if kids:
         out["children"] = [_node(k) for k in kids]
         if node.get("score") is not None:
-            out["score"] = float(node.get("score"))
+            out["score"] = _number(node.get("score"))
     else:
         if node.get("score") is None:
             raise ModelFormatError("leaf node without score")
-        out["score"] = float(node.get("score"))
+        out["score"] = _number(node.get("score"))
     return out
 
 
@@ -125,7 +136,7 @@ def decode(document: bytes) -> dict:
             norm = _child(d, "NormContinuous")
             if norm is None:
                 raise ModelFormatError(f"derived field {d.get('name')!r} is not NormContinuous")
-            points = [(float(p.get("orig")), float(p.get("norm"))) for p in _children(norm, "LinearNorm")]
+            points = [(_number(p.get("orig")), _number(p.get("norm"))) for p in _children(norm, "LinearNorm")]
             if len(points) < 2:
                 raise ModelFormatError(f"derived field {d.get('name')!r} needs two LinearNorm points")
             derived[d.get("name")] = {"field": norm.get("field"), "points": sorted(points)}
@@ -146,6 +157,17 @@ def decode(document: bytes) -> dict:
     return {"inputs": inputs, "target": target, "derived": derived, "trees": trees}
 
 
+def fields_read(spec: Mapping) -> set[str]:
+    """Every column that scoring with the ensemble reads."""
+    found, nodes = set(spec["inputs"]), list(spec["trees"])
+    while nodes:
+        node = nodes.pop()
+        found.add(node["pred"].get("field"))
+        nodes += node.get("children", [])
+    found |= {d["field"] for d in spec["derived"].values()}
+    return found - set(spec["derived"]) - {None}
+
+
 def decode_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: registry rows -> (model_version, model_id,
     readable, error, spec)."""
@@ -172,19 +194,16 @@ def decoded(registry: DataFrame) -> DataFrame:
 def load_spec(registry: DataFrame, version: str, model_id: str | None = None) -> dict:
     """The decoded spec of one version.
 
-    The one selected document (model-sized; its length is checked before it
-    is fetched) is decoded on the driver.  Raises :class:`ModelFormatError`
+    The one selected document is decoded on the driver.  Raises :class:`ModelFormatError`
     naming the version when the document is missing, unreadable or not PMML.
     """
     rows = registry.where(F.col("model_version") == F.lit(version))
     if model_id is not None:
         rows = rows.where(F.col("model_id") == F.lit(model_id))
-    sizes = rows.select(F.octet_length("model").alias("n")).limit(2).collect()
-    if not sizes:
+    row = rows.select("model").first()
+    if row is None:
         raise ModelFormatError(f"model version {version!r}: no such model")
-    if (sizes[0]["n"] or 0) > MAX_SPEC_BYTES:
-        raise ModelFormatError(f"model version {version!r}: document too large")
-    document = rows.select("model").first()["model"]
+    document = row["model"]
     try:
         return decode(bytes(document) if document is not None else b"")
     except ModelFormatError as exc:

@@ -36,9 +36,6 @@ PROFILE_FIELDS = [
 ]
 DRIFT_FIELDS = [("under", "bigint"), ("over", "bigint")]
 
-# Upper bound on (column, value) pairs of categorical columns brought to the driver.
-MAX_CATEGORIES = 100_000
-
 
 def _schema(fields) -> str:
     return ", ".join(f"{n} {t}" for n, t in fields)
@@ -150,37 +147,31 @@ def _integral(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.IntegralType)
 
 
-def frequencies(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Non-null value counts (value as text) of categorical columns, in one
-    grouped count."""
-    if not columns:
-        return {}
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, value, row_count)`` of non-null values (as text), all
+    columns in one grouped count."""
     cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in columns]))
-    rows = (df.select(cells.alias("cell")).select("cell.k", "cell.v")
-              .where(F.col("v").isNotNull())
-              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-              .limit(MAX_CATEGORIES + 1).collect())
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} category values: not categorical columns")
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    return (df.select(cells.alias("cell")).select("cell.*").where(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def frequencies(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Value counts of categorical columns as a profile document holds them."""
     out: dict[str, dict[str, int]] = {c: {} for c in columns}
-    for r in rows:
-        out[r["k"]][r["v"]] = int(r["n"])
+    for r in value_counts(df, columns).collect() if columns else []:
+        out[r["column_name"]][r["value"]] = r["row_count"]
     return out
 
 
 def frequency_table(df: DataFrame, columns: Sequence[str],
                     labels: Mapping[str, Mapping] | None = None) -> DataFrame:
     """``(column_name, value, row_count, label)`` per column and non-null value."""
-    labels = labels or {}
-    freq = frequencies(df, columns)
-    rows = []
-    for c in columns:
-        for v, n in sorted(freq[c].items()):
-            lab = {str(k): str(x) for k, x in labels.get(c, {}).items()}.get(v)
-            rows.append((c, v, n, lab))
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, value string, row_count bigint, label string")
+    label = F.lit(None).cast("string")
+    for c, names in (labels or {}).items():
+        for v, name in names.items():
+            label = F.when((F.col("column_name") == c) & (F.col("value") == str(v)), name).otherwise(label)
+    return value_counts(df, columns).withColumn("label", label)
 
 
 def profile(df: DataFrame, features: Sequence[str], predictors: Sequence[str],

@@ -48,9 +48,8 @@ def select_ranks(df: DataFrame, column: str, ranks: Sequence[int],
                  max_band: int = MAX_BAND, accuracy: int = ACCURACY) -> list:
     """Exact values at 1-based ascending ``ranks`` among non-null ``column`` values.
 
-    Text compares in byte order.  Numeric columns are narrowed with
-    ``percentile_approx``; a text column must have at most ``max_band``
-    distinct values (categorical data), else ``ValueError`` is raised.
+    Text compares in byte order.  A band of over about ``max_band`` values is
+    narrowed, numbers with ``percentile_approx`` and text by its beginnings.
     """
     ranks = list(ranks)
     if len(ranks) > 1 and max(ranks) - min(ranks) > 1:
@@ -66,9 +65,9 @@ def select_ranks(df: DataFrame, column: str, ranks: Sequence[int],
                          F.approx_count_distinct("v", 0.05).alias("d")).first()
         n, distinct = int(stats["n"]), int(stats["d"])
         if n <= max_band or distinct <= max_band // 2:
-            return _walk(_band_counts(band, column, max_band), ranks, below)
+            return _walk(_band_counts(band), ranks, below)
         if not numeric:
-            raise ValueError(f"{column}: too many distinct text values for an exact rank")
+            return [_text_at(values, r, max_band) for r in ranks]
         rel = [(r - below) / n for r in ranks]
         p_lo, p_hi = max(0.0, min(rel) - margin), min(1.0, max(rel) + margin)
         lo, hi = band.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy)).first()[0]
@@ -85,18 +84,34 @@ def select_ranks(df: DataFrame, column: str, ranks: Sequence[int],
             continue
         if inside >= n:
             # No narrowing possible (the band is one run of ties or fully spanned).
-            return _walk(_band_counts(band, column, max_band), ranks, below)
+            return _walk(_band_counts(band), ranks, below)
         below = new_below
         band = band.where(F.col("v").between(F.lit(lo), F.lit(hi)))
         margin = 2.0 / accuracy
 
 
-def _band_counts(band: DataFrame, column: str, max_band: int) -> list[tuple]:
-    """Sorted (value, count) pairs of a band, refusing more than ``max_band``."""
-    rows = band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(max_band + 1).collect()
-    if len(rows) > max_band:
-        raise ValueError(f"{column}: more than {max_band} distinct values in the final band")
-    return sorted((r["v"], int(r["c"])) for r in rows)
+def _band_counts(band: DataFrame) -> list[tuple]:
+    """Sorted (value, count) pairs of a band that was found to be small."""
+    return sorted((r["v"], int(r["c"])) for r in band.groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
+
+
+def _text_at(values: DataFrame, rank: int, max_band: int) -> str:
+    """The text at a 1-based rank among many: its beginning grows by one
+    character per pass, each counting the texts by their next character."""
+    start = ""
+    while True:
+        n, distinct = values.agg(F.count(F.lit(1)), F.approx_count_distinct("v", 0.05)).first()
+        if n <= max_band or distinct <= max_band // 2:
+            return _walk(_band_counts(values), [rank], 0)[0]
+        following = F.substring("v", len(start) + 1, 1)
+        for character, count in _band_counts(values.select(following.alias("v"))):
+            if rank <= count:
+                break
+            rank -= count
+        if not character:  # the text ends here
+            return start
+        start += character
+        values = values.where(following == F.lit(character))
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str], cast: str | None) -> dict[str, list]:

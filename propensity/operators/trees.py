@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from propensity.operators import transforms
 
-MAX_EXPORT_NODES = 1_000_000
 SCALED_PREFIX = "mm_"
 
 
@@ -174,11 +173,8 @@ def to_pmml(nodes: Sequence, weights: Mapping[int, float], features: Sequence[st
 
 
 def export_pmml(spark: SparkSession, saved_path: str, features: Sequence[str], target: str) -> bytes:
-    """PMML bytes of a saved scaled ensemble (node count checked)."""
-    nodes_df = node_table(spark, saved_path)
-    nodes = nodes_df.limit(MAX_EXPORT_NODES + 1).collect()
-    if len(nodes) > MAX_EXPORT_NODES:
-        raise ValueError("ensemble too large to export as one document")
+    """PMML bytes of a saved scaled ensemble."""
+    nodes = node_table(spark, saved_path).collect()
     weights = {int(r["tree_id"]): float(r["weight"]) for r in nodes}
     bounds = {r["feature"]: (r["lo"], r["hi"]) for r in
               spark.read.parquet(os.path.join(saved_path, "scaler")).collect()}

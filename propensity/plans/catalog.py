@@ -27,7 +27,7 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import campaigns, imported, jobs, modeling, monitoring, quality
+from propensity.plans import acceptance, campaigns, imported, jobs, modeling, monitoring, quality
 from propensity.operators import pmml, trees
 from propensity.sources import raw, store
 from propensity.streaming import incremental
@@ -578,15 +578,14 @@ def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | N
     staged = imported.stage(raw.model_registry(spark, data_dir), version, model_id)
     spec = pmml.load_spec(staged, version, model_id)
     sp = _split(spark, data_dir)
-    run = session.new_run_dir(spark, "evaluation")
-    result = imported.evaluate_spec(spark, sp.test, spec, run)
-    predicted = F.col("predicted_cc_acct_ind")
-    rows = (pmml.score(sp.test, spec, ms.FEATURES).where(predicted.isNotNull())
-            .withColumn(ms.TARGET, predicted))
-    entries = modeling.drift_profile(rows, modeling.training_edges(sp.train))
-    store.write_json_document(spark, profile.profile_document(entries, rows.count()),
-                              os.path.join(run, "evaluation_profile.json"))
-    return result
+    return acceptance.measure(spark, sp, spec, session.new_run_dir(spark, "evaluation"),
+                              modeling.training_edges(sp.train))
+
+
+def evaluate_model_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Test-split metrics of every model file in ``folder``, none of which is registered."""
+    return acceptance.evaluate_files(spark, folder, _split(spark, data_dir),
+                                     session.new_run_dir(spark, "model_file_evaluations"))
 
 
 def score_latest_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -630,9 +629,7 @@ def compare_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """External scorer classes against our scoring of the same PMML versions."""
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
-    versions = latest.select("model_version").distinct().limit(imported.MAX_MODELS + 1).collect()
-    if len(versions) > imported.MAX_MODELS:
-        raise ValueError(f"more than {imported.MAX_MODELS} scored model versions")
+    versions = latest.select("model_version").distinct().collect()
     wanted = {r["model_version"] for r in versions}
     rows = imported.readable_specs(raw.model_registry(spark, data_dir))
     specs = {r["model_version"]: json.loads(r["spec"]) for r in rows

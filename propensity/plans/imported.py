@@ -26,7 +26,6 @@ from propensity.sources import store
 
 STAGED_VIEW = "staged_models_tmp"
 STAGED_PREDICTIONS = "bank_predictions_tmp"
-MAX_MODELS = 1000
 
 
 # ------------------------------------------------------------ boosted trees
@@ -82,12 +81,8 @@ def latest_deployed(registry: DataFrame) -> DataFrame:
 
 
 def readable_specs(registry: DataFrame, model_type: str = "PMML") -> list:
-    """Decoded specs of every document of ``model_type`` (bounded count)."""
-    rows = (pmml.decoded(registry.where(F.col("model_type") == F.lit(model_type)))
-                .limit(MAX_MODELS + 1).collect())
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models to compare")
-    return rows
+    """Decoded specs of every document of ``model_type``."""
+    return pmml.decoded(registry.where(F.col("model_type") == F.lit(model_type))).collect()
 
 
 # ----------------------------------------------------------------- scoring

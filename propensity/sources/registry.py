@@ -24,6 +24,14 @@ def load_model_files(spark: SparkSession, path: str, model_version: str, model_i
                         F.lit(None).cast("timestamp").alias("deployed_at"))
 
 
+def model_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``model_version, model_id, model`` of every file in ``folder``; a
+    file's version is its name without the ending."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.regexp_extract("path", r"([^/]+?)(?:\.[^./]*)?$", 1).alias("model_version"),
+                        F.lit(None).cast("string").alias("model_id"), F.col("content").alias("model"))
+
+
 def write_model_file(spark: SparkSession, document: bytes, path: str) -> None:
     """Write one model document to ``path`` through the Hadoop file system."""
     sc = spark.sparkContext

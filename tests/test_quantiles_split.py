@@ -22,6 +22,15 @@ def test_select_ranks_narrows_exactly(spark):
     assert got == [clean[r - 1] for r in ranks]
 
 
+def test_ranks_of_many_texts(spark):
+    rng = random.Random(3)
+    # one text that begins others, an empty one, repeats and letters of several bytes
+    texts = ["", "a", "a", *("".join(rng.choices("aB\u00e9\U0001f600", k=rng.randint(0, 6))) for _ in range(2000))]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    ranks = [1, 700, 1001, len(texts)]
+    assert quantiles.select_ranks(df, "s", ranks, max_band=20) == [sorted(texts)[r - 1] for r in ranks]
+
+
 def test_medians_and_lower_medians(spark):
     df = spark.createDataFrame([(1, "b"), (2, "a"), (5, "B"), (6, None), (None, " a")],
                                "n int, s string")

@@ -89,6 +89,28 @@ def test_exported_ensemble_reproduces_trained_probabilities(spark, tmp_path):
         assert (imported[k] > 0.5) == (trained[k] > 0.5)
 
 
+def test_model_files_are_evaluated_without_registration(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from propensity import model_spec as ms
+    from propensity.plans import acceptance, modeling
+    from propensity.sources import registry
+    folder = tmp_path / "files"
+    assert acceptance.evaluate_files(spark, str(folder), None, str(tmp_path / "out")).count() == 0
+    good = DOC.replace(b'"a"', b'"income_bins"').replace(b'"b"', b'"tot_children"')
+    # broken on purpose: cut off, a leaf score that is no number, an unknown input
+    documents = {"1.0": good, "cut": good[:300], "word": good.replace(b'"2.0"', b'"high"'), "nan": good.replace(b'"2.0"', b'"NaN"'), "other": DOC}
+    for version, document in documents.items():
+        registry.write_model_file(spark, document, str(folder / f"{version}.model"))
+    rows = spark.range(200).select(F.col("id").alias("cust_id"), *((F.col("id") % (i + 2)).cast("int").alias(c) for i, c in enumerate(ms.FEATURES)),
+                                   (F.col("id") % 2).cast("int").alias(ms.TARGET))
+    splits = modeling.lazy_split(rows)
+    found = {r["model_version"]: r for r in acceptance.evaluate_files(spark, str(folder), splits, str(tmp_path / "out")).collect()}
+    assert {v: r["readable"] for v, r in found.items()} == {"1.0": True, "cut": False, "word": False, "nan": False, "other": False}
+    assert found["1.0"]["n"] == splits.test.count() and found["cut"]["n"] is None
+    assert (tmp_path / "out" / "1.0" / "metrics.json").exists() and (tmp_path / "out" / "1.0" / "evaluation_profile.json").exists()
+
+
 def test_model_file_loads_into_registry_shape(spark, tmp_path):
     from propensity.sources import registry
     path = str(tmp_path / "model.pmml")
