@@ -38,8 +38,6 @@ PART_BYTES = 32 << 20
 WORDS_PER_TASK = 30_000
 BLOCK_WORDS = 4_000
 GATES, CORRECTIONS = 24, 33
-#: Steps to one unit of a word's log-probability when it is sent; the lowest is exp(-256).
-PRECISION = 256
 #: Added to both counts of a bit: the three byte contexts, the word so far, and the same in one class.
 PRIORS = np.array([0.4, 0.3, 0.2, 0.05, 0.05], dtype=np.float32)
 FIRST_WEIGHTS = np.array([0.05, 0.1, 0.2, 0.25, 0.5])
@@ -349,7 +347,7 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
             chances = batch.column(3).flatten().to_numpy().reshape(-1, classes)
             order = np.lexsort((number, part))
             names, first = np.unique(part[order], return_index=True)
-            pieces = [np.split(x[order], first[1:]) for x in (number, c, np.minimum(np.rint(chances * -PRECISION), 65_535).astype("<u2"))]
+            pieces = [np.split(x[order], first[1:]) for x in (number, c, chances.astype("<f4"))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names), *(pa.array([np.ascontiguousarray(x).tobytes() for x in piece], pa.binary()) for piece in pieces)],
                 ["_part", "number", "c", "chances"])
@@ -362,9 +360,9 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str | None = "lang",
 
     def add_up(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """Each text's sums over its words."""
-        number, c, chances = (np.frombuffer(b"".join(answers[name]), kind) for name, kind in (("number", "<i4"), ("c", "<i8"), ("chances", "<u2")))
+        number, c, chances = (np.frombuffer(b"".join(answers[name]), kind) for name, kind in (("number", "<i4"), ("c", "<i8"), ("chances", "<f4")))
         order = np.argsort(number)
-        c, chances = c[order], chances.reshape(-1, classes)[order] / -PRECISION
+        c, chances = c[order], chances.reshape(-1, classes)[order].astype(np.float64)
         base = np.log10((c + 1) / (train_tokens + vocabulary + 1))
         out = []
         for low, high, times in zip(rows["low"], rows["high"], rows["times"]):

@@ -153,6 +153,13 @@ def test_scores(docs):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
 
 
+def test_long_words_keep_their_whole_score(docs):
+    got = by_id(scoring.score_texts(docs, F.lit(False)))
+    # with nothing learned, every bit counts one; the word and the text's end each close with one more byte
+    i = TEXTS.index("a" * 900)
+    assert got[i]["score"] == pytest.approx(-8 * (901 + 2) * math.log10(2))
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, ("good " if i % 4 else "bad ") * 9 + VOCABULARY[i % 9], "g" if i % 4 else "b") for i in range(80)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
