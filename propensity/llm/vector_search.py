@@ -125,6 +125,16 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))[:, None]])
 
 
+def _different(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points that differ in single precision, and which of them each point is.
+
+    Pruning would leave all but one of several equal points without an edge to them.
+    """
+    points = np.ascontiguousarray(points.astype(np.float32) + 0)  # -0 becomes 0
+    _, first, node = np.unique(points.view(f"V{points.shape[1] * 4}").ravel(), return_index=True, return_inverse=True)
+    return points[first], node
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components, one of them not zero."""
     wide = vector.cast("array<double>")
@@ -153,7 +163,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
     shards = max(1, -(-total // shard_rows))
     # of equal vectors, no query can return more than the first k besides itself
     same = Window.partitionBy("vector").orderBy("vec_id")
-    points = rows.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1).select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(shards)).alias("shard"))
+    points = (rows.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1)
+              .select("vec_id", "vector", F.pmod(F.xxhash64("vector", F.lit(seed)), F.lit(shards)).alias("shard")))
     asked = (rows.where("asks").select("vec_id", "vector")
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
 
@@ -163,7 +174,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         points = points.sort_values("vec_id")
         original, ids = np.stack(points["vector"].to_numpy()), points["vec_id"].to_numpy()
-        graph = PrunedGraph(_lifted(original, longest), degree)
+        different, node = _different(_lifted(original, longest))
+        graph = PrunedGraph(different, degree)
+        members, count = np.argsort(node, kind="stable"), np.bincount(node)
+        start = np.cumsum(count) - count
         out = []
         for low in range(0, len(asked), 512):
             part = asked.iloc[low:low + 512]
@@ -171,11 +185,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
             found, _ = graph.search(np.hstack([queries, np.zeros((len(queries), 1))]), max(beam, 2 * k))
             line, place = np.nonzero(found >= 0)
             hit = found[line, place]
-            out.append(pd.DataFrame({"query_id": part["vec_id"].to_numpy()[line], "vec_id": ids[hit],
-                                     "score": np.einsum("nd,nd->n", queries[line], original[hit])}))
-        out = pd.concat(out)
-        out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return out.groupby("query_id").head(k)
+            # a node stands for all vectors that are equal to it
+            times = count[hit]
+            line = np.repeat(line, times)
+            hit = members[np.repeat(start[hit] - np.cumsum(times) + times, times) + np.arange(len(line))]
+            score = np.concatenate([np.einsum("nd,nd->n", queries[line[i:i + 65_536]], original[hit[i:i + 65_536]])
+                                    for i in range(0, len(line), 65_536)])
+            best = pd.DataFrame({"query_id": part["vec_id"].to_numpy()[line], "vec_id": ids[hit], "score": score})
+            best = best[best["query_id"] != best["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            out.append(best.groupby("query_id").head(k))
+        return pd.concat(out)
 
     found = (points.groupBy("shard").cogroup(asked.groupBy("shard"))
              .applyInPandas(answer, "query_id long, vec_id long, score double"))

@@ -199,6 +199,20 @@ def test_vector_search_recall(spark):
     assert hits >= 0.9 * 450
 
 
+def test_vector_search_finds_copies(spark):
+    draw = np.random.default_rng(4)
+    # 20 groups of 15 copies among vectors that stand alone
+    points = np.concatenate([np.repeat(draw.integers(-9, 10, (20, 8)), 15, axis=0), draw.integers(-4, 5, (300, 8))]).astype(float)
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    rows = vector_search.nearest(table, F.col("vec_id") % 15 == 0, k=10, shard_rows=400).collect()
+    hits = 0
+    for q in range(0, 600, 15):
+        score = points @ points[q]
+        score[q] = -np.inf
+        hits += len({r["vec_id"] for r in rows if r["query_id"] == q} & set(np.lexsort((np.arange(600), -score))[:10].tolist()))
+    assert len(rows) == 400 and hits >= 0.98 * 400
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where("doc_id < 0")
     model = language.fit(none)
