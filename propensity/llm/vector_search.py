@@ -20,15 +20,19 @@ from propensity.llm.common import stored
 class PrunedGraph:
     """A directed graph over one shard's vectors with bounded out-degree."""
 
-    def __init__(self, points: np.ndarray, degree: int = 32, beam: int = 64, relax: float = 1.2, seed: int = 7):
+    def __init__(self, points: np.ndarray, degree: int = 32, beam: int = 64, relax: float = 1.2, seed: int = 7,
+                 edges: np.ndarray | None = None):
+        """Link the points, or take the ``edges`` that a graph over the same points had."""
         self.points = points.astype(np.float32)
         self.norms = (self.points ** 2).sum(axis=1)
         n = len(points)
         self.degree, self.relax = min(degree, max(1, n - 1)), relax
         draw = np.random.default_rng(seed)
-        self.edges = np.full((n, self.degree), -1, dtype=np.int32)
+        self.edges = np.full((n, self.degree), -1, dtype=np.int32) if edges is None else edges
         order = draw.permutation(n)
         self.entry = int(order[0])
+        if edges is not None:
+            return
         # ever larger batches join the graph; a second round refines the early ones
         for refining in (False, True):
             done = 0
@@ -142,8 +146,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(wide, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 8_192, degree: int = 32,
-            beam: int = 128, seed: int = 7, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 8_192, query_rows: int = 8_192,
+            degree: int = 32, beam: int = 128, seed: int = 7, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors by inner product that the search finds.
 
     Queries are the rows for which ``is_query`` holds; candidates are all rows
@@ -152,32 +156,42 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
     smaller id.  Vectors that are null, zero or hold a null or non-finite
     component take no part, nor do rows without an id.  All vectors must have
     one length.  Shards hold about ``shard_rows`` rows, so the work grows with
-    queries times shards, each query touching a small part of a shard.
+    queries times shards, each query touching a small part of a shard.  A task
+    holds one shard and about ``query_rows`` queries at a time.
     """
     spark = vectors.sparkSession
     rows = stored(vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
                   .select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           is_query.alias("asks")), "vectors")
     wide = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    total, longest = rows.agg(F.count(F.lit(1)), F.sqrt(F.max(wide))).first()
-    shards = max(1, -(-total // shard_rows))
+    total, queries, longest = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.sqrt(F.max(wide))).first()
+    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-queries // query_rows))
     # of equal vectors, no query can return more than the first k besides itself
     same = Window.partitionBy("vector").orderBy("vec_id")
     points = (rows.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1)
               .select("vec_id", "vector", F.pmod(F.xxhash64("vector", F.lit(seed)), F.lit(shards)).alias("shard")))
-    asked = (rows.where("asks").select("vec_id", "vector")
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    asked = (rows.where("asks").select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(blocks)).alias("block"))
+             .withColumn("shard", each(shards)))
+
+    def link(points: pd.DataFrame) -> pd.DataFrame:
+        """One shard's vectors with their nodes; the first of each node has its edges."""
+        points = points.sort_values("vec_id")
+        different, node = _different(_lifted(np.stack(points["vector"].to_numpy()), longest))
+        edges = np.full(len(points), None, dtype=object)
+        for place, line in zip(np.unique(node, return_index=True)[1], PrunedGraph(different, degree).edges):
+            edges[place] = line
+        return points.assign(node=node, edges=edges)
 
     def answer(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         """Each query's best vectors in one shard, scored in double precision."""
         if points.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        points = points.sort_values("vec_id")
+        points = points.sort_values("node", kind="stable")
         original, ids = np.stack(points["vector"].to_numpy()), points["vec_id"].to_numpy()
-        different, node = _different(_lifted(original, longest))
-        graph = PrunedGraph(different, degree)
-        members, count = np.argsort(node, kind="stable"), np.bincount(node)
+        count = np.bincount(points["node"])
         start = np.cumsum(count) - count
+        graph = PrunedGraph(_lifted(original[start], longest), edges=np.stack(points["edges"].dropna().to_numpy()))
         out = []
         for low in range(0, len(asked), 512):
             part = asked.iloc[low:low + 512]
@@ -188,7 +202,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
             # a node stands for all vectors that are equal to it
             times = count[hit]
             line = np.repeat(line, times)
-            hit = members[np.repeat(start[hit] - np.cumsum(times) + times, times) + np.arange(len(line))]
+            hit = np.repeat(start[hit] - np.cumsum(times) + times, times) + np.arange(len(line))
             score = np.concatenate([np.einsum("nd,nd->n", queries[line[i:i + 65_536]], original[hit[i:i + 65_536]])
                                     for i in range(0, len(line), 65_536)])
             best = pd.DataFrame({"query_id": part["vec_id"].to_numpy()[line], "vec_id": ids[hit], "score": score})
@@ -196,7 +210,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int =
             out.append(best.groupby("query_id").head(k))
         return pd.concat(out)
 
-    found = (points.groupBy("shard").cogroup(asked.groupBy("shard"))
+    graphs = stored(points.groupBy("shard").applyInPandas(link, "vec_id long, vector array<double>, shard long, node int, edges array<int>"), "graphs")
+    found = (graphs.withColumn("block", each(blocks)).groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
              .applyInPandas(answer, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -213,6 +213,14 @@ def test_vector_search_finds_copies(spark):
     assert len(rows) == 400 and hits >= 0.98 * 400
 
 
+def test_vector_search_takes_queries_in_blocks(spark):
+    points = np.random.default_rng(6).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    search = lambda **sizes: vector_search.nearest(table, F.lit(True), k=5, shard_rows=150, **sizes)
+    expected = {tuple(r) for r in search().collect()}
+    assert len(expected) == 1500 and {tuple(r) for r in search(query_rows=50).collect()} == expected
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where("doc_id < 0")
     model = language.fit(none)
