@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from propensity.llm.common import stored
 from propensity.llm.packing import word_count
 
-FEATURES = 1 << 15
+FEATURES = 1 << 18
 
 
 def _with_words(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
@@ -48,7 +48,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], max_labe
     if rows.isEmpty():
         raise ValueError("no document has a label of these domains")
     fitted = LogisticRegression(labelCol="_domain", family="multinomial", regParam=1e-4, standardization=False,
-                                maxIter=40, probabilityCol="probability").fit(rows)
+                                maxIter=60, probabilityCol="probability").fit(rows)
     return PipelineModel([hashed, fitted])
 
 

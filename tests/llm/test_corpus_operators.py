@@ -12,6 +12,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 import xxhash
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from propensity.llm import exact_dedup, language, mixing, packing, repeats, scoring, sharding, simhash, url_lists, vector_search
@@ -171,6 +172,18 @@ def test_mixing_meets_its_targets(spark):
     assert len(rates) == 81 and min(r["rate"] for r in rates) >= 0
 
 
+def test_mixing_tells_single_words_apart(spark):
+    # two words that the low 15 bits of their hashes do not tell apart
+    hashed, seen = HashingTF(numFeatures=1 << 18), {}
+    for word in (f"w{i}" for i in range(5_000)):
+        other = seen.setdefault(hashed.indexOf(word) % (1 << 15), word)
+        if hashed.indexOf(other) != hashed.indexOf(word):
+            break
+    docs = spark.createDataFrame([(i, (word, other)[i % 2], "gb"[i % 2]) for i in range(40)], "doc_id long, text string, domain string")
+    model = mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain"), ["g", "b"])
+    assert all(r["membership"][r["doc_id"] % 2] > 0.9 for r in mixing.mix(docs, model, {"g": 0.5, "b": 0.5}).collect())
+
+
 def test_url_lists_follow_their_dates(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame([("ads", "*.shop.example", day(5), True), ("ads", "*.shop.example", day(10), False),
