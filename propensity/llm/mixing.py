@@ -8,6 +8,7 @@ tokens of each domain, summed over the corpus, meet the targets.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -73,8 +74,10 @@ def mix(docs: DataFrame, model: PipelineModel, shares: Mapping[str, float], tole
     how often the document is to be used on average (0: never).  Null and
     empty texts have no tokens; their rate follows from the membership of a
     text without words.  A domain that no document belongs to cannot be
-    filled; the others come as near to their targets as they can.  Columns
-    other than the two named ones play no part.
+    filled; the others come as near to their targets as they can.  Each domain
+    is to be within ``tolerance`` of its own target (of all tokens if that is
+    0); a warning tells what was reached if ``max_steps`` do not suffice.
+    Columns other than the two named ones play no part.
     """
     domains = list(shares)
     learned = model.stages[-1].numClasses
@@ -91,10 +94,15 @@ def mix(docs: DataFrame, model: PipelineModel, shares: Mapping[str, float], tole
         # residuals weigh by the inverse curvature, so that a full step is always safe
         curvature = np.array(first[1:], dtype=float).reshape(len(domains), -1)
         weight = np.linalg.inv(curvature + 1e-6 * total * np.eye(len(domains)))
-        for _ in range(max_steps):
+        allowed = tolerance * np.where(target > 0, target, total)
+        for left in range(max_steps, -1, -1):
             rate = _rate(p, steps)
             now = np.array(rows.agg(*(F.sum(F.col("n_tokens") * p[d] * rate) for d in size)).first(), dtype=float)
-            if np.abs(now - target).max() <= tolerance * total:
+            if (np.abs(now - target) <= allowed).all():
+                break
+            if not left:
+                reached = ", ".join(f"{d} {x / total:.4%} of {t / total:.4%}" for d, x, t in zip(domains, now, target))
+                warnings.warn(f"domains missed their targets after {max_steps} steps: {reached}", stacklevel=2)
                 break
             steps.append((weight @ (now - target)).tolist())
     return rows.withColumn("rate", _rate(p, steps))

@@ -172,6 +172,17 @@ def test_mixing_meets_its_targets(spark):
     assert len(rates) == 81 and min(r["rate"] for r in rates) >= 0
 
 
+def test_mixing_holds_rare_domains_to_their_own_targets(spark):
+    rows = [(i, "good " * 9 if i % 50 else "bad " * 9, "g" if i % 50 else "b") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain"), ["g", "b"])
+    # the corpus has 2 % of the rare domain: that is within 2 % of all tokens, but twice the target
+    rates = mixing.mix(docs, model, {"g": 0.99, "b": 0.01}, tolerance=0.02).collect()
+    assert sum(r["rate"] * r["n_tokens"] * r["membership"][1] for r in rates) / 3600 == pytest.approx(0.01, rel=0.02)
+    with pytest.warns(UserWarning, match="missed their targets"):
+        mixing.mix(docs, model, {"g": 0.99, "b": 0.01}, max_steps=0)
+
+
 def test_mixing_tells_single_words_apart(spark):
     # two words that the low 15 bits of their hashes do not tell apart
     hashed, seen = HashingTF(numFeatures=1 << 18), {}
