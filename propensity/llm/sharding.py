@@ -10,6 +10,7 @@ it received.  The result is a uniform shuffle whose shard sizes hold exactly.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -41,13 +42,20 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.nd
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    """A hypergeometric draw; above the generator's range, its normal limit."""
+    """A hypergeometric draw; above the generator's range, by inversion of the law itself."""
     if good + bad < 1_000_000_000:
         return int(draw.hypergeometric(good, bad, sample))
     total = good + bad
     mean = sample * good / total
     spread = (mean * (bad / total) * ((total - sample) / max(1, total - 1))) ** 0.5
-    return int(min(max(round(draw.normal(mean, spread)), sample - bad, 0), good, sample))
+    # what lies farther out has a chance below 1e-25, less than a random double can tell from 0
+    reach = math.ceil(12 * spread + 40)
+    low, high = max(0, sample - bad, int(mean) - reach), min(good, sample, int(mean) + reach)
+    x = np.arange(low, high, dtype=np.float64)
+    growth = np.log((good - x) * (sample - x) / ((x + 1) * (bad - sample + x + 1)))
+    chances = np.concatenate([[0.0], np.cumsum(growth)])
+    up_to = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(up_to, draw.random() * up_to[-1], side="right"))
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 7, rows_per_block: int = 200_000,

@@ -116,6 +116,15 @@ def test_shards_are_even_and_gapless(docs):
         assert (r["size"], r["text_crc32"]) == (len(raw(TEXTS[r["doc_id"]])) + 8, zlib.crc32(raw(TEXTS[r["doc_id"]])))
 
 
+def test_large_tables_are_dealt_by_the_exact_law():
+    draw, good, bad = np.random.default_rng(8), 500_000_000, 1_500_000_000
+    got = np.bincount([sharding._hypergeometric(draw, good, bad, 3) for _ in range(20_000)], minlength=4) / 20_000
+    assert got == pytest.approx([math.comb(3, n) * 0.25 ** n * 0.75 ** (3 - n) for n in range(4)], abs=0.015)
+    many = [sharding._hypergeometric(draw, good, bad, 200_000) for _ in range(4_000)]
+    assert np.mean(many) == pytest.approx(50_000, abs=15) and np.std(many) == pytest.approx(193.6, rel=0.06)
+    assert sharding._hypergeometric(draw, good, bad, good + bad) == good
+
+
 def test_buckets_pad_least():
     lengths = sorted(random.choices(range(1, 40), k=60))
     values, rows = np.unique(lengths, return_counts=True)
