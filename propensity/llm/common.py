@@ -135,3 +135,22 @@ def with_rank(df: DataFrame, group: str, order: Column, name: str, rows_per_part
             .join(shifts, (F.col(group) == F.col("_g")) & (F.col("_part") == F.col("_p")))
             .withColumn(name, F.col("_shift") + F.col("_at") - 1)
             .drop("_order", "_part", "_g", "_p", "_shift", "_at"))
+
+
+def in_order(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add each row's place in its ``group`` (``rank``, from 0, ascending by
+    ``order``, nulls first) and the group's row count (``total``).
+
+    The rows are dealt by ranges of group and order together, so that a large
+    group lies in many parts; each part is numbered on its own and shifted by
+    the rows of the parts before it.
+    """
+    parts = stored(df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()), "ranges")
+    whole = Window.partitionBy(group)
+    shifts = (parts.groupBy(group, "_part").count()
+              .select(F.col(group).alias("_g"), F.col("_part").alias("_p"), F.sum("count").over(whole).alias("total"),
+                      F.coalesce(F.sum("count").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                                 F.lit(0)).alias("_shift")))
+    return (parts.withColumn("_at", F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)))
+            .join(shifts, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p")))
+            .withColumn("rank", F.col("_shift") + F.col("_at") - 1).drop("_part", "_g", "_p", "_shift", "_at"))

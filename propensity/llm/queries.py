@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import exact_dedup, language, mixing, packing, repeats, scoring, sharding, simhash, vector_search
+from propensity.llm import exact_dedup, language, minhash, mixing, packing, repeats, scoring, sharding, simhash, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +35,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform shuffle of all documents into 24 shards of equal row counts."""
     shards = sharding.shuffle_into_shards(_table(spark, folder, "documents"))
