@@ -69,8 +69,12 @@ def sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), np.bitwise_or.reduce(low, axis=2).view(np.int64)
 
 
-def _sketched(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's hash in two halves, ``shingles``, ``bands`` and ``low``."""
+def _lists(values: np.ndarray, lengths: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(values.ravel().view(np.int64)))
+
+
+def _sketched(texts: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, the set's hash in two halves, ``bands`` and ``low``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(1)):
@@ -80,15 +84,25 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
                 if some:
                     bands[some], low[some] = sketches([sets[i] for i in some])
                 halves = [[int(f(s).sum(dtype=np.uint64).view(np.int64)) for s in sets] for f in (mix64, lambda s: mix64(s ^ _ODD[9]))]
-                lists = lambda values, width: pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * width, pa.int32()), pa.array(values.ravel()))
-                shingles = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(h, pa.int64()) for h in halves),
-                     shingles, lists(bands, bands.shape[1]), lists(low, low.shape[1])],
-                    ["doc_id", "n_shingles", "left", "right", "shingles", "bands", "low"])
+                     _lists(bands, [BANDS] * len(sets)), _lists(low, [low.shape[1]] * len(sets))],
+                    ["doc_id", "n_shingles", "left", "right", "bands", "low"])
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, left long, right long, bands array<long>, low array<long>")
+
+
+def _full_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``node`` and the ``shingles`` of its text."""
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_blocks(batch.column(1)):
+                sets = shingle_sets(data, offsets, words)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), _lists(np.concatenate(sets), [len(s) for s in sets])],
+                                                 ["node", "shingles"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, left long, right long, shingles array<long>, bands array<long>, low array<long>")
+    return texts.mapInArrow(sets_of, f"node {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
 
 
 def least_matches(similarity: float) -> int:
@@ -107,14 +121,16 @@ def _matches(a: Column, b: Column) -> Column:
     return F.lit(MINIMA) - F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda total, x: total + x)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough.
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts' full sets are similar enough.
 
     A node that many pairs name as ``b`` meets them in parts, each with a copy
     of its set."""
     pairs = stored(pairs, "candidates")
     parts = pairs.groupBy(F.col("b").alias("_b")).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts"))
     dealt = stored(pairs.join(parts, F.col("b") == F.col("_b")).select("a", "b", F.pmod(F.xxhash64("a"), F.col("_parts")).alias("part")), "candidates")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("_n")).distinct()
+    sets = stored(_full_sets(texts.join(named, F.col("doc_id") == F.col("_n"), "left_semi"), words), "shingles")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = (dealt.select("b", "part").distinct().join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     both = F.size(F.array_intersect("x", "y"))
@@ -122,15 +138,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b").distinct())
 
 
-def _across(buckets: DataFrame, roots: DataFrame, percent: int, partners: int) -> DataFrame:
+def _across(buckets: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, partners: int) -> DataFrame:
     """Candidates between different components that share a band's key.
 
     Each key's main component is that of its smallest node; all other nodes
     are compared with the whole bucket, part by part.  A node names its
     ``partners`` most similar candidates; ``more`` tells that it had others.
     """
-    known = buckets.join(roots.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left").withColumn("root", F.coalesce("root", "node")).drop("_n")
-    known = stored(known, "buckets")
+    known = stored(buckets.join(roots.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
+                   .select("key", "node", F.coalesce("root", "node").alias("root")), "buckets")
     mixed = (known.groupBy(F.col("key").alias("_key"))
              .agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.min(F.struct("node", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("rows"))
              .where("_low != _high").drop("_low", "_high"))
@@ -141,7 +157,8 @@ def _across(buckets: DataFrame, roots: DataFrame, percent: int, partners: int) -
     # as one to be found, a node goes to one part of each group of asking nodes; as an asking one, to all parts of its own group
     found = F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda j: F.struct(spread(held).alias("i"), j.alias("j"), F.lit(False).alias("asking")))
     asks = F.transform(F.sequence(F.lit(0), held - 1), lambda i: F.struct(i.alias("i"), spread(F.col("askers")).alias("j"), F.lit(True).alias("asking")))
-    dealt = (open_ones.join(asking, F.col("key") == F.col("_k"))
+    sketched = nodes.select(F.col("node").alias("_n"), "n_shingles", "low")
+    dealt = (open_ones.join(asking, F.col("key") == F.col("_k")).join(sketched, F.col("node") == F.col("_n"))
              .select("key", "node", "root", "n_shingles", "low", F.explode(F.when(F.col("asks"), F.concat(found, asks)).otherwise(found)).alias("p"))
              .select("key", "node", "root", "n_shingles", "low", "p.*"))
     tasks = max(int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")), open_ones.count() // (8 * PART_ROWS))
@@ -195,26 +212,25 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     candidate is left out.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows = stored(_sketched(texts, shingle_words), "shingles")
+    rows = stored(_sketched(texts, shingle_words), "sketches")
     # equal sets are one node, named by their smallest id
-    some = rows.where("n_shingles > 0 and doc_id is not null")
-    nodes = stored(some.groupBy("left", "right").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "low")).alias("s"))
+    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("left", "right")
+                   .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "low")).alias("s"))
                    .select(F.col("s.doc_id").alias("node"), "s.n_shingles", "s.bands", "s.low", "left", "right"), "nodes")
-    sets = (some.select(F.col("doc_id").alias("node"), "left", "right", "shingles")
-            .join(nodes.select("node", "left", "right"), ["node", "left", "right"], "left_semi").dropDuplicates(["node", "left", "right"]))
-    buckets = nodes.select("node", "n_shingles", "low", F.explode("bands").alias("key"))
-    first = (buckets.groupBy(F.col("key").alias("_key")).agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
-    starts = (nodes.select(F.col("node").alias("a"), F.explode("bands").alias("key")).join(first, F.col("key") == F.col("_key"))
-              .where("a != b").select("a", "b").distinct())
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    shared = keys.groupBy(F.col("key").alias("_key")).agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    buckets = stored(keys.join(shared, F.col("key") == F.col("_key")).select("key", "node", "first"), "buckets")
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n{name}"), F.col("low").alias(f"low{name}"))
     alike = ((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (_matches(F.col("lowa"), F.col("lowb")) >= least_matches(percent / 100)))
-    links = stored(_confirmed(starts.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b").distinct(), sets, percent), "links")
+    starts = buckets.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    confirmed = lambda pairs: stored(_confirmed(pairs, texts, shingle_words, percent), "links")
+    links = confirmed(starts.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b").distinct())
     roots, partners = connected_components(links), 4
     while True:
-        found = stored(_across(buckets, roots, percent, partners), "candidates")
+        found = stored(_across(buckets, nodes, roots, percent, partners), "candidates")
         if found.isEmpty():
             break
-        more = stored(_confirmed(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), sets, percent), "links")
+        more = confirmed(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = connected_components(links)
