@@ -27,7 +27,9 @@ BANDS, BAND_ROWS = 24, 4
 #: Standard errors by which an estimate may fall short of the threshold.
 MARGIN = 5.5
 #: Sketches that a task compares with each other at a time.
-PART_ROWS = 2_048
+PART_ROWS = 1_024
+#: Different shingles whose occurrences a task counts at a time.
+SHINGLES_AT_ONCE = 4_096
 
 _ODD = mix64(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _EVERY_OTHER = 0x5555555555555555
@@ -93,8 +95,8 @@ def _sketched(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, left long, right long, bands array<long>, low array<long>")
 
 
-def _full_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``node`` and the ``shingles`` of its text."""
+def _full_sets(texts: DataFrame, named: DataFrame, words: int) -> DataFrame:
+    """``node`` and the ``shingles`` of its text, for the nodes in ``named``'s column ``_n``."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(1)):
@@ -102,7 +104,8 @@ def _full_sets(texts: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), _lists(np.concatenate(sets), [len(s) for s in sets])],
                                                  ["node", "shingles"])
 
-    return texts.mapInArrow(sets_of, f"node {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
+    some = texts.join(named.distinct(), F.col("doc_id") == F.col("_n"), "left_semi")
+    return stored(some.mapInArrow(sets_of, f"node {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "shingles")
 
 
 def least_matches(similarity: float) -> int:
@@ -129,8 +132,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     pairs = stored(pairs, "candidates")
     parts = pairs.groupBy(F.col("b").alias("_b")).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts"))
     dealt = stored(pairs.join(parts, F.col("b") == F.col("_b")).select("a", "b", F.pmod(F.xxhash64("a"), F.col("_parts")).alias("part")), "candidates")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("_n")).distinct()
-    sets = stored(_full_sets(texts.join(named, F.col("doc_id") == F.col("_n"), "left_semi"), words), "shingles")
+    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("_n")), words)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = (dealt.select("b", "part").distinct().join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     both = F.size(F.array_intersect("x", "y"))
@@ -138,12 +140,60 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
             .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b").distinct())
 
 
-def _across(buckets: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int, partners: int) -> DataFrame:
-    """Candidates between different components that share a band's key.
+def _common_shingles(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """The size of each set's intersection with each other one."""
+    common = np.intersect1d(np.concatenate(x), np.concatenate(y))
+    total = np.zeros((len(x), len(y)), np.float32)
+    cells = []
+    for sets in (x, y):
+        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.minimum(np.searchsorted(common, flat), len(common) - 1) if len(common) else np.zeros(len(flat), np.int64)
+        known = common[place] == flat if len(common) else np.zeros(len(flat), bool)
+        order = np.argsort(place[known], kind="stable")
+        cells.append((place[known][order], owner[known][order]))
+    for low in range(0, len(common), SHINGLES_AT_ONCE):
+        width = min(SHINGLES_AT_ONCE, len(common) - low)
+        parts = []
+        for (place, owner), sets in zip(cells, (x, y)):
+            some = slice(*np.searchsorted(place, [low, low + width]))
+            has = np.zeros((len(sets), width), np.float32)
+            has[owner[some], place[some] - low] = 1
+            parts.append(has)
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def _joining(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the links between lines and columns, so few that they still join all
+    components that the links join.  ``left`` and ``right`` are the
+    components (from 0) that lines and columns belong to so far."""
+    top = np.arange(max(left.max(), right.max()) + 1)
+    lines, columns = [], []
+    while True:
+        while (top[top] != top).any():
+            top = top[top]
+        linked = linked & (top[left][:, None] != top[right])
+        line = np.flatnonzero(linked.any(axis=1))
+        if not len(line):
+            return np.array(lines, np.int64), np.array(columns, np.int64)
+        for i, j in zip(line.tolist(), linked[line].argmax(axis=1).tolist()):
+            a, b = int(left[i]), int(right[j])
+            while top[a] != a:
+                a = int(top[a])
+            while top[b] != b:
+                b = int(top[b])
+            if a != b:
+                top[max(a, b)] = min(a, b)
+                lines.append(i)
+                columns.append(j)
+
+
+def _across(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, roots: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join components which share a band's key.
 
     Each key's main component is that of its smallest node; all other nodes
-    are compared with the whole bucket, part by part.  A node names its
-    ``partners`` most similar candidates; ``more`` tells that it had others.
+    are compared with the whole bucket, part by part: first by their
+    sketches, then, where these come near enough, on their full sets.
     """
     known = stored(buckets.join(roots.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
                    .select("key", "node", F.coalesce("root", "node").alias("root")), "buckets")
@@ -157,17 +207,19 @@ def _across(buckets: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int
     # as one to be found, a node goes to one part of each group of asking nodes; as an asking one, to all parts of its own group
     found = F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda j: F.struct(spread(held).alias("i"), j.alias("j"), F.lit(False).alias("asking")))
     asks = F.transform(F.sequence(F.lit(0), held - 1), lambda i: F.struct(i.alias("i"), spread(F.col("askers")).alias("j"), F.lit(True).alias("asking")))
-    sketched = nodes.select(F.col("node").alias("_n"), "n_shingles", "low")
-    dealt = (open_ones.join(asking, F.col("key") == F.col("_k")).join(sketched, F.col("node") == F.col("_n"))
-             .select("key", "node", "root", "n_shingles", "low", F.explode(F.when(F.col("asks"), F.concat(found, asks)).otherwise(found)).alias("p"))
-             .select("key", "node", "root", "n_shingles", "low", "p.*"))
-    tasks = max(int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")), open_ones.count() // (8 * PART_ROWS))
+    sets = (_full_sets(texts, open_ones.select(F.col("node").alias("_n")), words)
+            .join(nodes.select(F.col("node").alias("_n"), "low"), F.col("node") == F.col("_n")).select("_n", "low", "shingles"))
+    dealt = (open_ones.join(asking, F.col("key") == F.col("_k"))
+             .select("key", "node", "root", F.explode(F.when(F.col("asks"), F.concat(found, asks)).otherwise(found)).alias("p"))
+             .groupBy("key", "node", "root", "p.i", "p.j").agg(F.bool_or("p.asking").alias("asking"), F.bool_or(~F.col("p.asking")).alias("held"))
+             .join(sets, F.col("node") == F.col("_n")).drop("_n"))
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), open_ones.count() // (4 * PART_ROWS))
     least = least_matches(percent / 100)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"a": [], "b": []})]
         for _, some in rows.groupby(["key", "i", "j"], sort=False):
-            asking, held = some[some["asking"]], some[~some["asking"]]
+            asking, held = some[some["asking"]], some[some["held"]]
             if asking.empty or held.empty:
                 continue
             x, y = (np.stack(side["low"].to_numpy()).view(np.uint64) for side in (asking, held))
@@ -175,19 +227,22 @@ def _across(buckets: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int
             for word in range(x.shape[1]):
                 bits = x[:, word, None] ^ y[:, word]
                 agree -= np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(_EVERY_OTHER))
-            sizes = [side["n_shingles"].to_numpy() for side in (asking, held)]
-            small, large = np.minimum.outer(*sizes), np.maximum.outer(*sizes)
-            agree[(asking["root"].to_numpy()[:, None] == held["root"].to_numpy()) | (small * 100 < large * percent)] = -1
-            count = (agree >= least).sum(axis=1)
-            best = np.argsort(-agree, axis=1, kind="stable")[:, :partners]
-            line, place = np.nonzero(np.take_along_axis(agree, best, axis=1) >= least)
-            a, b = asking["node"].to_numpy()[line], held["node"].to_numpy()[best[line, place]]
-            out.append(pd.DataFrame({"a": a, "b": b, "more": count[line] > partners}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "more": []})
+            near = (agree >= least) & (asking["root"].to_numpy()[:, None] != held["root"].to_numpy())
+            lines, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if not len(lines):
+                continue
+            asking, held = asking.iloc[lines], held.iloc[columns]
+            x, y = list(asking["shingles"]), list(held["shingles"])
+            both = _common_shingles(x, y)
+            union = np.add.outer([len(s) for s in x], [len(s) for s in y]) - both
+            _, component = np.unique(np.concatenate([asking["root"], held["root"]]), return_inverse=True)
+            line, column = _joining(near[np.ix_(lines, columns)] & (both * 100 >= union * percent), component[:len(x)], component[len(x):])
+            out.append(pd.DataFrame({"a": asking["node"].to_numpy()[line], "b": held["node"].to_numpy()[column]}))
+        return pd.concat(out[1:] or out)
 
     id_type = buckets.schema["node"].dataType.simpleString()
-    return (dealt.withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks))).groupBy("task")
-            .applyInPandas(compare, f"a {id_type}, b {id_type}, more boolean"))
+    return (dealt.withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks))).repartition(tasks, "task").groupBy("task")
+            .applyInPandas(compare, f"a {id_type}, b {id_type}").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,9 +262,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
 
     Bands find a pair at the threshold with a probability of 1 - 2e-8, more
     similar ones with a higher one.  First every text is compared with the
-    smallest id under each of its keys, then with texts of other groups under
-    them, in passes that allow four times as many partners each, until no
-    candidate is left out.
+    smallest id under each of its keys, then with the texts under them that
+    this left in other groups.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = stored(_sketched(texts, shingle_words), "sketches")
@@ -223,20 +277,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n{name}"), F.col("low").alias(f"low{name}"))
     alike = ((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (_matches(F.col("lowa"), F.col("lowb")) >= least_matches(percent / 100)))
     starts = buckets.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    confirmed = lambda pairs: stored(_confirmed(pairs, texts, shingle_words, percent), "links")
-    links = confirmed(starts.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b").distinct())
-    roots, partners = connected_components(links), 4
-    while True:
-        found = stored(_across(buckets, nodes, roots, percent, partners), "candidates")
-        if found.isEmpty():
-            break
-        more = confirmed(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = connected_components(links)
-        if found.where("more").isEmpty():
-            break
-        partners *= 4
+    links = stored(_confirmed(starts.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b").distinct(), texts, shingle_words, percent), "links")
+    more = stored(_across(buckets, nodes, texts, connected_components(links), shingle_words, percent), "links")
+    roots = connected_components(links.unionByName(more))
     groups = (nodes.join(roots.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
               .select(F.col("left").alias("_left"), F.col("right").alias("_right"), F.coalesce("root", "node").alias("_component")))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("_component", "doc_id")).otherwise(F.col("doc_id"))

@@ -184,7 +184,7 @@ def near_words(words: DataFrame, min_length: int = 5, part_words: int = 16_384)
             found += _near_words(some, int(some["half"].iloc[0]), int(shorter))
         return pd.concat(found[1:] or found)
 
-    near = dealt.groupBy("task").applyInPandas(compare, "word string, n_near long, form string, form_n long")
+    near = dealt.repartition(tasks, "task").groupBy("task").applyInPandas(compare, "word string, n_near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("rarity"), "form")).alias("best")
     return (near.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)
             .select("word", "n_near", "best.form", (-F.col("best.rarity")).alias("form_n")))

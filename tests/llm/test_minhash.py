@@ -50,7 +50,7 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("part_rows", [2_048, 7])
+@pytest.mark.parametrize("part_rows", [1_024, 7])
 def test_components_match_all_pairs(spark, monkeypatch, part_rows):
     monkeypatch.setattr(minhash, "PART_ROWS", part_rows)
     texts = made_up_texts()
