@@ -139,6 +139,8 @@ def decode(document: bytes) -> dict:
             points = [(_number(p.get("orig")), _number(p.get("norm"))) for p in _children(norm, "LinearNorm")]
             if len(points) < 2:
                 raise ModelFormatError(f"derived field {d.get('name')!r} needs two LinearNorm points")
+            if len({orig for orig, _ in points}) < len(points):
+                raise ModelFormatError(f"derived field {d.get('name')!r} has two LinearNorm points at one place")
             derived[d.get("name")] = {"field": norm.get("field"), "points": sorted(points)}
     seg = _child(mining, "Segmentation")
     if seg is None or seg.get("multipleModelMethod") != "sum":
@@ -151,7 +153,10 @@ def decode(document: bytes) -> dict:
         root_node = _child(tree, "Node")
         if root_node is None:
             raise ModelFormatError("TreeModel without Node")
-        trees.append(_node(root_node))
+        try:
+            trees.append(_node(root_node))
+        except RecursionError as exc:
+            raise ModelFormatError("a tree is nested too deeply") from exc
     if not trees:
         raise ModelFormatError("no segments")
     return {"inputs": inputs, "target": target, "derived": derived, "trees": trees}
@@ -168,27 +173,38 @@ def fields_read(spec: Mapping) -> set[str]:
     return found - set(spec["derived"]) - {None}
 
 
-def decode_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: registry rows -> (model_version, model_id,
-    readable, error, spec)."""
-    for pdf in batches:
-        out = []
-        for version, model_id, doc in zip(pdf["model_version"], pdf["model_id"], pdf["model"]):
-            try:
-                spec = json.dumps(decode(bytes(doc) if doc is not None else b""))
-                out.append((version, model_id, True, None, spec))
-            except (ModelFormatError, ValueError, TypeError) as exc:  # also numbers that do not parse
-                out.append((version, model_id, False, str(exc), None))
-        yield pd.DataFrame(out, columns=["model_version", "model_id", "readable", "error", "spec"])
+DECODED_SCHEMA = "model_version string, model_id string, readable boolean, error string, spec string"
 
 
-DECODED_SCHEMA = "model_version string, model_id string, readable boolean, error string, spec string"
+def decoded(registry: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Decode every registry document on the executors: ``model_version,
+    model_id, readable, error, spec``.
 
+    With ``columns``, a document that reads any other column counts as
+    unreadable too.
+    """
+    known = None if columns is None else set(columns)
 
-def decoded(registry: DataFrame) -> DataFrame:
-    """Decode every registry document on the executors."""
-    return registry.select("model_version", "model_id", "model").mapInPandas(
-        decode_partitions, DECODED_SCHEMA)
+    def read(document: bytes | None) -> str:
+        spec = decode(bytes(document) if document is not None else b"")
+        missing = set() if known is None else fields_read(spec) - known
+        if missing:
+            raise ModelFormatError(f"unknown input columns: {', '.join(sorted(missing))}")
+        return json.dumps(spec)
+
+    def decode_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for version, model_id, doc in zip(pdf["model_version"], pdf["model_id"], pdf["model"]):
+                try:
+                    out.append((version, model_id, True, None, read(doc)))
+                except RecursionError:
+                    out.append((version, model_id, False, "trees are nested too deeply", None))
+                except (ModelFormatError, ValueError, TypeError) as exc:  # also numbers that do not parse
+                    out.append((version, model_id, False, str(exc), None))
+            yield pd.DataFrame(out, columns=["model_version", "model_id", "readable", "error", "spec"])
+
+    return registry.select("model_version", "model_id", "model").mapInPandas(decode_partitions, DECODED_SCHEMA)
 
 
 def load_spec(registry: DataFrame, version: str, model_id: str | None = None) -> dict:
@@ -289,9 +305,14 @@ def _tree_expr(node: Mapping, spec: Mapping) -> Column:
 
 
 def count_nodes(spec: Mapping) -> int:
-    def n(node):
-        return 1 + sum(n(c) for c in node.get("children", []))
-    return sum(n(t) for t in spec["trees"])
+    """Nodes of all trees; a level beyond the fiftieth counts as a whole
+    expression's worth, since nested CASEs that deep do not parse."""
+    total, level, depth = 0, list(spec["trees"]), 0
+    while level:
+        depth += 1
+        total += len(level) if depth <= 50 else MAX_EXPRESSION_NODES
+        level = [child for node in level for child in node.get("children", [])]
+    return total
 
 
 def margin(spec: Mapping) -> Column:

@@ -45,6 +45,12 @@ def transactions_per_account(flags: DataFrame) -> DataFrame:
     )
 
 
+def merged_sums(parts: DataFrame) -> DataFrame:
+    """Sums per account over disjoint sets of transactions, from the
+    :func:`transactions_per_account` rows of each set."""
+    return parts.groupBy("acct_nbr").agg(*(F.sum(c).alias(c) for c in ("n", "m", "s", *(f"q{i}" for i in QUARTERS))))
+
+
 def account_contributions(accounts: DataFrame, per_account: DataFrame,
                           types: Sequence[str]) -> DataFrame:
     """Each account's additive contribution to its customer's means.

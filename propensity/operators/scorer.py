@@ -24,16 +24,18 @@ from propensity.functions.exprs import class_from_text
 
 CLASS_KEY = "predicted_cc_acct_ind"
 PROBABILITY_KEY = "probability_1"
+END_MARK = "_end"
 REASONS = ["null", "malformed", "missing_key", "not_0_or_1", "kept"]
 
 
 def parsed(score_result: Column) -> Column:
     """Top-level members as ``map<string,string>``; null unless the whole text
-    is one JSON object (read as the only element of an array, so that nothing
-    may follow it)."""
-    found = F.from_json(F.concat(F.lit("["), score_result, F.lit("]")), "array<map<string,string>>",
+    is one JSON object (read as the first of two elements of an array, the
+    second being a known mark, so that nothing else may follow it)."""
+    found = F.from_json(F.concat(F.lit("["), score_result, F.lit(f', {{"{END_MARK}": "1"}}]')), "array<map<string,string>>",
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    ends = F.map_contains_key(F.get(found, F.lit(1)), F.lit(END_MARK))
+    return F.when((F.size(found) == 2) & ends, F.get(found, F.lit(0)))
 
 
 def predicted_class(score_result: Column, key: str = CLASS_KEY) -> Column:

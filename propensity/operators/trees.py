@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from xml.sax.saxutils import quoteattr
 
 from pyspark import StorageLevel
@@ -84,6 +85,52 @@ def fit(train: DataFrame, features: Sequence[str], label: str, step_size: float
         assembled.unpersist()
 
 
+def cross_validate(train: DataFrame, features: Sequence[str], label: str, key: str,
+                   candidates: Sequence[tuple[float, int]], folds: int = 3, n_trees: int = 20, seed: int = 42,
+                   side_by_side: int = 4) -> list[tuple[float, int, int, int]]:
+    """Fit every candidate ``(step_size, max_depth)`` once without each fold
+    and let it predict the fold left out.
+
+    A hash of ``key`` deals the rows (nulls dropped) to ``folds``, the same
+    for all candidates.  Scaling is learned with each fit, so a fold never
+    touches the model that predicts it.  Returns step size, depth, predicted
+    rows and correct ones of each candidate.  The fits of a fold share its
+    cached rows and run ``side_by_side``.
+    """
+    features = list(features)
+    complete = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in features + [label]))
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(folds)).cast("int")
+    rows = train.where(complete).select(*features, label, fold.alias("_fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = {c: [0, 0] for c in candidates}
+    try:
+        for left_out in range(folds):
+            bounds = transforms.fit_min_max(rows.where(F.col("_fold") != left_out), features)
+            if any(low is None for low, _ in bounds.values()):
+                continue  # no row is left to learn from
+            scaled = transforms.apply_min_max(rows, bounds, keep=[label, "_fold"])
+            points = (VectorAssembler(inputCols=features, outputCol="_x").transform(scaled)
+                      .select("_x", F.col(label).cast("double").alias("_y"), "_fold").persist(StorageLevel.MEMORY_AND_DISK))
+
+            def measure(candidate: tuple[float, int]) -> None:
+                gbt = GBTClassifier(featuresCol="_x", labelCol="_y", stepSize=candidate[0], maxDepth=candidate[1],
+                                    maxIter=n_trees, seed=seed)
+                model = gbt.fit(points.where(F.col("_fold") != left_out))
+                predicted = (F.get(vector_to_array(F.col("probability")), 1) > 0.5).cast("double")
+                found = (model.transform(points.where(F.col("_fold") == left_out))
+                         .agg(F.count(F.lit(1)), F.count_if(predicted == F.col("_y"))).first())
+                totals[candidate][0] += found[0]
+                totals[candidate][1] += found[1]
+
+            try:
+                with ThreadPoolExecutor(max_workers=side_by_side) as pool:
+                    list(pool.map(measure, totals))
+            finally:
+                points.unpersist()
+    finally:
+        rows.unpersist()
+    return [(step, depth, n, correct) for (step, depth), (n, correct) in totals.items()]
+
+
 def load(path: str, features: Sequence[str]) -> BoostedTrees:
     spark = SparkSession.getActiveSession()
     model = GBTClassificationModel.load(os.path.join(path, "ensemble"))

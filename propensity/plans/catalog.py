@@ -10,6 +10,11 @@ Parameters that a run would normally receive (model version, split, seed,
 threshold) are keyword arguments with documented defaults: the stored
 logistic version defaults to the smallest ``model_version`` in byte order,
 the imported model to the latest deployed one.
+
+Functions that need the feature table take the name or folder of a stored one
+as ``features``; without it they build their own copy and leave the stored
+table, which :func:`build_bank_features` and :func:`run_model_cycle` replace,
+as it is.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from __future__ import annotations
 import json
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,14 +46,17 @@ def _stored(spark: SparkSession, name: str) -> str:
     return os.path.join(session.warehouse_dir(spark), name)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, built from the raw extracts and stored anew."""
-    return feat.build_and_store(spark, data_dir, _stored(spark, "bank_features"))
+def _features(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """The stored feature table ``features``, or one built from the raw
+    extracts into a folder of this run."""
+    if features is not None:
+        return store.read_table(spark, features)
+    return feat.build_and_store(spark, data_dir, session.new_run_dir(spark, "features"))
 
 
-def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> modeling.Split:
-    """The stored feature table with its repeatable split (computed on the fly)."""
-    return modeling.lazy_split(_features(spark, data_dir), seed)
+def _split(spark: SparkSession, data_dir: str, features: str | None = None, seed: int = 42) -> modeling.Split:
+    """The feature table with its repeatable split (computed on the fly)."""
+    return modeling.lazy_split(_features(spark, data_dir, features), seed)
 
 
 def default_logit_version(spark: SparkSession, data_dir: str) -> str:
@@ -162,12 +171,12 @@ def quarter_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_bank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 29-column feature table and replace the stored one."""
-    return _features(spark, data_dir)
+    return feat.build_and_store(spark, data_dir, _stored(spark, "bank_features"))
 
 
-def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_features(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Feature rows that carry a label."""
-    return feat.labelled(_features(spark, data_dir))
+    return feat.labelled(_features(spark, data_dir, features))
 
 
 def customers_without_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,14 +185,14 @@ def customers_without_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
                                            raw.accounts(spark, data_dir))
 
 
-def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_balance(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Feature rows per label value (0, 1, null) with their share."""
-    return feat.label_balance(_features(spark, data_dir))
+    return feat.label_balance(_features(spark, data_dir, features))
 
 
-def min_max_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def min_max_scale_features(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Model features scaled to [0, 1] by training-split bounds, all rows."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in ms.FEATURES))
     bounds = transforms.fit_min_max(sp.train.where(complete), ms.FEATURES)
     return transforms.apply_min_max(sp.features.where(complete), bounds, keep=["cust_id"])
@@ -191,29 +200,29 @@ def min_max_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ splits
 
-def split_bank_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def split_bank_features(spark: SparkSession, data_dir: str, seed: int = 42, features: str | None = None) -> DataFrame:
     """Store the repeatable 80/20 split, publish the two views and report
     their row counts."""
-    result, counts = modeling.publish_split(_features(spark, data_dir),
+    result, counts = modeling.publish_split(_features(spark, data_dir, features),
                                             _stored(spark, "bank_features_split"), seed)
     counts.collect()
     return result.splits
 
 
-def exact_size_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def exact_size_split(spark: SparkSession, data_dir: str, seed: int = 42, features: str | None = None) -> DataFrame:
     """Split labelled rows into exactly 80% and 20%, repeatably."""
-    labelled = feat.labelled(_features(spark, data_dir))
+    labelled = feat.labelled(_features(spark, data_dir, features))
     return split.assign_exact(labelled, "cust_id", seed)
 
 
-def split_views(spark: SparkSession, data_dir: str, split_id: int = 1) -> DataFrame:
+def split_views(spark: SparkSession, data_dir: str, split_id: int = 1, features: str | None = None) -> DataFrame:
     """The training (1) or test (2) view of the feature table."""
-    return _split(spark, data_dir).view(split_id)
+    return _split(spark, data_dir, features).view(split_id)
 
 
-def split_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_view_counts(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Row counts of the training and test views."""
-    _, counts = modeling.publish_split(_features(spark, data_dir),
+    _, counts = modeling.publish_split(_features(spark, data_dir, features),
                                        _stored(spark, "bank_features_split"))
     return counts
 
@@ -222,90 +231,93 @@ def split_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic_propensity(spark: SparkSession, data_dir: str, version: str = "trained",
                               cond_ind_threshold: float = ms.COND_INDEX_THRESHOLD,
-                              variance_prop_threshold: float = ms.VARIANCE_PROP_THRESHOLD) -> DataFrame:
-    """Fit on the training split of the stored feature table and store the
+                              variance_prop_threshold: float = ms.VARIANCE_PROP_THRESHOLD,
+                              features: str | None = None) -> DataFrame:
+    """Fit on the training split of the feature table and store the
     model, its report, diagnostics and training profile under ``version``."""
-    _features(spark, data_dir)
-    data_conf = {"features": _stored(spark, "bank_features")}
+    if features is None:
+        features = session.new_run_dir(spark, "features")
+        feat.build_and_store(spark, data_dir, features)
+    data_conf = {"features": features}
     model_conf = {"hyperParameters": {"cond_ind_threshold": cond_ind_threshold,
                                       "variance_prop_threshold": variance_prop_threshold}}
     return jobs.train(spark, data_conf, model_conf, version,
                       _stored(spark, "model_store"))
 
 
-def logistic_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_fit_report(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Goodness of fit of the training-split logistic regression."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     report = logistic.fit(sp.train, ms.FEATURES, ms.TARGET).report_table(spark)
     return store.replace_table(report, _stored(spark, "logistic_rpt"))
 
 
-def near_dependency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_dependency_report(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Collinearity diagnostics of the model's design on the training split."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     train = sp.train.where(F.col(ms.TARGET).isNotNull())
     return diagnostics.near_dependency_report(train, ms.FEATURES)
 
 
 def logit_predict(spark: SparkSession, data_dir: str, version: str | None = None,
-                  threshold: float = 0.5) -> DataFrame:
+                  threshold: float = 0.5, features: str | None = None) -> DataFrame:
     """Every scorable feature row scored by a stored version, with its label."""
     _, coefs = _coefs(spark, data_dir, version)
-    return modeling.predictions(_features(spark, data_dir), coefs, threshold)
+    return modeling.predictions(_features(spark, data_dir, features), coefs, threshold)
 
 
 def evaluate_logistic_propensity(spark: SparkSession, data_dir: str,
-                                 version: str | None = None) -> DataFrame:
+                                 version: str | None = None, features: str | None = None) -> DataFrame:
     """Test-split metrics of a stored version (writes metrics and profile)."""
     _, coefs = _coefs(spark, data_dir, version)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     return modeling.evaluate_logistic(spark, sp.test, coefs, session.new_run_dir(spark, "evaluation"),
                                       modeling.training_edges(sp.train))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Actual against predicted class counts of a stored version on the test split."""
     _, coefs = _coefs(spark, data_dir, version)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     return metrics.confusion_matrix(modeling.predictions(sp.test, coefs), ms.TARGET,
                                     "pred_cc_acct_ind")
 
 
-def threshold_success_table(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def threshold_success_table(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Confusion counts at cutoffs 0.00 .. 0.95 on the training split."""
     _, coefs = _coefs(spark, data_dir, version)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     return diagnostics.threshold_table(modeling.predictions(sp.train, coefs), ms.TARGET,
                                        "Probability")
 
 
-def score_bank_customers(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def score_bank_customers(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Score every feature row and replace the predictions table."""
     _, coefs = _coefs(spark, data_dir, version)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     return modeling.score_customers(spark, sp.features, coefs, _stored(spark, "bank_predictions"),
                                     modeling.training_edges(sp.train),
                                     _stored(spark, "scoring_profile.json"))
 
 
-def features_with_predictions(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def features_with_predictions(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Feature rows that received a prediction from a stored version."""
     _, coefs = _coefs(spark, data_dir, version)
     # A row receives a prediction exactly when none of the version's terms is
     # null, so a filter replaces the join back to the predictions.
-    return modeling.model_rows(_features(spark, data_dir), coefs)
+    return modeling.model_rows(_features(spark, data_dir, features), coefs)
 
 
-def score_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_all_model_versions(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Every feature row scored by every stored version."""
     versions = logistic.versions_of(raw.logit_models(spark, data_dir))
-    return modeling.score_all_versions(_features(spark, data_dir), versions)
+    return modeling.score_all_versions(_features(spark, data_dir, features), versions)
 
 
-def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_versions(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Stored versions ranked by test-split f1, then accuracy, then version."""
     versions = logistic.versions_of(raw.logit_models(spark, data_dir))
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     scored = modeling.score_all_versions(sp.test, versions, keep=[ms.TARGET])
     by_version = metrics.classification_metrics(scored, ms.TARGET, "pred", by=["model_version"])
     names = spark.createDataFrame([(v,) for v in versions], "model_version string")
@@ -330,9 +342,9 @@ def store_logistic_model(spark: SparkSession, data_dir: str, version: str | None
     return store.read_versions(spark, path).select("model_version", "term", "coefficient")
 
 
-def train_and_evaluate_logistic(spark: SparkSession, data_dir: str, version: str = "fresh") -> DataFrame:
+def train_and_evaluate_logistic(spark: SparkSession, data_dir: str, version: str = "fresh", features: str | None = None) -> DataFrame:
     """Fit on the training split, store it as a new version, evaluate it on the test split."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     store_dir = session.new_run_dir(spark, "model_store")
     modeling.train_logistic(spark, sp.train, store_dir, version)
     coefs = modeling.load_model(spark, store_dir, version)
@@ -363,9 +375,9 @@ def run_model_cycle(spark: SparkSession, data_dir: str, version: str = "cycle",
 
 # ----------------------------------------------------------------- profiles
 
-def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_profile(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Profile of the training split's model features and target."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     entries = modeling.training_profile_entries(sp.train)
     store.write_json_document(
         spark, profile.profile_document(entries, sp.train.count(), {ms.TARGET: ms.TARGET_LABELS}),
@@ -373,9 +385,9 @@ def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_table(spark, entries)
 
 
-def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, rows_of, name: str) -> DataFrame:
+def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, rows_of, name: str, features: str | None) -> DataFrame:
     _, coefs = _coefs(spark, data_dir, version)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     training = modeling.training_edges(sp.train)
     rows = modeling.with_predicted_class(rows_of(sp), coefs)
     entries = modeling.drift_profile(rows, training)
@@ -384,29 +396,29 @@ def _scored_profile(spark: SparkSession, data_dir: str, version: str | None, row
     return profile.profile_table(spark, entries, drift=True)
 
 
-def evaluation_profile(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def evaluation_profile(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Profile of scored test rows and predictions on the training bins."""
-    return _scored_profile(spark, data_dir, version, lambda sp: sp.test, "evaluation_profile")
+    return _scored_profile(spark, data_dir, version, lambda sp: sp.test, "evaluation_profile", features)
 
 
-def scoring_profile(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def scoring_profile(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Profile of a scoring batch (all feature rows) on the training bins."""
-    return _scored_profile(spark, data_dir, version, lambda sp: sp.features, "scoring_profile")
+    return _scored_profile(spark, data_dir, version, lambda sp: sp.features, "scoring_profile", features)
 
 
-def univariate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def univariate_statistics(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Descriptive statistics of the continuous features on the training split."""
-    return profile.univariate_table(_split(spark, data_dir).train, ms.CONTINUOUS_FEATURES)
+    return profile.univariate_table(_split(spark, data_dir, features).train, ms.CONTINUOUS_FEATURES)
 
 
-def equal_width_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def equal_width_histogram(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Equal-width histograms of the continuous features on the training split."""
-    return profile.histogram_table(_split(spark, data_dir).train, ms.CONTINUOUS_FEATURES)
+    return profile.histogram_table(_split(spark, data_dir, features).train, ms.CONTINUOUS_FEATURES)
 
 
-def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_frequencies(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Value counts of the categorical features and the target on the training split."""
-    return profile.frequency_table(_split(spark, data_dir).train,
+    return profile.frequency_table(_split(spark, data_dir, features).train,
                                    [ms.TARGET] + ms.CATEGORICAL_FEATURES,
                                    {ms.TARGET: ms.TARGET_LABELS})
 
@@ -477,10 +489,10 @@ def rejected_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.reason_counts(raw.scorer_output(spark, data_dir))
 
 
-def evaluate_scorer_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_scorer_output(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Each scorer version's latest predictions against actual card ownership."""
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
-    labels = feat.labelled(_features(spark, data_dir)).select("cust_id", ms.TARGET)
+    labels = feat.labelled(_features(spark, data_dir, features)).select("cust_id", ms.TARGET)
     joined = latest.join(labels, "cust_id")
     return metrics.classification_metrics(joined, ms.TARGET, "y_pred", by=["model_version"])
 
@@ -512,17 +524,17 @@ def _trained_trees(spark: SparkSession, sp: modeling.Split, n_trees: int) -> tup
     return model_dir, imported.train_boosted(sp.train, model_dir, n_trees=n_trees)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20, features: str | None = None) -> DataFrame:
     """Fit the scaled boosted trees on the training split (saving scaler and
     trees for export) and score the test split."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     _, fitted = _trained_trees(spark, sp, n_trees)
     return imported.boosted_predictions(fitted, sp.test)
 
 
-def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
+def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20, features: str | None = None) -> DataFrame:
     """Test-split metrics of the boosted trees (writes metrics.json)."""
-    preds = train_boosted_trees(spark, data_dir, n_trees)
+    preds = train_boosted_trees(spark, data_dir, n_trees, features)
     result = metrics.classification_metrics(preds, ms.TARGET, "pred")
     row = result.first()
     store.write_json_document(spark, store.metrics_document(metrics.as_dict(row)),
@@ -530,18 +542,42 @@ def evaluate_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20
     return spark.createDataFrame([tuple(row)], result.schema)
 
 
+def tune_boosted_trees(spark: SparkSession, data_dir: str, learning_rates: Sequence[float] = (0.1, 0.2, 0.3),
+                       max_depths: Sequence[int] = (3, 5, 7), n_trees: int = 20, folds: int = 3,
+                       model_dir: str | None = None, features: str | None = None) -> DataFrame:
+    """Choose learning rate and depth of the boosted trees by cross-validation
+    on the training split.
+
+    One row per candidate; the chosen one has the highest accuracy (ties: the
+    smaller depth, then the smaller rate).  It is fitted again on all training
+    rows and saved in ``model_dir`` (a new folder by default), from where
+    :func:`export_boosted_trees` exports it."""
+    train = _split(spark, data_dir, features).train
+    pairs = [(float(rate), int(depth)) for rate in learning_rates for depth in max_depths]
+    found = trees.cross_validate(train, ms.FEATURES, ms.TARGET, "cust_id", pairs, folds, n_trees)
+    best = min(found, key=lambda c: (-(c[3] / c[2] if c[2] else 0.0), c[1], c[0]))
+    if best[2]:
+        imported.train_boosted(train, model_dir or session.new_run_dir(spark, "boosted_trees"), step_size=best[0],
+                               max_depth=best[1], n_trees=n_trees)
+    return spark.createDataFrame([(rate, depth, n, right / n if n else None, (rate, depth) == best[:2]) for rate, depth, n, right in found],
+                                 "learning_rate double, max_depth int, n bigint, accuracy double, chosen boolean")
+
+
 def export_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20,
-                         version: str = "boosted-trees", model_id: str = "boosted-trees") -> DataFrame:
-    """Export the trained ensemble: its node table is stored beside the
-    saved model, and the registry row holding its PMML document is returned."""
-    model_dir, _ = _trained_trees(spark, _split(spark, data_dir), n_trees)
+                         version: str = "boosted-trees", model_id: str = "boosted-trees", features: str | None = None,
+                         model_dir: str | None = None) -> DataFrame:
+    """Export the ensemble saved in ``model_dir``, or a newly trained one: its
+    node table is stored beside the saved model, and the registry row holding
+    its PMML document is returned."""
+    if model_dir is None:
+        model_dir, _ = _trained_trees(spark, _split(spark, data_dir, features), n_trees)
     store.replace_table(trees.node_table(spark, model_dir), os.path.join(model_dir, "nodes"))
     return imported.export_document(spark, model_dir, version, model_id)
 
 
-def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 20) -> DataFrame:
+def boosted_trees_roundtrip(spark: SparkSession, data_dir: str, n_trees: int = 20, features: str | None = None) -> DataFrame:
     """Trained against re-imported probabilities on the test split."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     model_dir, fitted = _trained_trees(spark, sp, n_trees)
     test = sp.test
     spec = pmml.decode(trees.export_pmml(spark, model_dir, ms.FEATURES, ms.TARGET))
@@ -564,46 +600,46 @@ def latest_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.latest_deployed(raw.model_registry(spark, data_dir))
 
 
-def score_imported_model(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def score_imported_model(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Feature rows scored by an imported PMML ensemble, with a JSON score."""
     version, _ = _imported_version(spark, data_dir, version, None)
     spec = pmml.load_spec(raw.model_registry(spark, data_dir), version)
-    return imported.score_document(_features(spark, data_dir), spec)
+    return imported.score_document(_features(spark, data_dir, features), spec)
 
 
 def evaluate_imported_model(spark: SparkSession, data_dir: str, version: str | None = None,
-                            model_id: str | None = None) -> DataFrame:
+                            model_id: str | None = None, features: str | None = None) -> DataFrame:
     """Test-split metrics of a staged imported model (not deployed)."""
     version, model_id = _imported_version(spark, data_dir, version, model_id)
     staged = imported.stage(raw.model_registry(spark, data_dir), version, model_id)
     spec = pmml.load_spec(staged, version, model_id)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     return acceptance.measure(spark, sp, spec, session.new_run_dir(spark, "evaluation"),
                               modeling.training_edges(sp.train))
 
 
-def evaluate_model_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def evaluate_model_files(spark: SparkSession, data_dir: str, folder: str, features: str | None = None) -> DataFrame:
     """Test-split metrics of every model file in ``folder``, none of which is registered."""
-    return acceptance.evaluate_files(spark, folder, _split(spark, data_dir),
+    return acceptance.evaluate_files(spark, folder, _split(spark, data_dir, features),
                                      session.new_run_dir(spark, "model_file_evaluations"))
 
 
-def score_latest_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_latest_deployed_model(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Test rows scored by the latest deployed model, valid classes only."""
     version, _ = _imported_version(spark, data_dir, None, None)
     spec = pmml.load_spec(raw.model_registry(spark, data_dir), version)
-    scored = imported.score_document(_split(spark, data_dir).test, spec)
+    scored = imported.score_document(_split(spark, data_dir, features).test, spec)
     kept, _ = imported.kept_predictions(scored)
     return kept.select("cust_id", F.col(ms.TARGET).alias("y_test"), "y_pred")
 
 
-def compare_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_imported_models(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Every PMML registry model evaluated on the test split; unreadable ones listed."""
     rows = imported.readable_specs(raw.model_registry(spark, data_dir))
     specs = {r["model_version"]: json.loads(r["spec"]) for r in rows if r["readable"]}
     ids = spark.createDataFrame([(r["model_version"], r["model_id"], bool(r["readable"])) for r in rows],
                                 "model_version string, model_id string, readable boolean")
-    test = _split(spark, data_dir).test
+    test = _split(spark, data_dir, features).test
     if specs:
         scored = imported.score_many(test, specs, ["cust_id", ms.TARGET])
         y, p = F.col(ms.TARGET), F.col("predicted_cc_acct_ind")
@@ -626,7 +662,7 @@ def compare_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_version", "model_id", "readable", *metrics.METRIC_COLUMNS, "rejected")
 
 
-def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorer_agreement(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """External scorer classes against our scoring of the same PMML versions."""
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
     versions = latest.select("model_version").distinct().collect()
@@ -637,7 +673,7 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     if not specs:
         return spark.createDataFrame([], "model_version string, compared bigint, agreed bigint, "
                                          "agreement double")
-    ours = imported.score_many(_features(spark, data_dir), specs, ["cust_id"])
+    ours = imported.score_many(_features(spark, data_dir, features), specs, ["cust_id"])
     joined = latest.join(ours.where(F.col("predicted_cc_acct_ind").isNotNull()),
                          ["model_version", "cust_id"])
     out = joined.groupBy("model_version").agg(
@@ -690,32 +726,32 @@ def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.quarter_counts(per_account, owned_accounts(spark, data_dir))
 
 
-def stream_scorer_output_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scorer_output_confusion(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Per-version confusion counts of the latest external predictions."""
     out, ckpt = incremental.paths(_stream_dir(spark, "stream_scorer_output", data_dir))
     feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'scorer_output')}*", raw.SCORER_OUTPUT)
     incremental.run(incremental.latest_predictions(feed), out, ckpt)
     latest = _stream_output(spark, out, ["model_version", "cust_id"], incremental.LATEST_VALUES,
                             "model_version string, cust_id bigint, scored_at timestamp, y_pred int")
-    labels = _features(spark, data_dir).select("cust_id", ms.TARGET)
+    labels = _features(spark, data_dir, features).select("cust_id", ms.TARGET)
     return incremental.confusion_by_version(latest, labels)
 
 
 # --------------------------------------------------------------- monitoring
 
-def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift_report(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Population stability of each continuous model feature: training split
     against the full scoring batch (feature rows with no null model input)."""
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in ms.FEATURES))
     return monitoring.feature_drift(sp.train, sp.features.where(complete))
 
 
-def score_decile_lift(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def score_decile_lift(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Probability deciles of a stored version on the test split, with
     observed uptake and lift."""
     _, coefs = _coefs(spark, data_dir, version)
-    return monitoring.decile_lift(modeling.predictions(_split(spark, data_dir).test, coefs))
+    return monitoring.decile_lift(modeling.predictions(_split(spark, data_dir, features).test, coefs))
 
 
 def scoring_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -727,17 +763,17 @@ def scoring_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- campaigns
 
-def card_campaign_list(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def card_campaign_list(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Customers without a card, ranked by their probability of opening one."""
     _, coefs = _coefs(spark, data_dir, version)
-    return campaigns.contact_list(modeling.scores(_features(spark, data_dir), coefs), raw.customers(spark, data_dir),
+    return campaigns.contact_list(modeling.scores(_features(spark, data_dir, features), coefs), raw.customers(spark, data_dir),
                                   raw.accounts(spark, data_dir), _stored(spark, "card_campaign"))
 
 
-def explain_customer_scores(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def explain_customer_scores(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
     """Each feature's part in every customer's score, against the average training customer."""
     _, coefs = _coefs(spark, data_dir, version)
-    sp = _split(spark, data_dir)
+    sp = _split(spark, data_dir, features)
     return campaigns.explanations(sp.features, sp.train, coefs)
 
 

@@ -122,11 +122,20 @@ def account_rollup(accounts: DataFrame, transactions: DataFrame,
     Output: ``cust_id``, the three ``*_acct_ind`` maxima and the partial sums
     that :func:`feature_table` turns into means.
     """
-    accounts_t = (with_type_balances(transform_accounts(accounts, fitted))
-                  .where(F.col("cust_id").isNotNull()))
-    per_account = rollup.transactions_per_account(
+    return roll_up_accounts(accounts, account_sums(transactions), fitted)
+
+
+def account_sums(transactions: DataFrame) -> DataFrame:
+    """Counts and sums of distinct transactions per account."""
+    return rollup.transactions_per_account(
         transaction_flags(transactions).select("acct_nbr", "amount", "q1_trans", "q2_trans",
                                                "q3_trans", "q4_trans"))
+
+
+def roll_up_accounts(accounts: DataFrame, per_account: DataFrame, fitted: dict | None = None) -> DataFrame:
+    """As :func:`account_rollup`, from the transactions' sums per account."""
+    accounts_t = (with_type_balances(transform_accounts(accounts, fitted))
+                  .where(F.col("cust_id").isNotNull()))
     contributions = rollup.account_contributions(accounts_t, per_account, ACCOUNT_TYPES)
     return rollup.per_customer(contributions, ACCOUNT_TYPES)
 
@@ -151,9 +160,14 @@ def fit_both(customers: DataFrame, accounts: DataFrame) -> tuple[dict, dict]:
 
 def feature_table(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The 29-column feature table from distinct raw rows."""
+    return feature_table_of_sums(customers, accounts, account_sums(transactions))
+
+
+def feature_table_of_sums(customers: DataFrame, accounts: DataFrame, per_account: DataFrame) -> DataFrame:
+    """As :func:`feature_table`, from the transactions' sums per account."""
     cust_fit, acct_fit = fit_both(customers, accounts)
     cust = transform_customers(customers, cust_fit)
-    joined = cust.join(account_rollup(accounts, transactions, acct_fit), "cust_id", "left")
+    joined = cust.join(roll_up_accounts(accounts, per_account, acct_fit), "cust_id", "left")
     account_cols = rollup.customer_columns(ACCOUNT_TYPES)
     cols = [account_cols[c].alias(c) if c in account_cols else F.col(c)
             for c in ms.FEATURE_TABLE_COLUMNS]

@@ -81,8 +81,9 @@ def latest_deployed(registry: DataFrame) -> DataFrame:
 
 
 def readable_specs(registry: DataFrame, model_type: str = "PMML") -> list:
-    """Decoded specs of every document of ``model_type``."""
-    return pmml.decoded(registry.where(F.col("model_type") == F.lit(model_type))).collect()
+    """Decoded specs of every document of ``model_type``; one that reads
+    columns which the feature table lacks counts as unreadable."""
+    return pmml.decoded(registry.where(F.col("model_type") == F.lit(model_type)), ms.FEATURE_TABLE_COLUMNS).collect()
 
 
 # ----------------------------------------------------------------- scoring

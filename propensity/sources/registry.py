@@ -32,6 +32,13 @@ def model_files(spark: SparkSession, folder: str) -> DataFrame:
                         F.lit(None).cast("string").alias("model_id"), F.col("content").alias("model"))
 
 
+def model_files_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`model_files`, for files that lie in one folder for each model id."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.regexp_extract("path", r"([^/]+?)(?:\.[^./]*)?$", 1).alias("model_version"),
+                        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("model_id"), F.col("content").alias("model"))
+
+
 def write_model_file(spark: SparkSession, document: bytes, path: str) -> None:
     """Write one model document to ``path`` through the Hadoop file system."""
     sc = spark.sparkContext

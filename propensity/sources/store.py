@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(snapshot)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to a stored table, a plain Parquet folder or a catalog table."""
+    spark = df.sparkSession
+    folder = f"{session.warehouse_dir(spark)}/{path}" if is_catalog_name(path) else path
+    target = current_snapshot(spark, folder)
+    if target is None and is_catalog_name(path):
+        df.write.mode("append").saveAsTable(path)
+        return
+    df.write.mode("append").parquet(target or path)
+    spark.catalog.refreshByPath(target or path)
+
+
 def current_snapshot(spark: SparkSession, path: str) -> str | None:
     """The newest complete snapshot folder of a table folder, if any."""
     hpath, fs = _fs(spark, path)
@@ -127,10 +139,9 @@ def read_versions(spark: SparkSession, path: str, version_col: str = "model_vers
     df = spark.read.schema(schema).parquet(path)
     if version is not None:
         df = df.where(F.col(version_col) == F.lit(version))
-    newest = F.max(WRITE_COL).over(Window.partitionBy(version_col))
-    return (df.withColumn("_newest", newest)
-              .where(F.col(WRITE_COL) == F.col("_newest"))
-              .drop(WRITE_COL, "_newest"))
+    newest = df.groupBy(F.col(version_col).alias("_version")).agg(F.max(WRITE_COL).alias("_newest"))
+    same = F.col(version_col).eqNullSafe(F.col("_version")) & (F.col(WRITE_COL) == F.col("_newest"))
+    return df.join(newest, same, "left_semi").drop(WRITE_COL)
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
