@@ -49,7 +49,7 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _blocks(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _blocks(texts: list[str | None], table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Letters of texts in blocks: ``(first text, letters, offsets)``; a
     non-letter follows each text."""
     first = 0
@@ -60,7 +60,7 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarr
             last += 1
         part = [t or "" for t in texts[first:last]]
         codes = np.frombuffer("\n".join([*part, ""]).encode("utf-32-le", "replace"), dtype="<u4")
-        yield first, _letters()[codes], np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
+        yield first, table[codes], np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
         first = last
 
 
@@ -85,11 +85,13 @@ def _script(letters: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from every row with a language; the model's size depends on the
     count of languages alone."""
+    table = docs.sparkSession.sparkContext.broadcast(_letters())
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
-            for first, letters, offsets in _blocks(batch.column(0).to_pylist()):
+            for first, letters, offsets in _blocks(batch.column(0).to_pylist(), table.value):
                 at, bucket = _trigrams(letters)
                 owner = np.searchsorted(offsets, at, side="right") - 1 + first
                 names, code = np.unique(langs[first:first + len(offsets) - 1].astype(str), return_inverse=True)
@@ -163,13 +165,13 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
     names = np.array([*model.languages, "und"], dtype=object)
     kinds = len(model.languages)
     allowed = np.where(model.scripts.any(axis=1, keepdims=True), model.scripts, True) if kinds else None
-    shared = docs.sparkSession.sparkContext.broadcast((model.trigrams, allowed))
+    shared = docs.sparkSession.sparkContext.broadcast((model.trigrams, allowed, _letters()))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams, allowed = shared.value
+        trigrams, allowed, table = shared.value
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for first, letters, offsets in _blocks(texts):
+            for first, letters, offsets in _blocks(texts, table):
                 n = len(offsets) - 1
                 ids = batch.column(0).slice(first, n)
                 at, bucket = _trigrams(letters)

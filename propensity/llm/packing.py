@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.llm.common import stored, with_rank
@@ -86,7 +86,9 @@ def pack_into_batches(docs: DataFrame, length: Column | None = None, buckets: in
                 .withColumn("bucket", F.size(F.filter("_edges", lambda e: e < F.col("n_tokens"))))
                 .withColumn("padded_tokens", F.col("_edges")[F.col("bucket")]).drop("_edges"))
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest(F.lit(1), "padded_tokens"))).cast("long")
-    ranked = with_rank(bucketed, "bucket", F.xxhash64("doc_id", F.lit(seed)), "_place")
+    # copies of one document are numbered, so that they end up apart
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("n_tokens"))
+    ranked = with_rank(bucketed.withColumn("_copy", copy), "bucket", F.xxhash64("doc_id", "_copy", F.lit(seed)), "_place")
     return ranked.select("doc_id", "n_tokens", "bucket", "padded_tokens",
                          F.floor(F.col("_place") / per_batch).cast("long").alias("batch"),
                          (F.col("_place") % per_batch).alias("slot"))

@@ -10,9 +10,9 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from propensity.llm import exact_dedup, language, mixing, packing, repeats, scoring, sharding, simhash, url_lists, vector_search
@@ -173,7 +173,7 @@ def test_long_words_keep_their_whole_score(docs):
 def test_mixing_meets_its_targets(spark):
     rows = [(i, ("good " if i % 4 else "bad ") * 9 + VOCABULARY[i % 9], "g" if i % 4 else "b") for i in range(80)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
-    model = mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain"), ["g", "b"])
+    model = mixing.fit_domains(docs, docs.select("doc_id", "domain"), ["g", "b"])
     rates = mixing.mix(docs, model, {"g": 0.9, "b": 0.1}).collect()
     for d, share in enumerate((0.9, 0.1)):
         got = sum(r["rate"] * r["n_tokens"] * r["membership"][d] for r in rates) / sum(r["n_tokens"] for r in rates)
@@ -184,7 +184,7 @@ def test_mixing_meets_its_targets(spark):
 def test_mixing_holds_rare_domains_to_their_own_targets(spark):
     rows = [(i, "good " * 9 if i % 50 else "bad " * 9, "g" if i % 50 else "b") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
-    model = mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain"), ["g", "b"])
+    model = mixing.fit_domains(docs, docs.select("doc_id", "domain"), ["g", "b"])
     # the corpus has 2 % of the rare domain: that is within 2 % of all tokens, but twice the target
     rates = mixing.mix(docs, model, {"g": 0.99, "b": 0.01}, tolerance=0.02).collect()
     assert sum(r["rate"] * r["n_tokens"] * r["membership"][1] for r in rates) / 3600 == pytest.approx(0.01, rel=0.02)
@@ -193,17 +193,36 @@ def test_mixing_holds_rare_domains_to_their_own_targets(spark):
 
 
 def test_mixing_tells_single_words_apart(spark):
-    # two words that the low 15 bits of their hashes do not tell apart
-    hashed, seen = HashingTF(numFeatures=1 << 18), {}
+    # two words that the low 15 bits of their buckets do not tell apart
+    bucket = lambda word: int(next(mixing._buckets(pa.array([word])))[2].min())
+    seen = {}
     for word in (f"w{i}" for i in range(5_000)):
-        other = seen.setdefault(hashed.indexOf(word) % (1 << 15), word)
-        if hashed.indexOf(other) != hashed.indexOf(word):
+        other = seen.setdefault(bucket(word) % (1 << 15), word)
+        if bucket(other) != bucket(word):
             break
     docs = spark.createDataFrame([(i, (word, other)[i % 2], "gb"[i % 2]) for i in range(40)], "doc_id long, text string, domain string")
-    model = mixing.fit_domains(docs.drop("domain"), docs.select("doc_id", "domain"), ["g", "b"])
+    model = mixing.fit_domains(docs, docs.select("doc_id", "domain"), ["g", "b"])
     assert all(r["membership"][r["doc_id"] % 2] > 0.9 for r in mixing.mix(docs, model, {"g": 0.5, "b": 0.5}).collect())
 
 
+def test_domain_weights_reach_the_optimum():
+    draw = np.random.default_rng(1)
+    features = [np.append(np.unique(draw.integers(0, 12, 4)), mixing.BUCKETS) for _ in range(300)]
+    domain = np.array([int(f[0] > 2) if draw.random() < 0.8 else 2 for f in features])
+    w = mixing.fit_weights(features, domain, 3, penalty=0.01, max_steps=500)
+    # at the optimum, the mean miss of each feature balances its penalty
+    p = mixing._softmax(np.stack([w[f].sum(axis=0) for f in features])) - np.eye(3)[domain]
+    for bucket in [*range(12), mixing.BUCKETS]:
+        slope = sum(m for f, m in zip(features, p) if bucket in f) / 300 + (0.01 * w[bucket] if bucket < 12 else 0)
+        assert np.abs(slope).max() < 1e-3
+
+
+def test_copies_of_a_document_end_up_apart(spark):
+    rows = spark.createDataFrame([(i % 150, "w " * 20) for i in range(600)], "doc_id long, text string")
+    got = sorted(packing.pack_into_batches(rows, token_budget=200).collect(), key=lambda r: (r["bucket"], r["batch"], r["slot"]))
+    assert len(got) == 600 and sum(a["doc_id"] == b["doc_id"] for a, b in zip(got, got[1:])) < 30
+
+
 def test_url_lists_follow_their_dates(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame([("ads", "*.shop.example", day(5), True), ("ads", "*.shop.example", day(10), False),
@@ -259,5 +278,6 @@ def test_empty_tables_give_no_rows(docs):
     model = language.fit(none)
     for result in (exact_dedup.exact_duplicates(none), repeats.remove_repeats(none), simhash.near_duplicates(none),
                    sharding.shuffle_into_shards(none), packing.pack_into_batches(none), language.identify(none, model),
-                   scoring.score_texts(none, F.lit(True))):
+                   scoring.score_texts(none, F.lit(True)),
+                   mixing.mix(none, mixing.fit_domains(none, none.withColumn("domain", F.lit("a")), ["a", "b"]), {"a": 1, "b": 1})):
         assert result.count() == 0
