@@ -87,7 +87,7 @@ def fit(train: DataFrame, features: Sequence[str], label: str, step_size: float
 
 def cross_validate(train: DataFrame, features: Sequence[str], label: str, key: str,
                    candidates: Sequence[tuple[float, int]], folds: int = 3, n_trees: int = 20, seed: int = 42,
-                   side_by_side: int = 4) -> list[tuple[float, int, int, int]]:
+                   side_by_side: int = 8) -> list[tuple[float, int, int, int]]:
     """Fit every candidate ``(step_size, max_depth)`` once without each fold
     and let it predict the fold left out.
 
