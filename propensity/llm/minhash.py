@@ -104,7 +104,8 @@ def _full_sets(texts: DataFrame, named: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), _lists(np.concatenate(sets), [len(s) for s in sets])],
                                                  ["node", "shingles"])
 
-    some = texts.join(named.distinct(), F.col("doc_id") == F.col("_n"), "left_semi")
+    # stored, so that Spark knows how few they are before it would shuffle the texts
+    some = texts.join(stored(named.distinct(), "named"), F.col("doc_id") == F.col("_n"), "left_semi")
     return stored(some.mapInArrow(sets_of, f"node {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "shingles")
 
 
