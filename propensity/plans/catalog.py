@@ -33,7 +33,7 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import acceptance, campaigns, imported, jobs, modeling, monitoring, quality
+from propensity.plans import acceptance, campaigns, imported, jobs, modeling, monitoring, quality, running_profile
 from propensity.operators import pmml, trees
 from propensity.sources import raw, store
 from propensity.streaming import incremental
@@ -761,6 +761,16 @@ def scoring_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.batch_drift(raw.scoring_batches(spark, data_dir), document)
 
 
+def running_batch_profile(spark: SparkSession, data_dir: str, summaries: str | None = None, features: str | None = None) -> DataFrame:
+    """Profile of all scoring batches up to each one, from summaries that are
+    stored batch by batch (in ``summaries``, a new folder by default)."""
+    training_profile(spark, data_dir, features)
+    document = store.read_json_document(spark, _stored(spark, "training_profile.json"))
+    summaries = summaries or session.new_run_dir(spark, "batch_summaries")
+    running_profile.take_batches(raw.scoring_batches(spark, data_dir), document, summaries)
+    return running_profile.running_profile(spark, summaries, document)
+
+
 # ---------------------------------------------------------------- campaigns
 
 def card_campaign_list(spark: SparkSession, data_dir: str, version: str | None = None, features: str | None = None) -> DataFrame:
