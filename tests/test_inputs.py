@@ -36,13 +36,12 @@ def test_only_whole_json_objects_count(spark):
     assert {r["t"]: r["reason"] for r in rows} == texts
 
 
-def test_model_with_a_bad_number_is_unreadable():
-    import pandas as pd
+def test_model_with_a_bad_number_is_unreadable(spark):
     # a made-up document whose only leaf has a score that is no number
     text = (b'<PMML><MiningModel><Segmentation multipleModelMethod="sum"><Segment><TreeModel><Node score="x"><True/></Node>'
             b'</TreeModel></Segment></Segmentation></MiningModel></PMML>')
-    found = next(pmml.decode_partitions(iter([pd.DataFrame({"model_version": ["v"], "model_id": ["m"], "model": [text]})])))
-    assert not found["readable"][0] and found["error"][0]
+    found = pmml.decoded(spark.createDataFrame([("v", "m", text)], "model_version string, model_id string, model binary")).first()
+    assert not found["readable"] and found["error"]
 
 
 def test_profiles_are_written_as_documents(spark, sf0001):
