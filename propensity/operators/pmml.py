@@ -398,18 +398,19 @@ def _np_tree(node: Mapping, spec: Mapping, pdf: pd.DataFrame, rows: np.ndarray,
     out[remaining] = np.nan
 
 
-def score_batches(rows: DataFrame, specs: Mapping[str, Mapping], keep: Sequence[str]) -> DataFrame:
+def score_batches(rows: DataFrame, specs: Mapping[str, Mapping], keep: Sequence[str],
+                  with_margin: bool = False) -> DataFrame:
     """Score several ensembles in one pass with a NumPy traversal per Arrow
     batch: ``model_version``, ``keep``, ``probability_1``,
-    ``predicted_cc_acct_ind``.  A row with a null input of a model is skipped
-    for that model."""
+    ``predicted_cc_acct_ind``, and the log-odds as ``margin`` if asked for.  A
+    row with a null input of a model is skipped for that model."""
     models_b = rows.sparkSession.sparkContext.broadcast(json.dumps(dict(specs)))
     inputs = {name for spec in specs.values() for name in spec["inputs"]}
     derived_sources = {d["field"] for spec in specs.values() for d in spec["derived"].values()}
     needed = sorted({*keep, *inputs, *derived_sources})
     schema = "model_version string, " + ", ".join(
         f"{k} {rows.schema[k].dataType.simpleString()}" for k in keep)
-    schema += ", probability_1 double, predicted_cc_acct_ind int"
+    schema += ", probability_1 double, predicted_cc_acct_ind int" + ", margin double" * with_margin
 
     def run(batches):
         models = json.loads(models_b.value)
@@ -430,8 +431,10 @@ def score_batches(rows: DataFrame, specs: Mapping[str, Mapping], keep: Sequence[
                 res["probability_1"] = p
                 res["predicted_cc_acct_ind"] = pd.array(
                     np.where(np.isnan(p), None, p > 0.5), dtype="Int32")
+                if with_margin:
+                    res["margin"] = total
                 parts.append(res)
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
-                columns=["model_version", *keep, "probability_1", "predicted_cc_acct_ind"])
+                columns=["model_version", *keep, "probability_1", "predicted_cc_acct_ind", *["margin"] * with_margin])
 
     return rows.select(*needed).mapInPandas(run, schema)

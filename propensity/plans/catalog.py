@@ -33,10 +33,10 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import acceptance, campaigns, imported, jobs, modeling, monitoring, quality, running_profile
+from propensity.plans import acceptance, campaigns, champion, imported, jobs, modeling, monitoring, quality, running_profile
 from propensity.operators import pmml, trees
 from propensity.sources import raw, store
-from propensity.streaming import incremental
+from propensity.streaming import batch_scores, incremental
 
 # ------------------------------------------------------------------ helpers
 
@@ -359,7 +359,9 @@ def run_model_cycle(spark: SparkSession, data_dir: str, version: str = "cycle",
     reading what the one before it stored; returns the stored predictions.
 
     Tables are folders or catalog names and default to those of the single
-    jobs; a rerun replaces them."""
+    jobs; a rerun replaces them.  With a catalog name as ``store_dir``, the model
+    and its fit report are the tables of that name ending in ``_models`` and
+    ``_models_rpt``."""
     data_conf = {"features": features or _stored(spark, "bank_features"),
                  "split": split_table or _stored(spark, "bank_features_split"),
                  "predictions": predictions or _stored(spark, "bank_predictions")}
@@ -662,6 +664,18 @@ def compare_imported_models(spark: SparkSession, data_dir: str, features: str |
         "model_version", "model_id", "readable", *metrics.METRIC_COLUMNS, "rejected")
 
 
+def choose_champion_model(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """Every stored logistic version and readable imported model ranked over all
+    cutoffs on the test split, with the one to score with."""
+    versions = logistic.versions_of(raw.logit_models(spark, data_dir))
+    specs = {r["model_version"]: json.loads(r["spec"])
+             for r in imported.readable_specs(raw.model_registry(spark, data_dir)) if r["readable"]}
+    scored = champion.log_odds(_split(spark, data_dir, features).test, versions, specs)
+    models = spark.createDataFrame([("logistic", v) for v in versions] + [("imported", v) for v in specs],
+                                   "model_kind string, model_version string")
+    return champion.champion(champion.ranking_quality(scored, session.new_run_dir(spark, "model_ranking")), models)
+
+
 def scorer_agreement(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """External scorer classes against our scoring of the same PMML versions."""
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
@@ -685,9 +699,15 @@ def scorer_agreement(spark: SparkSession, data_dir: str, features: str | None =
 
 # ------------------------------------------------------------------ streams
 
-def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+def _feed(data_dir: str, table: str) -> str:
+    """Pattern of a table's files, be it a single file or a folder of parts."""
+    return f"{raw.table_path(data_dir, table)}*"
+
+
+def _stream_dir(spark: SparkSession, name: str, data_dir: str, table: str, variant: str = "") -> str:
     """The feed's own folder, so that a stopped stream resumes from its checkpoint."""
-    return _stored(spark, f"{name}-{hashlib.md5(data_dir.encode()).hexdigest()[:12]}")
+    digest = hashlib.md5((data_dir + variant).encode()).hexdigest()[:12]
+    return incremental.job_dir(spark, _stored(spark, f"{name}-{digest}"), _feed(data_dir, table))
 
 
 def _stream_output(spark: SparkSession, out: str, keys: list[str], values: list[str],
@@ -699,8 +719,8 @@ def _stream_output(spark: SparkSession, out: str, keys: list[str], values: list[
 
 def stream_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running activity totals per account from the transaction feed."""
-    out, ckpt = incremental.paths(_stream_dir(spark, "stream_account_activity", data_dir))
-    feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'bank_transactions')}*", raw.BANK_TRANSACTIONS)
+    out, ckpt = incremental.paths(_stream_dir(spark, "stream_account_activity", data_dir, "bank_transactions"))
+    feed = incremental.read_feed(spark, _feed(data_dir, "bank_transactions"), raw.BANK_TRANSACTIONS)
     incremental.run(incremental.account_activity(feed), out, ckpt)
     return _stream_output(spark, out, ["acct_nbr"], incremental.ACCOUNT_ACTIVITY_VALUES,
                           "acct_nbr bigint, transactions bigint, amount_sum double, "
@@ -717,8 +737,8 @@ def owned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer quarter counts maintained from the transaction feed."""
-    out, ckpt = incremental.paths(_stream_dir(spark, "stream_quarter_counts", data_dir))
-    feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'bank_transactions')}*", raw.BANK_TRANSACTIONS)
+    out, ckpt = incremental.paths(_stream_dir(spark, "stream_quarter_counts", data_dir, "bank_transactions"))
+    feed = incremental.read_feed(spark, _feed(data_dir, "bank_transactions"), raw.BANK_TRANSACTIONS)
     incremental.run(incremental.quarter_counts_per_account(feed), out, ckpt)
     per_account = _stream_output(spark, out, ["acct_nbr"], incremental.QUARTER_VALUES,
                                  "acct_nbr bigint, q1_trans_cnt bigint, q2_trans_cnt bigint, "
@@ -728,8 +748,8 @@ def stream_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scorer_output_confusion(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Per-version confusion counts of the latest external predictions."""
-    out, ckpt = incremental.paths(_stream_dir(spark, "stream_scorer_output", data_dir))
-    feed = incremental.read_feed(spark, f"{raw.table_path(data_dir, 'scorer_output')}*", raw.SCORER_OUTPUT)
+    out, ckpt = incremental.paths(_stream_dir(spark, "stream_scorer_output", data_dir, "scorer_output"))
+    feed = incremental.read_feed(spark, _feed(data_dir, "scorer_output"), raw.SCORER_OUTPUT)
     incremental.run(incremental.latest_predictions(feed), out, ckpt)
     latest = _stream_output(spark, out, ["model_version", "cust_id"], incremental.LATEST_VALUES,
                             "model_version string, cust_id bigint, scored_at timestamp, y_pred int")
@@ -737,6 +757,26 @@ def stream_scorer_output_confusion(spark: SparkSession, data_dir: str, features:
     return incremental.confusion_by_version(latest, labels)
 
 
+def stream_batch_scores(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Customers of the monthly batches, each scored once as the batches arrive.
+
+    Customers that can't be scored go to a quarantine table.  Where a training
+    profile is stored, each batch's drift from it is recorded too."""
+    _, coefs = _coefs(spark, data_dir, version)
+    base = _stream_dir(spark, "stream_batch_scores", data_dir, "scoring_batches", json.dumps(coefs, sort_keys=True))
+    out, ckpt = incremental.paths(base)
+    feed = incremental.read_feed(spark, _feed(data_dir, "scoring_batches"), raw.SCORING_BATCHES)
+    batch_scores.run(feed, coefs, out, os.path.join(base, "quarantine"), ckpt)
+    types = {f.name: f.dataType.simpleString() for f in raw.SCORING_BATCHES} | {"Probability": "double", ms.TARGET: "int"}
+    scored = _stream_output(spark, out, ["cust_id"], batch_scores.SCORED_VALUES,
+                            ", ".join(f"{c} {types[c]}" for c in ["cust_id", *batch_scores.SCORED_VALUES]))
+    profile_path = _stored(spark, "training_profile.json")
+    if store.store_exists(spark, profile_path):
+        drift = monitoring.batch_drift(scored, store.read_json_document(spark, profile_path), threshold=float("-inf"))
+        store.replace_table(drift, os.path.join(base, "batch_profiles"))
+    return scored.select("cust_id", "batch_date", "Probability", ms.TARGET)
+
+
 # --------------------------------------------------------------- monitoring
 
 def feature_drift_report(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 Each takes a data configuration (``features``: the feature table;
 ``predictions``: the predictions table; optional ``split``: a stored split
 table), a model configuration (``hyperParameters``) and a model version, and
-works against one model store folder.  Tables are Parquet paths or catalog
-table names.
+works against one model store: a folder, or a catalog name that its tables
+start with.  Tables are Parquet paths or catalog table names.
 
 * ``train`` fits on the training split, stores the coefficients and the
   ``_rpt`` fit report under the version (replacing only that version), the
@@ -44,12 +44,12 @@ def _split(spark: SparkSession, data_conf: Mapping, seed: int = 42) -> modeling.
     return modeling.lazy_split(features, seed)
 
 
-def _profile_path(store_dir: str, version: str, kind: str) -> str:
-    return os.path.join(store_dir, "profiles", version, f"{kind}.json")
+def _profile_path(spark: SparkSession, store_dir: str, version: str, kind: str) -> str:
+    return os.path.join(store.documents_dir(spark, store_dir), "profiles", version, f"{kind}.json")
 
 
 def _training_edges(spark: SparkSession, store_dir: str, version: str) -> list[dict]:
-    doc = store.read_json_document(spark, _profile_path(store_dir, version, "training"))
+    doc = store.read_json_document(spark, _profile_path(spark, store_dir, version, "training"))
     return [{"column_name": name, "kind": "continuous",
              "edges": body["statistics"]["histogram"]["edges"]}
             for name, body in doc["features"].items() if body["type"] == "continuous"]
@@ -85,7 +85,7 @@ def _near_dependency(spark: SparkSession, train: DataFrame, hp: Mapping, version
         near, "component int, eigenvalue double, condition_index double, term string, "
               "variance_proportion double, flagged boolean")
     store.write_versions(table.withColumn("model_version", F.lit(version)),
-                         os.path.join(store_dir, "near_dependency"))
+                         store.member_table(store_dir, "near_dependency"))
 
 
 def _success_table(train: DataFrame, coefs: Mapping[str, float], version: str,
@@ -93,7 +93,7 @@ def _success_table(train: DataFrame, coefs: Mapping[str, float], version: str,
     success = diagnostics.threshold_table(modeling.predictions(train, coefs), ms.TARGET,
                                           "Probability")
     store.write_versions(success.withColumn("model_version", F.lit(version)),
-                         os.path.join(store_dir, "success_table"))
+                         store.member_table(store_dir, "success_table"))
 
 
 def evaluate(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model_version: str,
@@ -101,7 +101,7 @@ def evaluate(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model
     """Test-split metrics of a stored version (documents written beside the model)."""
     sp = _split(spark, data_conf)
     coefs = modeling.load_model(spark, store_dir, model_version)
-    out_dir = os.path.join(store_dir, "evaluations", model_version)
+    out_dir = os.path.join(store.documents_dir(spark, store_dir), "evaluations", model_version)
     return modeling.evaluate_logistic(spark, sp.test, coefs, out_dir,
                                       _training_edges(spark, store_dir, model_version))
 
@@ -114,9 +114,9 @@ def score(spark: SparkSession, data_conf: Mapping, model_conf: Mapping, model_ve
     coefs = modeling.load_model(spark, store_dir, model_version)
     return modeling.score_customers(spark, features, coefs, data_conf["predictions"],
                                     _training_edges(spark, store_dir, model_version),
-                                    _profile_path(store_dir, model_version, "scoring"))
+                                    _profile_path(spark, store_dir, model_version, "scoring"))
 
 
 def training_profile_document(spark: SparkSession, store_dir: str, version: str) -> dict:
-    return store.read_json_document(spark, _profile_path(store_dir, version, "training"))
+    return store.read_json_document(spark, _profile_path(spark, store_dir, version, "training"))
 

@@ -123,9 +123,9 @@ def train_logistic(spark: SparkSession, train: DataFrame, store_dir: str, versio
     fitted = logistic.fit(train, features, ms.TARGET, positive=1,
                           max_iter=int(hp.get("max_iter", 25)))
     table = fitted.coefficient_table(spark).withColumn("model_version", F.lit(version))
-    store.write_versions(table, os.path.join(store_dir, "models"))
+    store.write_versions(table, store.member_table(store_dir, "models"))
     report = fitted.report_table(spark).withColumn("model_version", F.lit(version))
-    store.write_versions(report, os.path.join(store_dir, "models_rpt"))
+    store.write_versions(report, store.member_table(store_dir, "models_rpt"))
     if with_profile:
         write_training_profile(spark, train, store_dir, version, features)
     return fitted
@@ -138,11 +138,11 @@ def write_training_profile(spark: SparkSession, train: DataFrame, store_dir: str
     num_rows = train.count()
     store.write_json_document(
         spark, profile.profile_document(entries, num_rows, {ms.TARGET: ms.TARGET_LABELS}),
-        os.path.join(store_dir, "profiles", version, "training.json"))
+        os.path.join(store.documents_dir(spark, store_dir), "profiles", version, "training.json"))
 
 
 def load_model(spark: SparkSession, store_dir: str, version: str) -> dict[str, float]:
-    models = store.read_versions(spark, os.path.join(store_dir, "models"), version=version)
+    models = store.read_versions(spark, store.member_table(store_dir, "models"), version=version)
     return logistic.coefficients_of(models, version)
 
 

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from propensity.model_spec import FEATURES
+
 BANK_CUSTOMER = T.StructType([
     T.StructField("cust_id", T.LongType()),
     T.StructField("name_prefix", T.StringType()),
@@ -83,6 +85,12 @@ MODEL_REGISTRY = T.StructType([
     T.StructField("deployed_at", T.TimestampType()),
 ])
 
+# Model features as the monthly scoring batches carry them.
+SCORING_BATCHES = T.StructType(
+    [T.StructField("cust_id", T.LongType()), T.StructField("batch_date", T.DateType())]
+    + [T.StructField(c, T.DoubleType() if "_avg_" in c else T.LongType() if c.endswith("_cnt") else T.IntegerType())
+       for c in FEATURES])
+
 SCHEMAS = {
     "bank_customer": BANK_CUSTOMER,
     "bank_accounts": BANK_ACCOUNTS,

@@ -121,22 +121,27 @@ def write_versions(df: DataFrame, path: str, version_col: str = "model_version")
     Each write appends its rows with a write stamp; readers keep, per
     version, only the newest write, so writing a version replaces only that
     version and writing the same rows again leaves the store's content
-    unchanged.  No file is ever removed.
+    unchanged.  No file is ever removed.  A ``path`` without a separator is a
+    table of the catalog, made by the first write.
     """
-    (df.withColumn(WRITE_COL, F.lit(stamp()))
-       .write.mode("append")
-       .partitionBy(version_col)
-       .parquet(path))
+    writer = df.withColumn(WRITE_COL, F.lit(stamp())).write.mode("append").partitionBy(version_col)
+    if is_catalog_name(path):
+        writer.format("parquet").saveAsTable(path)
+    else:
+        writer.parquet(path)
 
 
 def read_versions(spark: SparkSession, path: str, version_col: str = "model_version",
                   version: str | None = None) -> DataFrame:
     """The current rows of a version-keyed store; with ``version``, only that
     partition is scanned."""
-    # versions are text: "001" and "1" are two of them
-    found = spark.read.parquet(path).schema
-    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == version_col else f for f in found])
-    df = spark.read.schema(schema).parquet(path)
+    if is_catalog_name(path):
+        df = spark.table(path)
+    else:
+        # versions are text: "001" and "1" are two of them
+        found = spark.read.parquet(path).schema
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == version_col else f for f in found])
+        df = spark.read.schema(schema).parquet(path)
     if version is not None:
         df = df.where(F.col(version_col) == F.lit(version))
     newest = df.groupBy(F.col(version_col).alias("_version")).agg(F.max(WRITE_COL).alias("_newest"))
@@ -144,6 +149,17 @@ def read_versions(spark: SparkSession, path: str, version_col: str = "model_vers
     return df.join(newest, same, "left_semi").drop(WRITE_COL)
 
 
+def member_table(store_dir: str, name: str) -> str:
+    """Table ``name`` of a model store: a folder inside the store's folder, or,
+    where the store has a catalog name, a catalog table named after it."""
+    return f"{store_dir}_{name}" if is_catalog_name(store_dir) else f"{store_dir.rstrip('/')}/{name}"
+
+
+def documents_dir(spark: SparkSession, store_dir: str) -> str:
+    """Folder of a model store's documents (profiles, metrics)."""
+    return f"{session.warehouse_dir(spark)}/{store_dir}" if is_catalog_name(store_dir) else store_dir
+
+
 def store_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))

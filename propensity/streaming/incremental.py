@@ -42,6 +42,24 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def job_dir(spark: SparkSession, base: str, feed: str) -> str:
+    """The folder below ``base`` in which a job over the files of ``feed`` goes on.
+
+    A stream takes each file in once and never looks at it again.  Where a file
+    that an earlier run found has been rewritten or removed since, the stored
+    totals no longer describe the feed: the job then starts afresh in a new
+    folder and reads all files again.
+    """
+    now = spark.read.format("binaryFile").load(feed).select("path", "modificationTime", "length")
+    current, seen = os.path.join(base, "current"), os.path.join(base, "files")
+    folder = store.read_json_document(spark, current)["folder"] if store.store_exists(spark, current) else None
+    if folder is None or not store.read_table(spark, seen).join(now, now.columns, "left_anti").isEmpty():
+        folder = f"run-{store.stamp()}"
+        store.write_json_document(spark, {"folder": folder}, current)
+    store.replace_table(now, seen)
+    return os.path.join(base, folder)
+
+
 def changelog_writer(path: str):
     """``foreachBatch`` sink appending each batch's updates under its batch id,
     with a write stamp: a replayed batch appends the same updates again and

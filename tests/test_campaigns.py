@@ -108,7 +108,7 @@ def test_collinear_features_have_no_standard_errors(spark):
 
 
 def test_model_cycle_on_catalog_names(spark, sf0001):
-    names = dict(features="cycle_features", split_table="cycle_split", predictions="cycle_predictions")
+    names = dict(features="cycle_features", split_table="cycle_split", predictions="cycle_predictions", store_dir="cycle")
     first = sorted(map(tuple, catalog.run_model_cycle(spark, sf0001, **names).collect()))
     again = sorted(map(tuple, catalog.run_model_cycle(spark, sf0001, **names).collect()))
     complete = store.read_table(spark, "cycle_features").dropna(subset=ms.FEATURES)
@@ -116,4 +116,6 @@ def test_model_cycle_on_catalog_names(spark, sf0001):
     assert [r[0] for r in first] == [r[0] for r in again]
     later = spark.newSession()
     sizes = later.table("bank_features_train_v").count(), later.table("bank_features_test_v").count()
+    assert {r.term for r in store.read_versions(later, "cycle_models", version="cycle").collect()} >= {ms.INTERCEPT}
+    assert store.read_versions(later, "cycle_models_rpt").count() == 1
     assert sum(sizes) == later.table("cycle_split").count() and min(sizes) > 0
