@@ -7,20 +7,28 @@ the training set of a model that looks ahead.
   feature.
 * :func:`card_openings` describes customers without a card at each month-end
   by what was known then, and tells whether they opened one in the next year.
+* :func:`fit_openings` learns from those rows who will open a card, and
+  :func:`opening_quality` measures such a model on a later snapshot.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.model_spec import INTERCEPT
-from propensity.operators import logistic
+from propensity.model_spec import FEATURES, INTERCEPT, TARGET
+from propensity.operators import logistic, metrics
+from propensity.plans import champion
 from propensity.sources import store
 
+#: Model inputs that describe the person rather than their accounts.
+DEMOGRAPHICS = FEATURES[:FEATURES.index("oh_resident_ind") + 1]
+OPENING_FEATURES = ["sv_acct_ind", "trans_cnt", "ck_avg_tran_amt", *DEMOGRAPHICS]
+
 
 def has_type(acct_type: Column, code: str) -> Column:
     """Whether an account type is ``code``, outer spaces and letter case aside."""
@@ -126,3 +134,37 @@ def card_openings(customers: DataFrame, accounts: DataFrame, transactions: DataF
         F.coalesce("n", F.lit(0)).cast("long").alias("trans_cnt"),
         F.try_divide(F.col("amount"), F.col("amounts")).alias("ck_avg_tran_amt"),
         flag(F.col("card") <= F.col("month") + 12).alias("opens_card"))
+
+
+# ---------------------------------------------------------------- forecast
+
+def with_demographics(panel: DataFrame, people: DataFrame) -> DataFrame:
+    """Snapshot rows with their customer's demographic features; a customer
+    without checking transactions has an average amount of 0."""
+    return (panel.join(people.select("cust_id", *DEMOGRAPHICS), "cust_id")
+                 .withColumn("ck_avg_tran_amt", F.coalesce("ck_avg_tran_amt", F.lit(0.0))))
+
+
+def fit_openings(rows: DataFrame) -> dict[str, float]:
+    """Coefficients of the probability that a customer opens a card within a
+    year.  Without a card opened, or without anything else, in ``rows`` there is
+    nothing to weigh the features by: the model is then the smoothed share of
+    openings alone."""
+    n, opened = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("opens_card"), F.lit(0))).first()
+    if 0 < opened < n:
+        coefs = logistic.fit(rows, OPENING_FEATURES, "opens_card").coefficients
+        if all(math.isfinite(b) for b in coefs.values()):
+            return coefs
+    return {INTERCEPT: math.log((opened + 0.5) / (n - opened + 0.5))}
+
+
+def opening_quality(rows: DataFrame, coefs: Mapping[str, float], work_dir: str) -> dict:
+    """Metrics of a forecast on a snapshot whose outcome is known.  Few people
+    open a card in a year, so the area under the ROC curve (``AUC``, null with
+    one outcome only) says more than the classes at a cutoff of one half."""
+    scored = logistic.score(rows, coefs, ["opens_card"])
+    odds = rows.select(F.lit("logistic").alias("model_kind"), F.lit("").alias("model_version"),
+                       F.col("opens_card").alias(TARGET), logistic.linear_predictor(coefs).alias("s"))
+    ranked = champion.ranking_quality(odds, work_dir).first()
+    classes = metrics.classification_metrics(scored, "opens_card", "pred").first()
+    return store.metrics_document(metrics.as_dict(classes)) | {"AUC": ranked["auc"] if ranked else None}

@@ -19,8 +19,9 @@ as it is.
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import hashlib
+import json
 import os
 from collections.abc import Sequence
 
@@ -831,3 +832,29 @@ def card_opening_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers without a card at each month-end, and whether they opened one within a year."""
     return campaigns.card_openings(raw.customers(spark, data_dir), raw.accounts(spark, data_dir),
                                    raw.transactions(spark, data_dir))
+
+
+def forecast_card_openings(spark: SparkSession, data_dir: str, version: str = "card_openings",
+                           snapshot: dt.date = dt.date(2021, 12, 31)) -> DataFrame:
+    """Probability that each customer without a card at ``snapshot`` opens one
+    within a year, by a model that learned from earlier snapshots only.
+
+    The model is stored under ``version``, its test metrics (learned from the
+    first snapshot, measured on the last) beside it, and the predictions table
+    is replaced."""
+    tables = [read(spark, data_dir) for read in (raw.customers, raw.accounts, raw.transactions)]
+    people = feat.transform_customers(tables[0])
+    known = store.materialize(campaigns.with_demographics(campaigns.card_openings(*tables), people),
+                              session.new_run_dir(spark, "card_openings"))
+    coefs = campaigns.fit_openings(known)
+    store.write_versions(spark.createDataFrame([(version, t, b) for t, b in coefs.items()],
+                                               "model_version string, term string, coefficient double"),
+                         _stored(spark, "card_opening_models"))
+    ends = known.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    if ends[0] is not None:
+        first, last = (known.where(F.col("snapshot_date") == F.lit(day)) for day in ends)
+        quality = campaigns.opening_quality(last, campaigns.fit_openings(first), session.new_run_dir(spark, "opening_ranks"))
+        store.write_json_document(spark, quality, _stored(spark, f"card_opening_metrics/{version}"))
+    now = campaigns.with_demographics(campaigns.card_openings(*tables, first=snapshot, last=snapshot), people)
+    scored = now.select("cust_id", logistic.probability(coefs).alias("Probability"))
+    return store.replace_table(scored, _stored(spark, "card_opening_forecast"))
