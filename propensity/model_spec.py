@@ -37,9 +37,6 @@ STATE_FLAGS = {
 KEPT_STATES = ["CA", "NY", "TX", "OH", "AZ", "IL"]
 OTHER_STATE = "OTHER"
 
-# Account-type flags: account type -> flag column.
-ACCOUNT_TYPE_FLAGS = {"CC": "cc_acct_ind", "CK": "ck_acct_ind", "SV": "sv_acct_ind"}
-
 # Equal-width bin counts of the binned demographics.
 INCOME_BINS = 100
 AGE_BINS = 10

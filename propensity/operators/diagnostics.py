@@ -7,9 +7,10 @@ reaches the driver, where the small eigen-decomposition runs in NumPy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +38,25 @@ def threshold_table(scored: DataFrame, actual: str, prob: str,
 
 
 def cross_products(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """``X'X`` of the design (an all-ones intercept column first) in one aggregate."""
-    cols = [F.lit(1.0)] + [F.col(c).cast("double") for c in columns]
-    k = len(cols)
-    aggs = [F.sum(cols[i] * cols[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]
-    row = df.agg(*aggs).first()
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"g{i}_{j}"]
-            g[i, j] = g[j, i] = 0.0 if v is None else float(v)
-    return g
+    """``X'X`` of the design (an all-ones intercept column first): one matrix
+    product per Arrow batch, added up inside each task and then by Spark.  A
+    null adds nothing."""
+    k = len(columns) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((k, k))
+        for batch in batches:
+            values = [c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns[1:]]
+            x = np.column_stack([batch.column(0).to_numpy(zero_copy_only=False), *values])
+            total += x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(k * k), pa.int32()), pa.array(total.ravel())], ["cell", "value"])
+
+    design = df.select(F.lit(1.0).alias("x0"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns, 1)])
+    sums = design.mapInArrow(products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    gram = np.zeros(k * k)
+    for row in sums.collect():  # one row for each pair of columns
+        gram[row["cell"]] = row["value"]
+    return gram.reshape(k, k)
 
 
 def near_dependencies(gram: np.ndarray, terms: Sequence[str],

@@ -774,7 +774,7 @@ def stream_batch_scores(spark: SparkSession, data_dir: str, version: str | None
     profile_path = _stored(spark, "training_profile.json")
     if store.store_exists(spark, profile_path):
         drift = monitoring.batch_drift(scored, store.read_json_document(spark, profile_path), threshold=float("-inf"))
-        store.replace_table(drift, os.path.join(base, "batch_profiles"))
+        store.replace_table(drift, _stored(spark, "batch_profiles"))
     return scored.select("cust_id", "batch_date", "Probability", ms.TARGET)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from propensity import model_spec as ms
 from propensity.operators import logistic
 from propensity.plans import catalog
-from propensity.sources import raw
+from propensity.sources import raw, store
 
 
 def test_each_customer_is_scored_once(spark, sf0001, tmp_path):
@@ -26,7 +26,10 @@ def test_each_customer_is_scored_once(spark, sf0001, tmp_path):
     odd = batches.limit(2).withColumn("cust_id", F.col("cust_id") + 10**12)
     odd.withColumn("ck_avg_bal", F.lit(math.inf)).write.mode("append").parquet(feed)
     odd.withColumn("cust_id", F.col("cust_id") + 10**12).drop("income_bins").write.mode("append").parquet(feed)
+    catalog.training_profile(spark, sf0001)
     got = {r.cust_id: r for r in catalog.stream_batch_scores(spark, data).collect()}
+    profiled = store.read_table(spark, catalog._stored(spark, "batch_profiles"))
+    assert profiled.select("batch_date").distinct().count() == len({r.batch_date for r in got.values()})
     assert all(got[k] == r for k, r in first.items())
 
     version = catalog.default_logit_version(spark, data)
