@@ -23,6 +23,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,7 +35,7 @@ from propensity.operators import diagnostics, logistic, metrics, profile, quanti
 from propensity.operators import scorer, split, transforms
 from propensity.operators.transforms import EqualWidthBins, Fill, OneHot
 from propensity.plans import features as feat
-from propensity.plans import acceptance, campaigns, champion, imported, jobs, modeling, monitoring, quality, running_profile
+from propensity.plans import acceptance, bucketed, campaigns, champion, imported, jobs, modeling, monitoring, quality, running_profile
 from propensity.operators import pmml, trees
 from propensity.sources import raw, store
 from propensity.streaming import batch_scores, incremental
@@ -175,6 +176,15 @@ def build_bank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_and_store(spark, data_dir, _stored(spark, "bank_features"))
 
 
+def features_from_bucketed_tables(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The feature table from extracts that are first stored as tables bucketed
+    by account and customer, under ``name`` (default: a new one)."""
+    name = name or f"bank_{uuid.uuid4().hex[:12]}"
+    bucketed.store_extracts(raw.customers(spark, data_dir, feat.CUSTOMER_INPUTS), raw.accounts(spark, data_dir, feat.ACCOUNT_INPUTS),
+                            raw.read_table(spark, data_dir, "bank_transactions"), name, session.new_run_dir(spark, "bucketed"))
+    return bucketed.feature_table(spark, name)
+
+
 def labelled_features(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Feature rows that carry a label."""
     return feat.labelled(_features(spark, data_dir, features))

@@ -78,6 +78,7 @@ def statements() -> dict[str, str]:
     scored = text("logit_scores")
     out = {
         "build_bank_features": text("bank_features"),
+        "features_from_bucketed_tables": text("bank_features"),
         "transform_customers": customers,
         "income_age_bins": f"WITH t AS ({customers}) SELECT cust_id, income_bins, age_bins FROM t",
         "median_impute_counts": f"WITH t AS ({customers}) SELECT cust_id, tot_cust_years, tot_children FROM t",
