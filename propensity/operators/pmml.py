@@ -14,7 +14,8 @@ SQL text, one JVM call per tree) followed by the logistic link -- so feature
 rows are scored inside whole-stage code generation without Python.  Ensembles larger
 than ``MAX_EXPRESSION_NODES`` (and several models scored together beyond
 that budget) go through :func:`score_batches`, a vectorised NumPy traversal
-inside ``mapInPandas`` over Arrow batches.
+inside ``mapInPandas`` over Arrow batches.  More models than an executor
+should hold at once are scored group by group (:func:`score_groups`).
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ from propensity.functions.exprs import sigmoid
 # 64 KB limit by using the vectorised path instead.
 MAX_EXPRESSION_NODES = 800
 
+# Decoded models of up to this size together are sent to every executor.
+MAX_BROADCAST_BYTES = 4 << 20
+
 OPERATORS = {
     "lessThan": lambda x, v: x < v,
     "lessOrEqual": lambda x, v: x <= v,
@@ -398,43 +402,83 @@ def _np_tree(node: Mapping, spec: Mapping, pdf: pd.DataFrame, rows: np.ndarray,
     out[remaining] = np.nan
 
 
+def _batch_scores(pdf: pd.DataFrame, models: Mapping[str, Mapping], keep: Sequence[str], with_margin: bool) -> pd.DataFrame:
+    """The rows scored by each model that has all its inputs."""
+    parts = []
+    for version, model in sorted(models.items()):
+        usable = pdf[model["inputs"]].notna().all(axis=1).to_numpy()
+        sub = pdf[usable].reset_index(drop=True)
+        total = np.zeros(len(sub))
+        cache: dict = {}
+        for tree in model["trees"]:
+            part = np.empty(len(sub))
+            _np_tree(tree, model, sub, np.arange(len(sub)), part, cache)
+            total += part
+        p = 1.0 / (1.0 + np.exp(-total))
+        res = sub[list(keep)].copy()
+        res.insert(0, "model_version", version)
+        res["probability_1"] = p
+        res["predicted_cc_acct_ind"] = pd.array(np.where(np.isnan(p), None, p > 0.5), dtype="Int32")
+        if with_margin:
+            res["margin"] = total
+        parts.append(res)
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
+        columns=["model_version", *keep, "probability_1", "predicted_cc_acct_ind", *["margin"] * with_margin])
+
+
+def _score_schema(rows: DataFrame, keep: Sequence[str], with_margin: bool) -> str:
+    kept = "".join(f"{k} {rows.schema[k].dataType.simpleString()}, " for k in keep)
+    return f"model_version string, {kept}probability_1 double, predicted_cc_acct_ind int" + ", margin double" * with_margin
+
+
 def score_batches(rows: DataFrame, specs: Mapping[str, Mapping], keep: Sequence[str],
                   with_margin: bool = False) -> DataFrame:
     """Score several ensembles in one pass with a NumPy traversal per Arrow
     batch: ``model_version``, ``keep``, ``probability_1``,
     ``predicted_cc_acct_ind``, and the log-odds as ``margin`` if asked for.  A
-    row with a null input of a model is skipped for that model."""
+    row with a null input of a model is skipped for that model.
+
+    All models go to every executor; :func:`score_groups` takes any number."""
     models_b = rows.sparkSession.sparkContext.broadcast(json.dumps(dict(specs)))
-    inputs = {name for spec in specs.values() for name in spec["inputs"]}
-    derived_sources = {d["field"] for spec in specs.values() for d in spec["derived"].values()}
-    needed = sorted({*keep, *inputs, *derived_sources})
-    schema = "model_version string, " + ", ".join(
-        f"{k} {rows.schema[k].dataType.simpleString()}" for k in keep)
-    schema += ", probability_1 double, predicted_cc_acct_ind int" + ", margin double" * with_margin
+    needed = sorted({*keep, *(name for spec in specs.values() for name in fields_read(spec))})
 
     def run(batches):
         models = json.loads(models_b.value)
         for pdf in batches:
-            parts = []
-            for version, model in sorted(models.items()):
-                usable = pdf[model["inputs"]].notna().all(axis=1).to_numpy()
-                sub = pdf[usable].reset_index(drop=True)
-                total = np.zeros(len(sub))
-                cache: dict = {}
-                for tree in model["trees"]:
-                    part = np.empty(len(sub))
-                    _np_tree(tree, model, sub, np.arange(len(sub)), part, cache)
-                    total += part
-                p = 1.0 / (1.0 + np.exp(-total))
-                res = sub[list(keep)].copy()
-                res.insert(0, "model_version", version)
-                res["probability_1"] = p
-                res["predicted_cc_acct_ind"] = pd.array(
-                    np.where(np.isnan(p), None, p > 0.5), dtype="Int32")
-                if with_margin:
-                    res["margin"] = total
-                parts.append(res)
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
-                columns=["model_version", *keep, "probability_1", "predicted_cc_acct_ind", *["margin"] * with_margin])
-
-    return rows.select(*needed).mapInPandas(run, schema)
+            yield _batch_scores(pdf, models, keep, with_margin)
+
+    return rows.select(*needed).mapInPandas(run, _score_schema(rows, keep, with_margin))
+
+
+def small_specs(models: DataFrame) -> dict[str, dict] | None:
+    """The specs by model version, if all of them are small enough to send to
+    every executor.  ``models``: readable rows of :func:`decoded`."""
+    size = models.agg(F.sum(F.length("spec"))).first()[0] or 0
+    if size > MAX_BROADCAST_BYTES:
+        return None
+    return {r["model_version"]: json.loads(r["spec"]) for r in models.select("model_version", "spec").collect()}
+
+
+def score_groups(rows: DataFrame, models: DataFrame, keep: Sequence[str], with_margin: bool = False,
+                 group_bytes: int = MAX_BROADCAST_BYTES, group_models: int = 50, block_rows: int = 20_000) -> DataFrame:
+    """As :func:`score_batches`, for any number of models.
+
+    ``models`` holds readable rows of :func:`decoded`, which never pass through
+    Spark's driver.  They are dealt to groups and the rows to blocks, and a task
+    scores one block with one group, so its memory depends on neither number.
+    """
+    size, number = models.agg(F.sum(F.length("spec")), F.count(F.lit(1))).first()
+    groups = max(1, -(-(size or 0) // group_bytes), -(-number // group_models))
+    blocks = max(1, -(-rows.count() // block_rows))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda n, *cols: F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int")
+    dealt = (models.groupBy("model_version").agg(F.first("spec").alias("spec"))
+             .select("model_version", "spec", deal(groups, "model_version").alias("_group"), every(blocks).alias("_block")))
+    spread = rows.withColumn("_block", deal(blocks, *rows.columns)).withColumn("_group", every(groups))
+
+    def run(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        specs = {version: json.loads(spec) for version, spec in zip(group["model_version"], group["spec"])}
+        return _batch_scores(block, specs if len(block) else {}, keep, with_margin)
+
+    return (spread.groupBy("_group", "_block").cogroup(dealt.groupBy("_group", "_block"))
+            .applyInPandas(run, _score_schema(rows, keep, with_margin)))

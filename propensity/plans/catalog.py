@@ -648,24 +648,14 @@ def score_latest_deployed_model(spark: SparkSession, data_dir: str, features: st
 
 def compare_imported_models(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Every PMML registry model evaluated on the test split; unreadable ones listed."""
-    rows = imported.readable_specs(raw.model_registry(spark, data_dir))
-    specs = {r["model_version"]: json.loads(r["spec"]) for r in rows if r["readable"]}
-    ids = spark.createDataFrame([(r["model_version"], r["model_id"], bool(r["readable"])) for r in rows],
-                                "model_version string, model_id string, readable boolean")
-    test = _split(spark, data_dir, features).test
-    if specs:
-        scored = imported.score_many(test, specs, ["cust_id", ms.TARGET])
-        y, p = F.col(ms.TARGET), F.col("predicted_cc_acct_ind")
-        counts = scored.groupBy("model_version").agg(
-            F.count_if(p.isNotNull()).alias("n"), *metrics.count_columns(y, p)[1:],
-            F.count_if(p.isNull()).alias("rejected"))
-        per_model = counts.select("model_version",
-                                  *[F.col(c).cast("long") for c in ("n", "tp", "fp", "fn", "tn")],
-                                  *metrics.metric_columns(), F.col("rejected").cast("long"))
-    else:
-        per_model = spark.createDataFrame([], "model_version string, n bigint, tp bigint, fp bigint, "
-                                              "fn bigint, tn bigint, accuracy double, recall double, "
-                                              "precision double, f1 double, rejected bigint")
+    models = imported.decoded_models(raw.model_registry(spark, data_dir))
+    scored = imported.score_models(_split(spark, data_dir, features).test, models, ["cust_id", ms.TARGET])
+    y, p = F.col(ms.TARGET), F.col("predicted_cc_acct_ind")
+    counts = scored.groupBy("model_version").agg(
+        F.count_if(p.isNotNull()).alias("n"), *metrics.count_columns(y, p)[1:], F.count_if(p.isNull()).alias("rejected"))
+    per_model = counts.select("model_version", *[F.col(c).cast("long") for c in ("n", "tp", "fp", "fn", "tn")],
+                              *metrics.metric_columns(), F.col("rejected").cast("long"))
+    ids = models.select("model_version", "model_id", "readable")
     filled = ids.join(per_model, "model_version", "left")
     zero_if_readable = {c: F.when(F.col("readable"), F.coalesce(F.col(c), F.lit(0)))
                         for c in ("n", "tp", "fp", "fn", "tn", "rejected")}
@@ -679,26 +669,19 @@ def choose_champion_model(spark: SparkSession, data_dir: str, features: str | No
     """Every stored logistic version and readable imported model ranked over all
     cutoffs on the test split, with the one to score with."""
     versions = logistic.versions_of(raw.logit_models(spark, data_dir))
-    specs = {r["model_version"]: json.loads(r["spec"])
-             for r in imported.readable_specs(raw.model_registry(spark, data_dir)) if r["readable"]}
-    scored = champion.log_odds(_split(spark, data_dir, features).test, versions, specs)
-    models = spark.createDataFrame([("logistic", v) for v in versions] + [("imported", v) for v in specs],
-                                   "model_kind string, model_version string")
+    readable = imported.decoded_models(raw.model_registry(spark, data_dir)).where("readable")
+    scored = champion.log_odds(_split(spark, data_dir, features).test, versions, readable)
+    models = (spark.createDataFrame([("logistic", v) for v in versions], "model_kind string, model_version string")
+              .unionByName(readable.select(F.lit("imported").alias("model_kind"), "model_version").distinct()))
     return champion.champion(champion.ranking_quality(scored, session.new_run_dir(spark, "model_ranking")), models)
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """External scorer classes against our scoring of the same PMML versions."""
     latest = scorer.latest_per_customer(scorer.valid_predictions(raw.scorer_output(spark, data_dir)))
-    versions = latest.select("model_version").distinct().collect()
-    wanted = {r["model_version"] for r in versions}
-    rows = imported.readable_specs(raw.model_registry(spark, data_dir))
-    specs = {r["model_version"]: json.loads(r["spec"]) for r in rows
-             if r["readable"] and r["model_version"] in wanted}
-    if not specs:
-        return spark.createDataFrame([], "model_version string, compared bigint, agreed bigint, "
-                                         "agreement double")
-    ours = imported.score_many(_features(spark, data_dir, features), specs, ["cust_id"])
+    models = (imported.decoded_models(raw.model_registry(spark, data_dir))
+              .join(latest.select("model_version").distinct(), "model_version", "left_semi"))
+    ours = imported.score_models(_features(spark, data_dir, features), models, ["cust_id"])
     joined = latest.join(ours.where(F.col("predicted_cc_acct_ind").isNotNull()),
                          ["model_version", "cust_id"])
     out = joined.groupBy("model_version").agg(

@@ -21,15 +21,17 @@ AUC_TOLERANCE = 1e-9
 
 
 def log_odds(rows: DataFrame, versions: Mapping[str, Mapping[str, float]],
-             specs: Mapping[str, Mapping]) -> DataFrame:
+             models: DataFrame) -> DataFrame:
     """``model_kind, model_version, cc_acct_ind, s``: each row's log-odds under
-    each model that can score it, in one pass over the rows (two when the
-    imported ensembles are too large for native expressions)."""
+    each model that can score it: the logistic ``versions`` and the readable
+    imported ``models``.  One pass over the rows; two when the imported ensembles
+    are too large for native expressions."""
     def scored(kind: str, version: str, s):
         return F.struct(F.lit(kind).alias("model_kind"), F.lit(version).alias("model_version"), s.alias("s"))
 
     structs = [scored("logistic", v, logistic.linear_predictor(c)) for v, c in sorted(versions.items())]
-    large = sum(pmml.count_nodes(s) for s in specs.values()) > pmml.MAX_EXPRESSION_NODES
+    specs = pmml.small_specs(models)
+    large = specs is None or sum(pmml.count_nodes(s) for s in specs.values()) > pmml.MAX_EXPRESSION_NODES
     source = rows
     if not large:
         structs += [scored("imported", v, F.when(pmml.inputs_not_null(s), pmml.margin(s))) for v, s in sorted(specs.items())]
@@ -39,8 +41,9 @@ def log_odds(rows: DataFrame, versions: Mapping[str, Mapping[str, float]],
         parts.append(source.select(ms.TARGET, F.explode(F.array(*structs)).alias("m"))
                            .select("m.model_kind", "m.model_version", ms.TARGET, "m.s"))
     if large:
-        parts.append(pmml.score_batches(rows, specs, [ms.TARGET], with_margin=True)
-                         .select(F.lit("imported").alias("model_kind"), "model_version", ms.TARGET, F.col("margin").alias("s")))
+        found = (pmml.score_groups(rows, models, [ms.TARGET], with_margin=True) if specs is None
+                 else pmml.score_batches(rows, specs, [ms.TARGET], with_margin=True))
+        parts.append(found.select(F.lit("imported").alias("model_kind"), "model_version", ms.TARGET, F.col("margin").alias("s")))
     if not parts:
         return rows.sparkSession.createDataFrame([], f"model_kind string, model_version string, {ms.TARGET} int, s double")
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

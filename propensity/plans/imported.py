@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity import model_spec as ms
+from propensity import session
 from propensity.functions.exprs import sigmoid
 from propensity.operators import metrics, pmml, scorer, trees
 from propensity.sources import store
@@ -80,10 +81,11 @@ def latest_deployed(registry: DataFrame) -> DataFrame:
     return registry.sparkSession.sql(LATEST_DEPLOYED_SQL, registry=registry)
 
 
-def readable_specs(registry: DataFrame, model_type: str = "PMML") -> list:
-    """Decoded specs of every document of ``model_type``; one that reads
+def decoded_models(registry: DataFrame, model_type: str = "PMML") -> DataFrame:
+    """Every document of ``model_type``, decoded once and stored; one that reads
     columns which the feature table lacks counts as unreadable."""
-    return pmml.decoded(registry.where(F.col("model_type") == F.lit(model_type)), ms.FEATURE_TABLE_COLUMNS).collect()
+    found = pmml.decoded(registry.where(F.col("model_type") == F.lit(model_type)), ms.FEATURE_TABLE_COLUMNS)
+    return store.materialize(found, session.new_run_dir(registry.sparkSession, "decoded_models"))
 
 
 # ----------------------------------------------------------------- scoring
@@ -93,6 +95,14 @@ def score_document(rows: DataFrame, spec: Mapping) -> DataFrame:
     return pmml.score_json(pmml.score(rows, spec, ["cust_id", ms.TARGET]), ["cust_id", ms.TARGET])
 
 
+def score_models(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rows scored by every readable one of ``models`` (see :func:`decoded_models`),
+    however many there are; columns as in :func:`score_many`."""
+    readable = models.where("readable")
+    specs = pmml.small_specs(readable)
+    return score_many(rows, specs, keep) if specs else pmml.score_groups(rows, readable, keep)
+
+
 def score_many(rows: DataFrame, specs: Mapping[str, Mapping], keep: Sequence[str]) -> DataFrame:
     """Rows scored by several models in one pass: ``model_version``, ``keep``,
     ``probability_1``, ``predicted_cc_acct_ind``.  A row a model cannot score

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity import session
 from propensity.operators import pmml, scorer
-from propensity.plans import acceptance, imported
+from propensity.plans import acceptance, catalog, imported
 from propensity.sources import raw, registry, store
 
 
@@ -29,12 +29,36 @@ MODELS = {"good": document(), "column": document("shoe_size"), "deep": document(
 
 def test_unreadable_documents_are_listed(spark):
     table = spark.createDataFrame([(v, "id", "PMML", d) for v, d in MODELS.items()], "model_version string, model_id string, model_type string, model binary")
-    found = {r["model_version"]: r["readable"] for r in imported.readable_specs(table)}
+    found = {r["model_version"]: r["readable"] for r in imported.decoded_models(table).collect()}
     assert found == {v: v == "good" for v in MODELS}
     with pytest.raises(pmml.ModelFormatError):
         pmml.decode(MODELS["points"])
 
 
+def test_models_in_groups_score_as_one_by_one(spark):
+    # made-up models that differ in one leaf; some rows lack the input
+    texts = {f"m{i}": document().replace(b"score='1'", f"score='{i / 10}'".encode()) for i in range(23)}
+    table = spark.createDataFrame([(v, "id", "PMML", d) for v, d in [*texts.items(), ("m0", texts["m0"])]],
+                                  "model_version string, model_id string, model_type string, model binary")
+    rows = spark.createDataFrame([(i, None if i % 5 == 0 else i % 9) for i in range(101)], "i int, income_bins int")
+    models = pmml.decoded(table)
+    expected = pmml.score_batches(rows, pmml.small_specs(models), ["i"], with_margin=True).collect()
+    got = pmml.score_groups(rows, models, ["i"], with_margin=True, group_bytes=1_000, block_rows=30).collect()
+    assert len(got) == 23 * 80 and sorted(got) == sorted(expected)
+    assert pmml.score_groups(rows, models.limit(0), ["i"]).count() == pmml.score_groups(rows.limit(0), models, ["i"]).count() == 0
+
+
+def test_many_models_are_not_sent_to_every_executor(spark, monkeypatch, sf0001):
+    few = {r["model_version"]: r for r in catalog.compare_imported_models(spark, sf0001).collect()}
+    agreed, chosen = catalog.scorer_agreement(spark, sf0001).collect(), catalog.choose_champion_model(spark, sf0001).collect()
+    monkeypatch.setattr(pmml, "MAX_BROADCAST_BYTES", 0)
+    many = {r["model_version"]: r for r in catalog.compare_imported_models(spark, sf0001).collect()}
+    assert many == few and any(r["n"] for r in many.values())
+    assert sorted(catalog.scorer_agreement(spark, sf0001).collect()) == sorted(agreed)
+    assert {r["model_version"] for r in catalog.choose_champion_model(spark, sf0001).collect() if r["chosen"]} == \
+        {r["model_version"] for r in chosen if r["chosen"]}
+
+
 def test_accepted_files_are_registered_once(spark, odd):
     models = raw.model_registry(spark, odd)
     folder, table = session.new_run_dir(spark, "files"), session.new_run_dir(spark, "registry")
