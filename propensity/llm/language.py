@@ -7,6 +7,7 @@ switch between languages, then labels spans of one language each.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,6 +27,8 @@ SCRIPT_STARTS = [0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0x980, 0xA00, 0x
 #: Scripts that continue an earlier range, by their place in the list above.
 SAME_SCRIPT = {23: 0, 24: 1, 28: 21}
 TRIGRAM_BITS = 16
+#: Set in the table of letters for a combining mark, such as a vowel sign.
+MARK = np.uint32(1 << 31)
 BLOCK_CHARS = 2 << 20
 
 
@@ -41,14 +44,27 @@ class LanguageModel:
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Lower-case form of each code point; 0 for what is no letter."""
+    """Lower-case form of each letter, ``MARK`` and the code of each combining
+    mark, and 0 for all else, by code point."""
     table = np.zeros(0x110000, dtype=np.uint32)
     for code in range(0x110000):
         if (char := chr(code)).isalpha():
             table[code] = ord(low) if len(low := char.lower()) == 1 else code
+        elif unicodedata.category(char).startswith("M"):
+            table[code] = MARK | np.uint32(code)
     return table
 
 
+def _joined(letters: np.ndarray) -> np.ndarray:
+    """Marks count as letters of the word that they follow; others go."""
+    marks = np.flatnonzero(letters >= MARK)
+    if len(marks):
+        head = np.diff(marks, prepend=-2) > 1
+        follows = (letters[marks[head] - 1] > 0) & (marks[head] > 0)
+        letters[marks] = np.where(follows[np.cumsum(head) - 1], letters[marks] ^ MARK, 0)
+    return letters
+
+
 def _blocks(texts: list[str | None], table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Letters of texts in blocks: ``(first text, letters, offsets)``; a
     non-letter follows each text."""
@@ -60,7 +76,7 @@ def _blocks(texts: list[str | None], table: np.ndarray) -> Iterator[tuple[int, n
             last += 1
         part = [t or "" for t in texts[first:last]]
         codes = np.frombuffer("\n".join([*part, ""]).encode("utf-32-le", "replace"), dtype="<u4")
-        yield first, table[codes], np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
+        yield first, _joined(table[codes]), np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
         first = last
 
 

@@ -16,40 +16,54 @@ from pyspark.sql import functions as F
 
 from propensity.llm.common import stored, with_rank
 
-#: Lengths up to this one have a bin each; above, a bin spans under 1 % of its length.
-EXACT_LENGTHS = 1024
 
+def _last_borders(best: np.ndarray, longest: np.ndarray, count: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the lengths up to each one, the least padding with one more bucket,
+    and the length before that bucket.
 
-def bucket_borders(longest: np.ndarray, rows: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
+    A longer text never moves the best border back, so the middle length's
+    border halves the choice for all others; each level is worked out at once.
+    """
+    padding, border = best.copy(), np.full(len(longest), -1)
+    low, high, left, right = (np.array([x]) for x in (1, len(longest) - 1, 0, len(longest) - 2))
+    while len(low):
+        middle = (low + high) // 2
+        width = np.minimum(right, middle - 1) - left + 1
+        edge = np.cumsum(width) - width
+        i, j = np.repeat(left - edge, width) + np.arange(width.sum()), np.repeat(middle, width)
+        cost = best[i] + longest[j] * (count[j] - count[i]) - (total[j] - total[i])
+        least = np.minimum.reduceat(cost, edge)
+        hits = np.flatnonzero(cost == np.repeat(least, width))
+        found = i[hits[np.searchsorted(hits, edge)]]
+        better = least < best[middle]
+        padding[middle[better]], border[middle[better]] = least[better], found[better]
+        down, up = low < middle, middle < high
+        low, high, left, right = (np.concatenate(pair) for pair in (
+            (low[down], middle[up] + 1), (middle[down] - 1, high[up]), (left[down], found[up]), (found[down], right[up])))
+    return padding, border
+
+
+def bucket_borders(lengths: np.ndarray, rows: np.ndarray, buckets: int) -> list[int]:
     """Upper lengths of the buckets that pad least.
 
-    ``longest``, ``rows`` and ``tokens`` describe the histogram's bins in
-    ascending order.  Ties go to the earliest border.
+    ``lengths`` are the different lengths in ascending order, ``rows`` the
+    texts of each.  Ties go to fewer buckets, then to the earliest border.
     """
-    n = len(longest)
+    n = len(lengths)
     if n == 0:
         return []
-    count = np.concatenate([[0], np.cumsum(rows)]).astype(np.float64)
-    total = np.concatenate([[0], np.cumsum(tokens)]).astype(np.float64)
-    best = longest * count[1:] - total[1:]
+    count, total = np.cumsum(rows), np.cumsum(rows * lengths)
+    best = lengths * count - total
     choice = []
     for _ in range(min(buckets, n) - 1):
-        back, following = np.zeros(n, dtype=np.int64), best.copy()
-        for j in range(1, n):
-            # the last bucket holds the bins from i + 1 to j
-            cost = best[:j] + longest[j] * (count[j + 1] - count[1:j + 1]) - (total[j + 1] - total[1:j + 1])
-            i = int(np.argmin(cost))
-            if cost[i] < following[j]:
-                following[j], back[j] = cost[i], i + 1
-        choice.append(back)
-        best = following
-    borders, j = [], n - 1
-    for back in reversed(choice):
-        borders.append(int(longest[j]))
-        if back[j] == 0:
-            return borders[::-1]
-        j = int(back[j]) - 1
-    return [int(longest[j]), *borders[::-1]]
+        best, border = _last_borders(best, lengths, count, total)
+        choice.append(border)
+    borders, j = [int(lengths[-1])], n - 1
+    for border in reversed(choice):
+        if border[j] >= 0:
+            j = int(border[j])
+            borders.append(int(lengths[j]))
+    return borders[::-1]
 
 
 def word_count(text: Column) -> Column:
@@ -75,12 +89,9 @@ def pack_into_batches(docs: DataFrame, length: Column | None = None, buckets: in
     spark = docs.sparkSession
     length = word_count(F.col(text_col).cast("string")) if length is None else length
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), length.cast("long").alias("n_tokens")), "lengths")
-    coarse = F.floor(F.log(F.col("n_tokens") / EXACT_LENGTHS) * 128) + EXACT_LENGTHS + 1
-    bins = (rows.groupBy(F.when(F.col("n_tokens") <= EXACT_LENGTHS, F.col("n_tokens")).otherwise(coarse).alias("bin"))
-            .agg(F.max("n_tokens").alias("longest"), F.count(F.lit(1)).alias("rows"), F.sum("n_tokens").alias("tokens"))
-            .collect())  # a few thousand bins, whatever the count of texts
-    bins.sort(key=lambda b: b["longest"])
-    borders = bucket_borders(*(np.array([b[k] for b in bins], dtype=np.int64) for k in ("longest", "rows", "tokens")), buckets)
+    # one line for each length that occurs; these grow far slower than the texts
+    histogram = rows.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("n_tokens")
+    borders = bucket_borders(histogram["n_tokens"].to_numpy(np.int64), histogram["rows"].to_numpy(np.int64), buckets)
     edges = F.from_json(F.lit(json.dumps(borders)), "array<long>")
     bucketed = (rows.withColumn("_edges", edges)
                 .withColumn("bucket", F.size(F.filter("_edges", lambda e: e < F.col("n_tokens"))))

@@ -128,12 +128,29 @@ def test_large_tables_are_dealt_by_the_exact_law():
 def test_buckets_pad_least():
     lengths = sorted(random.choices(range(1, 40), k=60))
     values, rows = np.unique(lengths, return_counts=True)
-    borders = packing.bucket_borders(values, rows, values * rows, 3)
+    borders = packing.bucket_borders(values, rows, 3)
     padding = lambda tops: sum(min(t for t in tops if t >= n) - n for n in lengths)
     best = min(padding((a, b, max(lengths))) for a in values for b in values)
     assert padding(borders) == best and len(borders) <= 3
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 5, 16])
+def test_borders_among_long_texts_are_exact(buckets):
+    draw = np.random.default_rng(buckets)
+    for n in (1, 2, 3, 40, 300):
+        values = np.unique((draw.pareto(1, n) * 2_000).astype(np.int64))
+        rows = draw.integers(1, 50, len(values))
+        count, total = np.append(0, np.cumsum(rows)), np.append(0, np.cumsum(rows * values))
+        cost = lambda i, j: values[j - 1] * (count[j] - count[i]) - (total[j] - total[i])  # lengths i to j - 1 in one bucket
+        least = [0] + [float("inf")] * len(values)
+        for _ in range(buckets):
+            least = [0] + [min(least[i] + cost(i, j) for i in range(j)) for j in range(1, len(values) + 1)]
+        borders = packing.bucket_borders(values, rows, buckets)
+        cuts = [0, *(np.searchsorted(values, borders) + 1)]
+        assert len(borders) <= buckets and borders[-1] == values[-1]
+        assert sum(cost(i, j) for i, j in zip(cuts, cuts[1:])) == least[-1]
+
+
 def test_batches_keep_their_budget(docs):
     rows = packing.pack_into_batches(docs, buckets=3, token_budget=150).collect()
     assert len(rows) == len(TEXTS) and all(r["n_tokens"] <= r["padded_tokens"] for r in rows)
@@ -151,6 +168,16 @@ def test_language_spans(spark):
     assert got[4]["lang_pred"] in ("de", "en")
 
 
+def test_combining_marks_continue_a_word(spark):
+    known = [(i, "यह हिन्दी की किताब है " * 5, "hi") if i % 2 else (i, "der Hund und die Katze " * 5, "de") for i in range(20)]
+    model = language.fit(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "हिन्दी"), (2, "\u0301 \ufe0f\u0301 1\ufe0f"), (3, "\u093f हि")], "doc_id long, text string")
+    got = by_id(language.identify(asked, model))
+    assert got[1]["lang_pred"] == "hi" and [tuple(s) for s in got[1]["spans"]] == [("hi", 0, 6)]
+    assert got[2]["lang_pred"] == "und" and [tuple(s) for s in got[3]["spans"]] == [("hi", 2, 4)]
+    assert len(np.flatnonzero(next(language._blocks(["हिन्दी"], language._letters()))[1])) == 6
+
+
 def test_scores(docs):
     learn = F.col("doc_id") % 4 != 0
     got = by_id(scoring.score_texts(docs, learn))
